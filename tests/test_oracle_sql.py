@@ -2,7 +2,7 @@
 
 import pytest
 
-from orderlens.plans import cohorts, reference_sql, sales
+from orderlens.plans import cohorts, customers, reference_sql, sales
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
 REPORTS = {
@@ -16,6 +16,17 @@ REPORTS = {
     "weekly_sales_report": sales.weekly_sales_report_report,
     "daily_sales_summary": sales.daily_sales_summary_report,
     "sales_trend": sales.sales_trend_report,
+    "customer_order_totals": customers.customer_order_totals_report,
+    "customer_order_enrichment": customers.customer_order_enrichment_report,
+    "customer_first_last_order": customers.customer_first_last_order_report,
+    "customers_ordering_in_year": customers.customers_ordering_in_year_report,
+    "high_value_customers": customers.high_value_customers_report,
+    "churn_risk": customers.churn_risk_report,
+    "spend_quintiles": customers.spend_quintiles_report,
+    "rfm_segments": customers.rfm_segments_report,
+    "favourite_category_per_customer": customers.favourite_category_per_customer_report,
+    "order_gap_days": customers.order_gap_days_report,
+    "purchase_patterns": customers.purchase_patterns_report,
 }
 
 
