@@ -2,7 +2,7 @@
 
 import pytest
 
-from orderlens.plans import cohorts, customers, reference_sql, sales
+from orderlens.plans import cohorts, customers, inventory, products, reference_sql, sales
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
 REPORTS = {
@@ -27,6 +27,13 @@ REPORTS = {
     "favourite_category_per_customer": customers.favourite_category_per_customer_report,
     "order_gap_days": customers.order_gap_days_report,
     "purchase_patterns": customers.purchase_patterns_report,
+    "line_revenue": products.line_revenue_report,
+    "order_lines_enriched": products.order_lines_enriched_report,
+    "product_performance": products.product_performance_report,
+    "category_revenue_totals": products.category_revenue_totals_report,
+    "monthly_category_revenue": products.monthly_category_revenue_report,
+    "monthly_product_revenue_pivot": products.monthly_product_revenue_pivot_report,
+    "inventory_status": inventory.inventory_status_report,
 }
 
 
