@@ -2,7 +2,8 @@
 
 import pytest
 
-from orderlens.plans import cohorts, customers, inventory, products, reference_sql, sales
+from orderlens.plans import (cohorts, customers, inventory, products, quality, reference_sql,
+                             sales)
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
 REPORTS = {
@@ -34,6 +35,12 @@ REPORTS = {
     "monthly_category_revenue": products.monthly_category_revenue_report,
     "monthly_product_revenue_pivot": products.monthly_product_revenue_pivot_report,
     "inventory_status": inventory.inventory_status_report,
+    "audit_constraints": quality.audit_constraints_report,
+    "duplicate_emails": quality.duplicate_emails_report,
+    "orphan_order_items": quality.orphan_order_items_report,
+    "orders_without_account": quality.orders_without_account_report,
+    "status_domain_counts": quality.status_domain_counts_report,
+    "category_spelling_variants": quality.category_spelling_variants_report,
 }
 
 
