@@ -2,8 +2,9 @@
 
 import pytest
 
-from orderlens.plans import (cohorts, customers, inventory, products, quality, reference_sql,
-                             sales)
+from orderlens.plans import (cohorts, customers, feed, inventory, products, quality,
+                             reference_sql, sales)
+from orderlens.streaming import feed_streams
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
 REPORTS = {
@@ -41,6 +42,12 @@ REPORTS = {
     "orders_without_account": quality.orders_without_account_report,
     "status_domain_counts": quality.status_domain_counts_report,
     "category_spelling_variants": quality.category_spelling_variants_report,
+    "dedupe_order_feed": feed.dedupe_order_feed_report,
+    "late_feed_events": feed.late_feed_events_report,
+    "feed_status_changes": feed.feed_status_changes_report,
+    "upsert_orders_from_feed": feed_streams.upsert_orders_from_feed_report,
+    "customer_totals_stream": feed_streams.customer_totals_stream_report,
+    "daily_totals_stream": feed_streams.daily_totals_stream_report,
 }
 
 
