@@ -74,9 +74,11 @@ def export_csv(df: DataFrame, base: str, name: str, run_ts: _dt.datetime | None
                compression: str | None = None) -> ExportResult:
     """Write ``df`` as CSV with a header row under ``<base>/<name>_<run stamp>``."""
     run_ts = run_ts or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    # Surrounding spaces are data (category spellings differ by them), so keep them.
     options: dict[str, object] = {"header": True, "dateFormat": "yyyy-MM-dd",
                                   "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
-                                  "emptyValue": '""'}
+                                  "emptyValue": '""', "ignoreLeadingWhiteSpace": False,
+                                  "ignoreTrailingWhiteSpace": False}
     if compression:
         options["compression"] = compression
     return _write(df, run_folder(base, name, run_ts), "csv", options, name)
@@ -90,4 +92,5 @@ def read_json_export(spark, path: str, schema) -> DataFrame:
 
 def read_csv_export(spark, path: str, schema) -> DataFrame:
     return (spark.read.schema(schema).option("header", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]").csv(path))
