@@ -249,28 +249,31 @@ def purchase_patterns(customers: DataFrame, orders: DataFrame, order_items: Data
     consecutive active days contribute their distance, so no per-customer
     window over raw orders is needed.
     """
+    # Every figure is per customer, so unknown accounts are dropped by the final
+    # join with the accounts rather than by a semi join on each branch.
     accounts = _accounts(customers)
-    valid = (_completed(orders, completed_status, F.col("customer_id").isNotNull(),
-                        F.col("order_date").isNotNull())
-             .join(accounts.select("customer_id"), "customer_id", "left_semi"))
-
-    totals = valid.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        F.sum((F.year("order_date") == year).cast("long")).alias("_in_year"),
-        F.sum("total_amount").alias("_amount_sum"),
-        F.count("total_amount").alias("_amount_n"),
-        F.min("order_date").alias("_first"),
-        F.max("order_date").alias("_last"),
-    ).filter((F.col("total_orders") >= min_orders) & (F.col("_in_year") >= 1))
+    valid = _completed(orders, completed_status, F.col("customer_id").isNotNull(),
+                       F.col("order_date").isNotNull())
 
-    # Gaps between consecutive distinct order days; same-day orders add zeros.
+    # One row per (customer, order day): counts, amounts and the step from the
+    # previous active day.  Same-day orders add zero gaps, so the gap list is
+    # fully described by these rows; the window sees one row per active day.
     days = valid.groupBy("customer_id", day_of("order_date").alias("_day")).agg(
-        F.count(F.lit(1)).alias("_n"))
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("total_amount").alias("_amount_sum"),
+        F.count("total_amount").alias("_amount_n"))
     by_day = Window.partitionBy("customer_id").orderBy("_day")
     steps = days.withColumn("_step", F.datediff("_day", F.lag("_day").over(by_day)))
-    gaps = steps.groupBy("customer_id").agg(
+    totals = steps.groupBy("customer_id").agg(
+        F.sum("_n").alias("total_orders"),
+        F.sum(F.when(F.year("_day") == year, F.col("_n"))).alias("_in_year"),
+        F.sum("_amount_sum").alias("_amount_sum"),
+        F.sum("_amount_n").alias("_amount_n"),
+        F.min("_day").alias("_first"),
+        F.max("_day").alias("_last"),
         F.coalesce(F.sum(F.col("_step").cast("long") * F.col("_step")), F.lit(0))
-        .alias("_squares"))
+        .alias("_squares"),
+    ).filter((F.col("total_orders") >= min_orders) & (F.col("_in_year") >= 1))
 
     # Mean amount of the first and the last ``edge`` orders, ties broken by id.
     first = top_per_group(valid, ["customer_id"],
@@ -290,10 +293,9 @@ def purchase_patterns(customers: DataFrame, orders: DataFrame, order_items: Data
                                 "customer_id", "category", "units") \
         .select("customer_id", F.col("labels").alias("most_frequent_category"))
 
-    lifetime = F.datediff(day_of("_last"), day_of("_first"))
+    lifetime = F.datediff("_last", "_first")
     m = F.col("total_orders") - 1
     return (totals.join(accounts, "customer_id")
-            .join(gaps, "customer_id")
             .join(edges, "customer_id")
             .join(favourite, "customer_id", "left")
             .select(
