@@ -178,6 +178,18 @@ def sales_trend(orders: DataFrame, as_of: _dt.date = AS_OF, days: int = 90, wind
     )
 
 
+def daily_status_breakdown(orders: DataFrame, start: _dt.date = SUMMARY_START,
+                           end: _dt.date = SUMMARY_END) -> DataFrame:
+    """Orders and revenue per day and stored status (null included) from ``start`` to ``end``.
+
+    Statuses are kept exactly as stored, so misspelt values show up beside
+    the allowed ones.
+    """
+    return (orders.filter(within_days("order_date", start, end))
+            .groupBy(day_of("order_date").alias("day"), "status")
+            .agg(F.count(F.lit(1)).alias("orders"), money_total().alias("revenue")))
+
+
 # Entry points over a store folder, with the 2024 reporting defaults.
 
 def completed_orders_in_range_report(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -209,5 +221,9 @@ def daily_sales_summary_report(spark: SparkSession, store_dir: str,
                                load_table(spark, store_dir, "shop_products"), start, end)
 
 
+def daily_status_breakdown_report(spark: SparkSession, store_dir: str) -> DataFrame:
+    return daily_status_breakdown(load_table(spark, store_dir, "shop_orders"))
+
+
 def sales_trend_report(spark: SparkSession, store_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
     return sales_trend(load_table(spark, store_dir, "shop_orders"), as_of)

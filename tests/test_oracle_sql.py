@@ -18,6 +18,7 @@ REPORTS = {
     "weekly_sales_report": sales.weekly_sales_report_report,
     "daily_sales_summary": sales.daily_sales_summary_report,
     "sales_trend": sales.sales_trend_report,
+    "daily_status_breakdown": sales.daily_status_breakdown_report,
     "customer_order_totals": customers.customer_order_totals_report,
     "customer_order_enrichment": customers.customer_order_enrichment_report,
     "customer_first_last_order": customers.customer_first_last_order_report,
