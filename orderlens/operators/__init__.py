@@ -2,7 +2,7 @@
 
 from orderlens.operators.calendar import date_spine, fill_gaps
 from orderlens.operators.ranking import (bucket_of, equal_count_buckets, global_positions,
-                                         tied_favourites, top_per_group)
+                                         rank_within_groups, tied_favourites, top_per_group)
 
 __all__ = ["bucket_of", "date_spine", "equal_count_buckets", "fill_gaps", "global_positions",
-           "tied_favourites", "top_per_group"]
+           "rank_within_groups", "tied_favourites", "top_per_group"]

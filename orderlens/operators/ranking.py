@@ -1,5 +1,8 @@
 """Ranking operators that stay distributed.
 
+``rank_within_groups`` is SQL's RANK within groups computed the same way,
+so one very large group does not end up in a single window task.
+
 ``equal_count_buckets`` is an exact NTILE over a whole table without putting
 every row into one window partition: rows are range-partitioned on the sort
 key, each partition is numbered locally, and partition offsets (one row per
@@ -87,6 +90,55 @@ def equal_count_buckets(df: DataFrame, order: Sequence[str | Column], buckets: i
     return ranked.withColumn(name, bucket_of("_pos", "_n", buckets)).drop("_pos", "_n")
 
 
+def rank_within_groups(df: DataFrame, group: Sequence[str], value: str, tie: str,
+                       descending: bool = True, rank: str = "rank", size: str = "group_size",
+                       total: str | None = None, num_partitions: int | None = None) -> DataFrame:
+    """SQL ``RANK()`` of ``value`` within each group, plus the group's row count.
+
+    Equivalent to ``rank().over(Window.partitionBy(group).orderBy(value))``
+    and ``count().over(Window.partitionBy(group))``, but a large group is
+    spread over many tasks: rows are range-partitioned on (group, value,
+    tie), numbered locally, and shifted by the counts of the same group in
+    earlier partitions (a table with at most one row per partition and
+    group).  Tied values share the position of their first row.  Null group
+    values form one group.  ``tie`` must make the order total; with
+    ``total`` the group's sum of ``value`` is added too.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    val = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_first()
+    keys = [F.col(g).asc_nulls_first() for g in group] + [val, F.col(tie).asc()]
+    ranged = (df.withColumn("_g", F.struct(*group))
+              .repartitionByRange(n, *keys)
+              .sortWithinPartitions(*keys)
+              .withColumn("_mid", F.monotonically_increasing_id())
+              .checkpoint(eager=True)
+              .withColumn("_pid", F.shiftright(F.col("_mid"), _ID_BITS))
+              .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _ID_BITS) - 1))))
+    aggs = [F.count(F.lit(1)).alias("_c"), F.min("_local").alias("_first_local")]
+    if total:
+        aggs.append(F.sum(value).alias("_s"))
+    parts = ranged.groupBy("_pid", "_g").agg(*aggs)
+    # At most one row per (range partition, group) reaches these windows.
+    earlier = Window.partitionBy("_g").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("_g")
+    cols = [F.col("_pid"), F.col("_g"), F.col("_first_local"),
+            F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_before"),
+            F.sum("_c").over(whole).alias(size)]
+    if total:
+        cols.append(F.sum("_s").over(whole).alias(total))
+    positioned = (ranged.join(parts.select(*cols), ["_pid", "_g"])
+                  .withColumn("_pos", F.col("_before") + F.col("_local") - F.col("_first_local"))
+                  .withColumn("_gv", F.struct("_g", F.col(value))))
+    # A run of tied values starts at its smallest position.
+    runs = positioned.groupBy("_gv").agg(F.min("_pos").alias("_run_first"))
+    return (positioned.join(runs, "_gv")
+            .withColumn(rank, F.col("_run_first") + 1)
+            .drop("_g", "_gv", "_mid", "_pid", "_local", "_first_local", "_before", "_pos",
+                  "_run_first"))
+
+
 def top_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
                   rank_col: str = "rank") -> DataFrame:
     """Rows whose rank in their group is at most ``k``; ties are kept."""

@@ -10,12 +10,14 @@ Line revenue is ``quantity * unit_price`` in exact decimals.
 from __future__ import annotations
 
 import datetime as _dt
+from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions import (is_completed, month_of, on_or_before_day, round_ratio, since,
                                  before)
+from orderlens.operators import rank_within_groups
 from orderlens.schema import COMPLETED, LINE_MONEY, LINE_MONEY_SUM
 from orderlens.sources import load_table
 
@@ -88,13 +90,9 @@ def product_performance(order_items: DataFrame, orders: DataFrame, products: Dat
                         _sum_money(F.when(F.col("month") == F.lit(prev_month), F.col("rev")))
                         .alias("prev_month_revenue")))
     joined = per_product.join(_catalogue(products), "product_id")
-    by_category = Window.partitionBy("category")
-    ranked = joined.select(
-        "*",
-        F.rank().over(by_category.orderBy(F.col("total_revenue").desc())).alias("revenue_rank"),
-        F.count(F.lit(1)).over(by_category).alias("_n"),
-        F.sum("total_revenue").over(by_category).alias("_category_total"),
-    )
+    # Rank, size and total per category without one window task per category.
+    ranked = rank_within_groups(joined, ["category"], "total_revenue", "product_id",
+                                rank="revenue_rank", size="_n", total="_category_total")
     num, den = _fraction(top_fraction)
     top = (F.col("_n") == 1) | ((F.col("revenue_rank") - 1) * den <= (F.col("_n") - 1) * num)
     change = F.col("last_month_revenue") - F.col("prev_month_revenue")
@@ -112,7 +110,6 @@ def product_performance(order_items: DataFrame, orders: DataFrame, products: Dat
 
 def _fraction(x: float) -> tuple[int, int]:
     """``x`` as an exact fraction of small integers, for exact comparisons."""
-    from fractions import Fraction
     f = Fraction(str(x)).limit_denominator(10 ** 6)
     return f.numerator, f.denominator
 
