@@ -188,7 +188,7 @@ def write_orders_by_month_job(spark: SparkSession, store_dir: str,
     # the rows are staged first because the month's files are being replaced.
     staged = fresh_dir(spark, "month-stage")
     month_rows.write.parquet(staged)
-    layout.replace_months(spark.read.parquet(staged), path)
+    layout.replace_months(spark.read.parquet(staged), path, [month])
     return layout.read_orders_by_month(spark, path)
 
 
@@ -214,7 +214,7 @@ def _refresh(spark: SparkSession, build, schema_df: DataFrame, name: str,
              months=REFRESH_MONTHS) -> DataFrame:
     path = fresh_dir(spark, name)
     rollups.write_rollup(build(None), path)
-    rollups.write_rollup(build(months), path)
+    rollups.write_rollup(build(months), path, months)
     return rollups.read_rollup(spark, path, _schema_of(schema_df))
 
 

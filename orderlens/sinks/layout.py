@@ -28,33 +28,55 @@ def with_order_month(orders: DataFrame) -> DataFrame:
     return orders.withColumn(MONTH_COLUMN, month_of("order_date"))
 
 
-def write_orders_by_month(orders: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write orders partitioned by ``order_month`` (null dates in their own partition).
+def _range_by_month(rows: DataFrame) -> DataFrame:
+    """Range-partition on (month, time, id) and sort within partitions.
 
-    Rows are first shuffled by month so each month is written by few tasks,
-    giving a handful of files per month instead of one per task and month.
+    Each task then holds a contiguous slice of one or two months, so a month
+    is written as a few similar-sized files by several tasks (never by one
+    task holding the whole month), and each file covers a narrow range of
+    ``order_date`` for min/max skipping.
     """
-    (with_order_month(orders)
-     .repartition(MONTH_COLUMN)
+    keys = [F.col(MONTH_COLUMN).asc_nulls_first(), F.col("order_date").asc_nulls_first(),
+            F.col("id").asc_nulls_first()]
+    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+
+def write_orders_by_month(orders: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write orders partitioned by ``order_month`` (null dates in their own partition)."""
+    (_range_by_month(with_order_month(orders))
      .write.mode(mode)
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(MONTH_COLUMN)
      .parquet(path))
 
 
-def replace_months(rows: DataFrame, path: str) -> None:
-    """Replace the months present in ``rows`` and leave every other month as it is.
+def replace_months(rows: DataFrame, path: str,
+                   months: Sequence[_dt.date] | None = None) -> None:
+    """Replace whole months of the layout and leave every other month as it is.
 
-    ``rows`` holds order columns; each row's month decides its partition.  A
-    month absent from ``rows`` is untouched, even if it exists in the layout.
+    ``rows`` holds order columns; each row's month decides its partition.
+    The months replaced are those present in ``rows`` plus ``months``, so a
+    month can also be emptied by listing it with no rows.
     """
-    write_orders_by_month(rows, path, mode="overwrite")
+    staged = with_order_month(rows)
+    if months:
+        spark = rows.sparkSession
+        marks = spark.createDataFrame([(m.replace(day=1),) for m in months],
+                                      f"{MONTH_COLUMN} date")
+        # One placeholder row (null id) per listed month; readers drop it.
+        blanks = marks.select(*[F.lit(None).cast(f.dataType).alias(f.name)
+                                for f in ORDERS.fields], MONTH_COLUMN)
+        staged = staged.unionByName(blanks)
+    (_range_by_month(staged).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy(MONTH_COLUMN).parquet(path))
 
 
 def read_orders_by_month(spark: SparkSession, path: str) -> DataFrame:
     """Read the layout back with the order schema plus ``order_month``."""
     schema = T.StructType(ORDERS.fields + [T.StructField(MONTH_COLUMN, T.DateType())])
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    return (spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+            .filter(F.col("id").isNotNull()))
 
 
 def orders_in_months(spark: SparkSession, path: str, first: _dt.date, last: _dt.date) -> DataFrame:
@@ -68,9 +90,10 @@ def write_clustered(df: DataFrame, table: str, key: str, sort_by: Sequence[str],
     """Save ``df`` as a table bucketed by ``key`` and sorted by ``sort_by`` within buckets.
 
     With ``path`` the table's files live there (an external table);
-    otherwise in the session's warehouse.
+    otherwise in the session's warehouse.  Rows are first hash-partitioned
+    the way the buckets are, so each task writes exactly one bucket file.
     """
-    writer = df.write.mode(mode).format("parquet").bucketBy(buckets, key).sortBy(*sort_by)
+    writer = df.repartition(buckets, key).write.mode(mode).format("parquet").bucketBy(buckets, key).sortBy(*sort_by)
     if path:
         writer = writer.option("path", path)
     writer.saveAsTable(table)

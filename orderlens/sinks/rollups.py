@@ -75,9 +75,40 @@ def top_products_by_month(order_items: DataFrame, orders: DataFrame,
         .select("month", "product_id", "revenue", "units", F.col("rank").cast("int"))
 
 
-def write_rollup(rollup: DataFrame, path: str) -> None:
-    """Store a month-keyed rollup partitioned by month, replacing only the months it holds."""
-    (rollup.repartition("month").write.mode("overwrite")
+def with_placeholders(rows: DataFrame, months: Iterable[_dt.date] | None,
+                      key: str = "month") -> DataFrame:
+    """Add one all-null row per month in ``months``.
+
+    Dynamic partition overwrite replaces only the partitions it writes, so a
+    refreshed month that no longer has any rows would keep its old files.
+    The placeholder makes every refreshed month's partition part of the
+    write; readers drop it (see :func:`drop_placeholders`).
+    """
+    if months is None:
+        return rows
+    spark = rows.sparkSession
+    wanted = sorted({m.replace(day=1) for m in months})
+    marks = spark.createDataFrame([(m,) for m in wanted], f"{key} date")
+    blanks = marks.select(*[F.col(key) if f.name == key else
+                            F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields])
+    return rows.unionByName(blanks)
+
+
+def drop_placeholders(stored: DataFrame, key: str = "month") -> DataFrame:
+    values = [F.col(c).isNotNull() for c in stored.columns if c != key]
+    present = values[0]
+    for v in values[1:]:
+        present = present | v
+    return stored.filter(present)
+
+
+def write_rollup(rollup: DataFrame, path: str, months: Iterable[_dt.date] | None = None) -> None:
+    """Store a month-keyed rollup partitioned by month.
+
+    Only the months present in ``rollup`` are replaced; pass the refreshed
+    ``months`` so that a month which lost all its rows is emptied too.
+    """
+    (with_placeholders(rollup, months).repartition("month").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(path))
 
@@ -85,4 +116,4 @@ def write_rollup(rollup: DataFrame, path: str) -> None:
 def read_rollup(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a stored rollup with its schema (``month`` comes from the folder names)."""
     stored = spark.read.schema(schema).parquet(path)
-    return stored.select(*[f.name for f in schema.fields])
+    return drop_placeholders(stored.select(*[f.name for f in schema.fields]))
