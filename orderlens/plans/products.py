@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import (is_completed, month_of, on_or_before_day, round_ratio, since,
@@ -23,6 +23,9 @@ from orderlens.sources import load_table
 
 AS_OF = _dt.date(2024, 11, 30)
 PIVOT_YEAR = 2024
+# Largest category (in catalogue rows) ranked with a plain window in one task;
+# larger categories use the distributed rank.
+WINDOW_GROUP_LIMIT = 1_000_000
 
 
 def line_revenue_col() -> Column:
@@ -62,9 +65,30 @@ def _sum_money(c: Column) -> Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast(LINE_MONEY_SUM)
 
 
+def _rank_in_category(joined: DataFrame, products: DataFrame, window_limit: int) -> DataFrame:
+    """Rank, size and revenue total per category.
+
+    Each product appears once in ``joined``, so the catalogue's largest
+    category bounds the largest window partition.  Under ``window_limit``
+    rows a category window is one modest sort per category; above it the
+    ranking is spread over range partitions.
+    """
+    largest = products.groupBy("category").count().agg(F.max("count")).first()[0] or 0
+    if largest > window_limit:
+        return rank_within_groups(joined, ["category"], "total_revenue", "product_id",
+                                  rank="revenue_rank", size="_n", total="_category_total")
+    by_category = Window.partitionBy("category")
+    return joined.select(
+        "*",
+        F.rank().over(by_category.orderBy(F.col("total_revenue").desc())).alias("revenue_rank"),
+        F.count(F.lit(1)).over(by_category).alias("_n"),
+        F.sum("total_revenue").over(by_category).alias("_category_total"))
+
+
 def product_performance(order_items: DataFrame, orders: DataFrame, products: DataFrame,
                         as_of: _dt.date = AS_OF, top_fraction: float = 0.2,
-                        completed_status: str = COMPLETED) -> DataFrame:
+                        completed_status: str = COMPLETED,
+                        window_limit: int = WINDOW_GROUP_LIMIT) -> DataFrame:
     """Per product with completed sales up to ``as_of``: revenue, units, rank and share in its
     category, the two full months before ``as_of``'s month and their change, and a top flag.
 
@@ -90,9 +114,7 @@ def product_performance(order_items: DataFrame, orders: DataFrame, products: Dat
                         _sum_money(F.when(F.col("month") == F.lit(prev_month), F.col("rev")))
                         .alias("prev_month_revenue")))
     joined = per_product.join(_catalogue(products), "product_id")
-    # Rank, size and total per category without one window task per category.
-    ranked = rank_within_groups(joined, ["category"], "total_revenue", "product_id",
-                                rank="revenue_rank", size="_n", total="_category_total")
+    ranked = _rank_in_category(joined, products, window_limit)
     num, den = _fraction(top_fraction)
     top = (F.col("_n") == 1) | ((F.col("revenue_rank") - 1) * den <= (F.col("_n") - 1) * num)
     change = F.col("last_month_revenue") - F.col("prev_month_revenue")

@@ -88,13 +88,15 @@ def test_purchase_patterns(shop):
                    3: (3, 13.0, 8.0, "Home, Office", 535.33, "Decreasing", 26)}
 
 
-def test_product_performance(shop):
+@pytest.mark.parametrize("window_limit", [0, 10 ** 6])
+def test_product_performance(shop, window_limit):
     _, prod, orders, items = shop
+    report = products.product_performance(items, orders, prod, AS_OF, window_limit=window_limit)
     got = {r["product_name"]: (r["total_revenue"], r["total_units"], r["revenue_rank"],
                                r["pct_of_category_revenue"], r["last_month_revenue"],
                                r["prev_month_revenue"], r["mom_revenue_change_pct"],
                                r["top_20_flag"])
-           for r in products.product_performance(items, orders, prod, AS_OF).collect()}
+           for r in report.collect()}
     D = Decimal
     assert got == {
         "Lamp": (D("1480.00"), 37, 1, 100.0, D("1400.00"), D("0.00"), None, "Top 20%"),

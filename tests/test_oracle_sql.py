@@ -65,3 +65,12 @@ def test_report_matches_sql_on_odd_rows(spark, odd_dir, name):
     df = REPORTS[name](spark, odd_dir)
     cols, expected = duck_rows(odd_dir, reference_sql(name))
     assert_same_rows(spark_rows(df), expected, cols)
+
+
+def test_product_performance_distributed_rank_matches_sql(spark, sf001):
+    from orderlens.sources import load_table
+    df = products.product_performance(load_table(spark, sf001, "shop_order_items"),
+                                      load_table(spark, sf001, "shop_orders"),
+                                      load_table(spark, sf001, "shop_products"), window_limit=0)
+    cols, expected = duck_rows(sf001, reference_sql("product_performance"))
+    assert_same_rows(spark_rows(df), expected, cols)
