@@ -26,11 +26,14 @@ for per-order state that does not fit in executor memory;
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from orderlens.functions import round_ratio
@@ -79,22 +82,23 @@ def start_options(spark: SparkSession) -> None:
 
 def _track_order(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Keep an order's latest event; emit (-old, +new) contributions when it changes."""
-    events = pd.concat(list(batches), ignore_index=True)
-    times = events["event_time"].astype("datetime64[us]").astype("int64")
-    events = events.assign(_t=times).sort_values(["_t", "event_id"])
-    newest = events.iloc[-1]
-    new_key = (int(newest["_t"]), int(newest["event_id"]))
+    frames = list(batches)
+    events = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    times = events["event_time"].to_numpy(dtype="datetime64[us]").astype("int64")
+    ids = events["event_id"].to_numpy()
+    i = 0 if len(events) == 1 else int(np.lexsort((ids, times))[-1])
+    new_key = (int(times[i]), int(ids[i]))
     old = state.get if state.exists else None
     if old is not None and (old[0], old[1]) >= new_key:
         return
-    amount = newest["total_amount"]
+    amount = events["total_amount"].iat[i]
     cents = 0 if amount is None or pd.isna(amount) else int(round(amount * 100))
-    order_date = newest["order_date"]
+    order_date = events["order_date"].iat[i]
     day = None if order_date is None or pd.isna(order_date) else int(
-        (pd.Timestamp(order_date).normalize() - pd.Timestamp("1970-01-01")).days)
-    customer = newest["customer_id"]
+        np.datetime64(order_date, "D").astype("int64"))
+    customer = events["customer_id"].iat[i]
     customer = None if customer is None or pd.isna(customer) else int(customer)
-    completed = newest["status"] == COMPLETED
+    completed = events["status"].iat[i] == COMPLETED
     rows = []
     if old is not None and old[4]:
         rows.append((old[2], old[3], -1, -int(old[5])))
@@ -102,8 +106,11 @@ def _track_order(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
         rows.append((customer, day, 1, cents))
     state.update((new_key[0], new_key[1], customer, day, bool(completed), cents))
     if rows:
-        yield pd.DataFrame(rows, columns=["customer_id", "day", "d_orders", "d_cents"]).astype(
-            {"customer_id": "Int64", "day": "Int64", "d_orders": "int64", "d_cents": "int64"})
+        yield pd.DataFrame({
+            "customer_id": pd.array([r[0] for r in rows], dtype="Int64"),
+            "day": pd.array([r[1] for r in rows], dtype="Int64"),
+            "d_orders": np.array([r[2] for r in rows], dtype="int64"),
+            "d_cents": np.array([r[3] for r in rows], dtype="int64")})
 
 
 def order_changes(events: DataFrame) -> DataFrame:
@@ -145,15 +152,69 @@ def batch_folder_sink(path: str):
     return write
 
 
-def read_latest_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """Per key, the row written by the latest micro-batch under ``path``."""
+_SNAPSHOTS = "_snapshots"
+
+
+def _folder_ids(df: DataFrame, column: str) -> set[int]:
+    """Values of a ``column=<n>`` folder level among the files of ``df`` (a listing, no scan)."""
+    pattern = re.compile(rf"/{column}=(\d+)/")
+    return {int(m.group(1)) for f in df.inputFiles() if (m := pattern.search(f))}
+
+
+def _latest_snapshot(spark: SparkSession, path: str) -> tuple[int | None, DataFrame | None]:
+    try:
+        snapshots = spark.read.parquet(f"{path.rstrip('/')}/{_SNAPSHOTS}")
+    except AnalysisException:
+        return None, None
+    ids = _folder_ids(snapshots, "upto")
+    if not ids:
+        return None, None
+    upto = max(ids)
+    return upto, snapshots.filter(F.col("upto") == upto).drop("upto")
+
+
+def read_latest_rows(spark: SparkSession, path: str, keys: Sequence[str],
+                     upto: int | None = None) -> DataFrame:
+    """Per key, the row written by the latest micro-batch under ``path``.
+
+    When a snapshot exists (see :func:`compact_latest_rows`), only batches
+    after it are read; the filter on ``batch_id`` prunes older folders.
+    """
+    snap_upto, snapshot = _latest_snapshot(spark, path)
     rows = spark.read.parquet(path)
+    if snapshot is not None:
+        rows = rows.filter(F.col("batch_id") > snap_upto).unionByName(
+            snapshot.withColumn("batch_id", F.lit(snap_upto).cast(rows.schema["batch_id"].dataType)))
+    if upto is not None:
+        rows = rows.filter(F.col("batch_id") <= upto)
     values = [c for c in rows.columns if c not in keys and c != "batch_id"]
     latest = rows.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def compact_latest_rows(spark: SparkSession, path: str, keys: Sequence[str],
+                        upto: int | None = None) -> int:
+    """Write the latest row per key over batches up to ``upto`` as a snapshot.
+
+    Later reads start from the newest snapshot and read only younger batch
+    folders, so reading stays proportional to the keys plus recent changes.
+    Nothing is deleted; old batch folders can be expired by retention.  Run
+    it with the last committed batch id of the stream (or while it is
+    stopped); ``upto`` defaults to the newest batch folder.  Returns
+    ``upto``; compacting the same ``upto`` twice keeps the first snapshot.
+    """
+    if upto is None:
+        upto = max(_folder_ids(spark.read.parquet(path), "batch_id"))
+    target = f"{path.rstrip('/')}/{_SNAPSHOTS}/upto={upto}"
+    latest = read_latest_rows(spark, path, keys, upto)
+    try:
+        latest.write.mode("errorifexists").parquet(target)
+    except AnalysisException:
+        log.info("snapshot up to batch %d already exists", upto)
+    return upto
+
+
 def _run(query_writer, name: str, checkpoint: str, available_now: bool = True):
     writer = query_writer.option("checkpointLocation", checkpoint).queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer
