@@ -67,11 +67,13 @@ def test_rfm(shop):
                    5: (487, 1, Decimal("10.00"), 3, "Lost")}
 
 
-def test_inventory(shop):
+@pytest.mark.parametrize("window_limit", [0, 10 ** 6])
+def test_inventory(shop, window_limit):
     _, prod, orders, items = shop
+    report = inventory.inventory_status(prod, items, orders, AS_OF, window_limit=window_limit)
     got = {r["product_name"]: (r["stock_quantity"], r["units_sold_90"], r["days_until_stockout"],
                                r["stock_status"], r["reorder_quantity"], r["position"])
-           for r in inventory.inventory_status(prod, items, orders, AS_OF).collect()}
+           for r in report.collect()}
     assert got == {"Ink": (0, 5, 0.0, "Critical", 3, 1),
                    "Pen": (2, 58, 3.1, "Critical", 27, 2),
                    "Misc": (1, 6, 15.0, "Low", 2, 3),
