@@ -1,4 +1,4 @@
-"""Customer cohorts and month-to-month retention.
+"""Customer cohorts, month-to-month retention and the cohort-by-month retention matrix.
 
 Plan shape: completed orders are first reduced to one row per (customer,
 month) with a partial (map-side) aggregation, so a reseller account with a
@@ -77,6 +77,44 @@ def cohort_retention(orders: DataFrame, start: _dt.date = COHORT_START,
     )
 
 
+def customer_cohort_matrix(orders: DataFrame, start: _dt.date = COHORT_START,
+                           end: _dt.date | None = COHORT_END,
+                           completed_status: str = COMPLETED) -> DataFrame:
+    """Retention of each monthly cohort in every later month it is active.
+
+    Cohorts are formed as in :func:`cohort_retention` (first completed order
+    on or after ``start``, cohorts before ``end``).  One row per cohort and
+    month offset in which at least one member has a completed order, later
+    months past ``end`` included: ``months_since_first`` (0 for the cohort
+    month), ``active_customers``, ``cohort_size``, ``retention_percent``
+    (100 * active / size, 2 places half away from zero) and the members'
+    ``revenue`` in that month.
+
+    The cohort of each customer comes from a window over that customer's
+    month rows, so one shuffle by customer serves both the cohort and the
+    month offsets; the matrix is then a partial aggregation to one row per
+    (cohort, offset).
+    """
+    months = customer_months(orders, start, completed_status)
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    members = months.withColumn("cohort_month", first)
+    if end is not None:
+        members = members.filter(F.col("cohort_month") < F.lit(end))
+    offset = F.months_between("month", "cohort_month").cast("int")
+    cells = members.groupBy("cohort_month", offset.alias("months_since_first")).agg(
+        F.count(F.lit(1)).alias("active_customers"),
+        F.sum("revenue").cast(MONEY_SUM).alias("revenue"))
+    # One row per month offset of a cohort reaches this window.
+    size = F.max(F.when(F.col("months_since_first") == 0, F.col("active_customers"))) \
+        .over(Window.partitionBy("cohort_month"))
+    return cells.withColumn("cohort_size", size).select(
+        "cohort_month", "months_since_first",
+        F.col("active_customers").cast("long"), F.col("cohort_size").cast("long"),
+        round_ratio("active_customers", "cohort_size", 2, factor=100, num_scale=0)
+        .alias("retention_percent"),
+        "revenue")
+
+
 def next_month_retention(orders: DataFrame, completed_status: str = COMPLETED) -> DataFrame:
     """Per (customer, month) with completed orders: the count and whether the next month has one."""
     return (_with_next_month(customer_months(orders, None, completed_status))
@@ -102,6 +140,12 @@ def cohort_retention_report(spark: SparkSession, store_dir: str,
     return cohort_retention(load_table(spark, store_dir, "shop_orders"), start, end)
 
 
+def customer_cohort_matrix_report(spark: SparkSession, store_dir: str,
+                                  start: _dt.date = COHORT_START,
+                                  end: _dt.date | None = COHORT_END) -> DataFrame:
+    return customer_cohort_matrix(load_table(spark, store_dir, "shop_orders"), start, end)
+
+
 def next_month_retention_report(spark: SparkSession, store_dir: str) -> DataFrame:
     return next_month_retention(load_table(spark, store_dir, "shop_orders"))
 

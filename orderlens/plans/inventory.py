@@ -1,4 +1,5 @@
-"""Stock cover: 90-day sales rate, days until stock-out, status and reorder advice.
+"""Stock cover: 90-day sales rate, days until stock-out, status and reorder advice,
+per product and summed per category.
 
 Sales are summed per product from the lines of completed orders in the
 window, so the catalogue join sees one row per product.  Status bands are
@@ -37,15 +38,16 @@ def _ceil_div(a: Column, b: int) -> Column:
     return ((a + F.pmod(-a, F.lit(b))) / F.lit(b)).cast("long")
 
 
-def inventory_status(products: DataFrame, order_items: DataFrame, orders: DataFrame,
-                     as_of: _dt.date = AS_OF, days: int = 90, cover_days: int = 45,
-                     completed_status: str = COMPLETED,
-                     window_limit: int = POSITION_WINDOW_LIMIT) -> DataFrame:
-    """Per product with stock or recent sales: rate, days to stock-out, status, reorder, position.
+def stock_cover(products: DataFrame, order_items: DataFrame, orders: DataFrame,
+                as_of: _dt.date = AS_OF, days: int = 90, cover_days: int = 45,
+                completed_status: str = COMPLETED) -> DataFrame:
+    """Per product with stock or recent sales: rate, days to stock-out, status and reorder.
 
     The window is the ``days`` calendar days ending on ``as_of``.  Null stock
     counts as 0.  Reorder quantity is ``max(ceil(units * cover_days / days) -
-    stock, 0)``.
+    stock, 0)``.  Besides the report columns the rows carry the exact stock
+    and units (``_stock``, ``_units``), the status priority (``_priority``)
+    and the exact days of cover (``_exact_days``).
     """
     first = as_of - _dt.timedelta(days=days - 1)
     window_orders = orders.filter(is_completed("status", completed_status)
@@ -77,7 +79,7 @@ def inventory_status(products: DataFrame, order_items: DataFrame, orders: DataFr
     # Exact days for ordering: a decimal quotient with 18 places.
     exact_days = F.when(sold, (s * days).cast("decimal(20,0)") / u.cast("decimal(20,0)"))
 
-    listed = base.select(
+    return base.select(
         "product_id", "product_name", "category", "stock_quantity",
         u.alias("units_sold_90"),
         round_ratio(u, F.lit(days), num_scale=0).alias("daily_sales_rate"),
@@ -86,8 +88,17 @@ def inventory_status(products: DataFrame, order_items: DataFrame, orders: DataFr
         status.alias("stock_status"),
         F.greatest(_ceil_div(u * cover_days, days) - s, F.lit(0)).cast("long")
         .alias("reorder_quantity"),
-        exact_days.alias("_exact_days"),
+        exact_days.alias("_exact_days"), s, u,
     ).withColumn("_priority", priority)
+
+
+def inventory_status(products: DataFrame, order_items: DataFrame, orders: DataFrame,
+                     as_of: _dt.date = AS_OF, days: int = 90, cover_days: int = 45,
+                     completed_status: str = COMPLETED,
+                     window_limit: int = POSITION_WINDOW_LIMIT) -> DataFrame:
+    """:func:`stock_cover` of every listed product with its business-priority position."""
+    listed = stock_cover(products, order_items, orders, as_of, days, cover_days,
+                         completed_status)
     order = [F.col("_priority").asc(), F.col("_exact_days").asc_nulls_first(),
              F.col("product_id").asc()]
     # Each catalogue row yields at most one listed row (sales join as a left join).
@@ -101,6 +112,36 @@ def inventory_status(products: DataFrame, order_items: DataFrame, orders: DataFr
         "reorder_quantity", (F.col("_pos") + 1).alias("position"))
 
 
+def category_inventory_cover(products: DataFrame, order_items: DataFrame, orders: DataFrame,
+                             as_of: _dt.date = AS_OF, days: int = 90, cover_days: int = 45,
+                             completed_status: str = COMPLETED) -> DataFrame:
+    """Stock cover summed per category, for buyers who plan a whole category at once.
+
+    Over the products :func:`stock_cover` lists (null category is one
+    group): product count, total stock, 90-day units, daily sales rate, days
+    of cover of the whole category (``stock * days / units``, null without
+    sales), the counts of Critical and Low products and the summed reorder
+    quantity.  Rates and days are rounded to 2 places half away from zero
+    from exact totals.
+    """
+    listed = stock_cover(products, order_items, orders, as_of, days, cover_days,
+                         completed_status)
+    per_category = listed.groupBy("category").agg(
+        F.count(F.lit(1)).alias("products"),
+        F.sum("_stock").alias("_s"), F.sum("_units").alias("_u"),
+        F.sum((F.col("stock_status") == "Critical").cast("long")).alias("critical_products"),
+        F.sum((F.col("stock_status") == "Low").cast("long")).alias("low_products"),
+        F.sum("reorder_quantity").alias("reorder_quantity"))
+    s, u = F.col("_s"), F.col("_u")
+    return per_category.select(
+        "category", F.col("products").cast("long"), s.cast("long").alias("total_stock"),
+        u.cast("long").alias("units_sold_90"),
+        round_ratio(u, F.lit(days), num_scale=0).alias("daily_sales_rate"),
+        F.when(u > 0, round_ratio(s * days, u, num_scale=0)).alias("days_of_cover"),
+        F.col("critical_products").cast("long"), F.col("low_products").cast("long"),
+        F.col("reorder_quantity").cast("long"))
+
+
 def low_stock_alert(inventory: DataFrame, statuses=ALERT_STATUSES) -> DataFrame:
     """Rows of :func:`inventory_status` that run out within 30 days (Critical or Low)."""
     return inventory.filter(F.col("stock_status").isin(*statuses)).select(
@@ -108,6 +149,13 @@ def low_stock_alert(inventory: DataFrame, statuses=ALERT_STATUSES) -> DataFrame:
         "days_until_stockout", "stock_status", "reorder_quantity", "position")
 
 
+def category_inventory_cover_report(spark: SparkSession, store_dir: str,
+                                    as_of: _dt.date = AS_OF) -> DataFrame:
+    return category_inventory_cover(load_table(spark, store_dir, "shop_products"),
+                                    load_table(spark, store_dir, "shop_order_items"),
+                                    load_table(spark, store_dir, "shop_orders"), as_of)
+
+
 def inventory_status_report(spark: SparkSession, store_dir: str,
                             as_of: _dt.date = AS_OF) -> DataFrame:
     return inventory_status(load_table(spark, store_dir, "shop_products"),

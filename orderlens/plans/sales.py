@@ -1,4 +1,4 @@
-"""Sales over time: order slices, daily and weekly totals, the daily summary and the trend.
+"""Sales over time: order slices, daily, weekly and monthly totals, the daily summary and the trends.
 
 Every day-level report aggregates completed orders to one row per day before
 anything else touches them, then left-joins that aggregate onto a calendar
@@ -13,8 +13,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions import (day_of, is_completed, money_total, round_ratio, since, before,
-                                 week_of, weekday_name, within_days)
+from orderlens.functions import (day_of, is_completed, money_total, month_of, round_ratio, since,
+                                 before, week_of, weekday_name, within_days)
 from orderlens.operators import date_spine, fill_gaps, top_per_group
 from orderlens.schema import COMPLETED, MONEY_SUM
 from orderlens.sources import load_table
@@ -190,6 +190,37 @@ def daily_status_breakdown(orders: DataFrame, start: _dt.date = SUMMARY_START,
             .agg(F.count(F.lit(1)).alias("orders"), money_total().alias("revenue")))
 
 
+def monthly_sales_trend(orders: DataFrame, completed_status: str = COMPLETED) -> DataFrame:
+    """Completed orders, revenue and exact distinct buyers per calendar month, with the
+    change from the previous calendar month.
+
+    The changes compare with the month just before; when that month had no
+    completed order (or no revenue, for the revenue change) they are null.
+    Orders are reduced to one row per month before the comparison, so the
+    ordered window over months sees a handful of rows whatever the data size.
+    """
+    monthly = (orders
+               .filter(is_completed("status", completed_status) & F.col("order_date").isNotNull())
+               .groupBy(month_of("order_date").alias("month"))
+               .agg(F.count(F.lit(1)).alias("total_orders"), money_total().alias("total_revenue"),
+                    F.count_distinct("customer_id").alias("buyers")))
+    # One row per calendar month reaches this window.
+    by_month = Window.orderBy("month")
+    previous = F.lag(F.struct("month", "total_orders", "total_revenue")).over(by_month)
+    adjacent = previous["month"] == F.add_months("month", -1)
+    with_prev = monthly.withColumn("_p", F.when(adjacent, previous))
+    prev_rev, prev_orders = F.col("_p.total_revenue"), F.col("_p.total_orders")
+    return with_prev.select(
+        "month", F.col("total_orders").cast("long"), "total_revenue",
+        F.col("buyers").cast("long"),
+        round_ratio("total_revenue", "total_orders").alias("average_order_value"),
+        prev_rev.alias("prev_month_revenue"),
+        round_ratio(F.col("total_revenue") - prev_rev, prev_rev, 2, factor=100, num_scale=2,
+                    den_scale=2).alias("revenue_change_pct"),
+        round_ratio(F.col("total_orders") - prev_orders, prev_orders, 2, factor=100,
+                    num_scale=0).alias("orders_change_pct"))
+
+
 # Entry points over a store folder, with the 2024 reporting defaults.
 
 def completed_orders_in_range_report(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -227,3 +258,7 @@ def daily_status_breakdown_report(spark: SparkSession, store_dir: str) -> DataFr
 
 def sales_trend_report(spark: SparkSession, store_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
     return sales_trend(load_table(spark, store_dir, "shop_orders"), as_of)
+
+
+def monthly_sales_trend_report(spark: SparkSession, store_dir: str) -> DataFrame:
+    return monthly_sales_trend(load_table(spark, store_dir, "shop_orders"))

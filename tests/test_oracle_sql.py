@@ -11,6 +11,7 @@ REPORTS = {
     "cohort_retention": cohorts.cohort_retention_report,
     "next_month_retention": cohorts.next_month_retention_report,
     "monthly_distinct_buyers": cohorts.monthly_distinct_buyers_report,
+    "customer_cohort_matrix": cohorts.customer_cohort_matrix_report,
     "completed_orders_in_range": sales.completed_orders_in_range_report,
     "orders_on_day": sales.orders_on_day_report,
     "store_wide_totals": sales.store_wide_totals_report,
@@ -18,6 +19,7 @@ REPORTS = {
     "weekly_sales_report": sales.weekly_sales_report_report,
     "daily_sales_summary": sales.daily_sales_summary_report,
     "sales_trend": sales.sales_trend_report,
+    "monthly_sales_trend": sales.monthly_sales_trend_report,
     "daily_status_breakdown": sales.daily_status_breakdown_report,
     "customer_order_totals": customers.customer_order_totals_report,
     "customer_order_enrichment": customers.customer_order_enrichment_report,
@@ -37,6 +39,7 @@ REPORTS = {
     "monthly_category_revenue": products.monthly_category_revenue_report,
     "monthly_product_revenue_pivot": products.monthly_product_revenue_pivot_report,
     "inventory_status": inventory.inventory_status_report,
+    "category_inventory_cover": inventory.category_inventory_cover_report,
     "audit_constraints": quality.audit_constraints_report,
     "duplicate_emails": quality.duplicate_emails_report,
     "orphan_order_items": quality.orphan_order_items_report,
