@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.plans import customers, inventory, products, sales
+from orderlens.plans import cohorts, customers, inventory, products, sales
 
 AS_OF = dt.date(2024, 6, 30)
 T = dt.datetime
@@ -152,3 +152,45 @@ def test_empty_orders(spark, shop):
     assert totals[0]["total_revenue"] == Decimal("0.00") and totals[0]["first_order"] is None
     assert sales.sales_trend(none, AS_OF).count() == 90
     assert customers.rfm_segments(cust, none, AS_OF).count() == 0
+
+
+def test_category_inventory_cover(shop):
+    _, prod, orders, items = shop
+    got = {r["category"]: tuple(r)[1:] for r in
+           inventory.category_inventory_cover(prod, items, orders, AS_OF).collect()}
+    # Vase has neither stock nor sales, so Home counts Lamp and Rug only.
+    assert got == {"Office": (3, 12, 93, 1.03, 11.61, 2, 0, 35),
+                   "Home": (2, 55, 36, 0.4, 137.5, 0, 0, 0),
+                   None: (1, 1, 6, 0.07, 15.0, 0, 1, 2)}
+
+
+def test_monthly_sales_trend(shop):
+    _, _, orders, _ = shop
+    got = {r["month"]: tuple(r)[1:] for r in sales.monthly_sales_trend(orders).collect()}
+    D = Decimal
+    assert got == {
+        dt.date(2023, 3, 1): (1, D("10.00"), 1, 10.0, None, None, None),
+        dt.date(2023, 12, 1): (1, D("20.00"), 1, 20.0, None, None, None),
+        dt.date(2024, 1, 1): (2, D("50.00"), 2, 25.0, D("20.00"), 150.0, 100.0),
+        dt.date(2024, 2, 1): (1, D("40.00"), 1, 40.0, D("50.00"), -20.0, -50.0),
+        # March has no completed order, so April has nothing to compare with.
+        dt.date(2024, 4, 1): (1, D("30.00"), 1, 30.0, None, None, None),
+        dt.date(2024, 5, 1): (2, D("1600.00"), 1, 800.0, D("30.00"), 5233.33, 100.0),
+        # The order without a customer counts as an order but not as a buyer.
+        dt.date(2024, 6, 1): (3, D("162.00"), 2, 54.0, D("1600.00"), -89.88, 50.0),
+    }
+
+
+def test_customer_cohort_matrix(shop):
+    _, _, orders, _ = shop
+    matrix = cohorts.customer_cohort_matrix(orders, dt.date(2024, 1, 1), dt.date(2025, 1, 1))
+    got = {(r["cohort_month"], r["months_since_first"]): tuple(r)[2:] for r in matrix.collect()}
+    D = Decimal
+    jan, may = dt.date(2024, 1, 1), dt.date(2024, 5, 1)
+    # Customer 5 ordered only in 2023, before the start, so joins no cohort.
+    assert got == {(jan, 0): (2, 2, 100.0, D("50.00")),
+                   (jan, 1): (1, 2, 50.0, D("40.00")),
+                   (jan, 3): (1, 2, 50.0, D("30.00")),
+                   (jan, 5): (1, 2, 50.0, D("116.00")),
+                   (may, 0): (1, 1, 100.0, D("1600.00")),
+                   (may, 1): (1, 1, 100.0, D("6.00"))}
