@@ -179,19 +179,20 @@ def rfm_segments(customers: DataFrame, orders: DataFrame, as_of: _dt.date = AS_O
 def customer_category_units(orders: DataFrame, order_items: DataFrame, products: DataFrame) -> DataFrame:
     """Units per (customer_id, category) over the lines of ``orders``.
 
-    Lines are summed per (customer, product) before the catalogue join, so the
-    join sees one row per product a customer bought.  Products must exist and
-    have a category.
+    Each line takes its category from the catalogue, then lines are summed per
+    (customer, category) with a partial aggregation, so only one shuffle of
+    the reduced rows follows the joins.  (Summing per customer and product
+    first would shuffle nearly every line, since a customer rarely buys the
+    same product twice.)  Products must exist and have a category.
     """
     lines = order_items.select("order_id", "product_id", "quantity") \
         .filter(F.col("product_id").isNotNull())
-    per_product = (lines.join(orders.select(F.col("id").alias("order_id"), "customer_id"),
-                              "order_id")
-                   .groupBy("customer_id", "product_id").agg(F.sum("quantity").alias("units")))
     categories = products.filter(F.col("category").isNotNull()) \
         .select(F.col("id").alias("product_id"), "category")
-    return (per_product.join(categories, "product_id")
-            .groupBy("customer_id", "category").agg(F.sum("units").cast("long").alias("units")))
+    return (lines.join(categories, "product_id")
+            .join(orders.select(F.col("id").alias("order_id"), "customer_id"), "order_id")
+            .groupBy("customer_id", "category")
+            .agg(F.sum("quantity").cast("long").alias("units")))
 
 
 def favourite_category_per_customer(orders: DataFrame, order_items: DataFrame,
