@@ -161,12 +161,14 @@ def _folder_ids(df: DataFrame, column: str) -> set[int]:
     return {int(m.group(1)) for f in df.inputFiles() if (m := pattern.search(f))}
 
 
-def _latest_snapshot(spark: SparkSession, path: str) -> tuple[int | None, DataFrame | None]:
+def _latest_snapshot(spark: SparkSession, path: str, at_most: int | None = None
+                     ) -> tuple[int | None, DataFrame | None]:
+    """The newest snapshot under ``path`` taken at or before batch ``at_most``."""
     try:
         snapshots = spark.read.parquet(f"{path.rstrip('/')}/{_SNAPSHOTS}")
     except AnalysisException:
         return None, None
-    ids = _folder_ids(snapshots, "upto")
+    ids = {i for i in _folder_ids(snapshots, "upto") if at_most is None or i <= at_most}
     if not ids:
         return None, None
     upto = max(ids)
@@ -175,12 +177,18 @@ def _latest_snapshot(spark: SparkSession, path: str) -> tuple[int | None, DataFr
 
 def read_latest_rows(spark: SparkSession, path: str, keys: Sequence[str],
                      upto: int | None = None) -> DataFrame:
-    """Per key, the row written by the latest micro-batch under ``path``.
+    """Per key, the row written by the latest micro-batch under ``path`` (up to batch ``upto``).
 
-    When a snapshot exists (see :func:`compact_latest_rows`), only batches
-    after it are read; the filter on ``batch_id`` prunes older folders.
+    When a snapshot exists (see :func:`compact_latest_rows`), reading starts
+    from the newest one at or before ``upto`` and reads only younger batch
+    folders; the filter on ``batch_id`` prunes the older ones.
     """
-    snap_upto, snapshot = _latest_snapshot(spark, path)
+    return _latest_rows(spark, path, keys, upto, upto)
+
+
+def _latest_rows(spark: SparkSession, path: str, keys: Sequence[str], upto: int | None,
+                 snapshot_at_most: int | None) -> DataFrame:
+    snap_upto, snapshot = _latest_snapshot(spark, path, snapshot_at_most)
     rows = spark.read.parquet(path)
     if snapshot is not None:
         rows = rows.filter(F.col("batch_id") > snap_upto).unionByName(
@@ -201,17 +209,16 @@ def compact_latest_rows(spark: SparkSession, path: str, keys: Sequence[str],
     folders, so reading stays proportional to the keys plus recent changes.
     Nothing is deleted; old batch folders can be expired by retention.  Run
     it with the last committed batch id of the stream (or while it is
-    stopped); ``upto`` defaults to the newest batch folder.  Returns
-    ``upto``; compacting the same ``upto`` twice keeps the first snapshot.
+    stopped); ``upto`` defaults to the newest batch folder.  The snapshot is
+    built from older snapshots and batches only and replaces any earlier
+    attempt at the same ``upto``, so rerunning after a failed run repairs it.
+    Returns ``upto``.
     """
     if upto is None:
         upto = max(_folder_ids(spark.read.parquet(path), "batch_id"))
     target = f"{path.rstrip('/')}/{_SNAPSHOTS}/upto={upto}"
-    latest = read_latest_rows(spark, path, keys, upto)
-    try:
-        latest.write.mode("errorifexists").parquet(target)
-    except AnalysisException:
-        log.info("snapshot up to batch %d already exists", upto)
+    latest = _latest_rows(spark, path, keys, upto, upto - 1)
+    latest.write.mode("overwrite").parquet(target)
     return upto
 
 

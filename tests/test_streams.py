@@ -83,13 +83,20 @@ def test_refreshed_summary_equals_rebuild(spark, sf001):
 def test_totals_read_through_a_snapshot(spark, sf001, arrival_days, scratch_dir):
     source = os.path.join(scratch_dir, "feed")
     out = os.path.join(scratch_dir, "out")
+    totals = os.path.join(out, "totals")
     half = len(arrival_days) // 2
     _drop_feed_files(spark, sf001, source, arrival_days[:half])
     feed_streams.start_customer_totals(spark, f"{source}/*", out, max_files_per_trigger=3)
-    totals = os.path.join(out, "totals")
-    upto = feed_streams.compact_latest_rows(spark, totals, ["customer_id"])
-    assert feed_streams.compact_latest_rows(spark, totals, ["customer_id"], upto) == upto
+    first = feed_streams.compact_latest_rows(spark, totals, ["customer_id"])
+    as_of_first = spark_rows(feed_streams.read_latest_rows(spark, totals, ["customer_id"]))
+    # Compacting the same batch again rewrites the same snapshot.
+    assert feed_streams.compact_latest_rows(spark, totals, ["customer_id"], first) == first
     _drop_feed_files(spark, sf001, source, arrival_days[half:])
     feed_streams.start_customer_totals(spark, f"{source}/*", out, max_files_per_trigger=3)
+    last = feed_streams.compact_latest_rows(spark, totals, ["customer_id"])
+    assert last > first
+    # A read as of the first snapshot ignores the newer one.
+    assert_same_rows(spark_rows(feed_streams.read_latest_rows(
+        spark, totals, ["customer_id"], first)), as_of_first)
     cols, want = duck_rows(sf001, reference_sql("customer_totals_stream"))
     assert_same_rows(spark_rows(feed_streams.read_customer_totals(spark, out)), want, cols)
