@@ -142,13 +142,20 @@ def latest_versions(events: DataFrame) -> DataFrame:
                           "event_id"), F.struct("event_time", "event_id")).alias("_v"))
 
 
-def batch_folder_sink(path: str):
+def batch_folder_sink(path: str, keys: Sequence[str] | None = None,
+                      compact_every: int | None = None):
     """A ``foreachBatch`` writer: each micro-batch's rows go to ``path/batch_id=<n>``.
 
     Writing the same batch again replaces its folder with the same rows.
+    With ``keys`` and ``compact_every``, every ``compact_every``-th batch also
+    folds the stored batches into a snapshot (:func:`compact_latest_rows`),
+    so reads stay proportional to the keys plus the batches since then.  A
+    replayed batch rebuilds the same snapshot.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+        if keys and compact_every and (batch_id + 1) % compact_every == 0:
+            compact_latest_rows(batch.sparkSession, path, keys, batch_id)
     return write
 
 
@@ -191,8 +198,9 @@ def _latest_rows(spark: SparkSession, path: str, keys: Sequence[str], upto: int
     snap_upto, snapshot = _latest_snapshot(spark, path, snapshot_at_most)
     rows = spark.read.parquet(path)
     if snapshot is not None:
+        batch_type = rows.schema["batch_id"].dataType
         rows = rows.filter(F.col("batch_id") > snap_upto).unionByName(
-            snapshot.withColumn("batch_id", F.lit(snap_upto).cast(rows.schema["batch_id"].dataType)))
+            snapshot.withColumn("batch_id", F.lit(snap_upto).cast(batch_type)))
     if upto is not None:
         rows = rows.filter(F.col("batch_id") <= upto)
     values = [c for c in rows.columns if c not in keys and c != "batch_id"]
@@ -234,12 +242,14 @@ def _run(query_writer, name: str, checkpoint: str, available_now: bool = True):
 
 
 def start_customer_totals(spark: SparkSession, feed_source: str, out_dir: str,
-                          available_now: bool = True, max_files_per_trigger: int | None = None):
+                          available_now: bool = True, max_files_per_trigger: int | None = None,
+                          compact_every: int | None = None):
     """Keep ``out_dir/totals`` current with completed orders and revenue per customer."""
     start_options(spark)
     changes = order_changes(read_feed_stream(spark, feed_source, max_files_per_trigger))
     writer = (customer_totals(changes).writeStream.outputMode("update")
-              .foreachBatch(batch_folder_sink(f"{out_dir}/totals")))
+              .foreachBatch(batch_folder_sink(f"{out_dir}/totals", ["customer_id"],
+                                              compact_every)))
     return _run(writer, "customer_totals", f"{out_dir}/_checkpoint", available_now)
 
 
@@ -250,12 +260,14 @@ def read_customer_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_daily_totals(spark: SparkSession, feed_source: str, out_dir: str,
-                       available_now: bool = True, max_files_per_trigger: int | None = None):
+                       available_now: bool = True, max_files_per_trigger: int | None = None,
+                       compact_every: int | None = None):
     """Keep ``out_dir/days`` current with completed orders and revenue per order day."""
     start_options(spark)
     changes = order_changes(read_feed_stream(spark, feed_source, max_files_per_trigger))
     writer = (daily_totals(changes).writeStream.outputMode("update")
-              .foreachBatch(batch_folder_sink(f"{out_dir}/days")))
+              .foreachBatch(batch_folder_sink(f"{out_dir}/days", ["day"],
+                                              compact_every)))
     return _run(writer, "daily_totals", f"{out_dir}/_checkpoint", available_now)
 
 
@@ -269,12 +281,14 @@ def read_daily_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_order_merge(spark: SparkSession, feed_source: str, out_dir: str,
-                      available_now: bool = True, max_files_per_trigger: int | None = None):
+                      available_now: bool = True, max_files_per_trigger: int | None = None,
+                      compact_every: int | None = None):
     """Record the current row of every changed order under ``out_dir/changes``."""
     start_options(spark)
     events = read_feed_stream(spark, feed_source, max_files_per_trigger)
     writer = (latest_versions(events).writeStream.outputMode("update")
-              .foreachBatch(batch_folder_sink(f"{out_dir}/changes")))
+              .foreachBatch(batch_folder_sink(f"{out_dir}/changes", ["order_id"],
+                                              compact_every)))
     return _run(writer, "order_merge", f"{out_dir}/_checkpoint", available_now)
 
 

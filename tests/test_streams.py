@@ -1,5 +1,6 @@
 """Streaming jobs over the feed delivered as several files, across a stop and a restart."""
 
+import functools
 import os
 
 import pytest
@@ -47,16 +48,17 @@ def test_customer_totals_survive_restart(spark, sf001, arrival_days, scratch_dir
     assert_same_rows(spark_rows(feed_streams.read_customer_totals(spark, out)), want, cols)
 
 
-def test_daily_totals_survive_restart(spark, sf001, arrival_days, scratch_dir):
-    out = _run_in_two_parts(spark, sf001, arrival_days, scratch_dir,
-                            feed_streams.start_daily_totals)
+def test_daily_totals_survive_restart_with_compaction(spark, sf001, arrival_days, scratch_dir):
+    start = functools.partial(feed_streams.start_daily_totals, compact_every=2)
+    out = _run_in_two_parts(spark, sf001, arrival_days, scratch_dir, start)
+    assert os.listdir(os.path.join(out, "days", "_snapshots"))
     cols, want = duck_rows(sf001, reference_sql("daily_totals_stream"))
     assert_same_rows(spark_rows(feed_streams.read_daily_totals(spark, out)), want, cols)
 
 
 def test_order_merge_survives_restart_and_equals_batch(spark, sf001, arrival_days, scratch_dir):
-    out = _run_in_two_parts(spark, sf001, arrival_days, scratch_dir,
-                            feed_streams.start_order_merge)
+    start = functools.partial(feed_streams.start_order_merge, compact_every=3)
+    out = _run_in_two_parts(spark, sf001, arrival_days, scratch_dir, start)
     orders = load_table(spark, sf001, "shop_orders")
     merged = feed_streams.read_merged_orders(spark, orders, out)
     batch = feed.upsert_orders(orders, load_table(spark, sf001, "order_feed"))
