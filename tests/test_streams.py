@@ -1,12 +1,15 @@
 """Streaming jobs over the feed delivered as several files, across a stop and a restart."""
 
+import datetime as dt
 import functools
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from orderlens.plans import feed, reference_sql
+from orderlens.schema import ORDER_FEED
 from orderlens.sources import load_table
 from orderlens.streaming import feed_streams
 from tests.compare import assert_same_rows, duck_rows, spark_rows
@@ -102,3 +105,37 @@ def test_totals_read_through_a_snapshot(spark, sf001, arrival_days, scratch_dir)
         spark, totals, ["customer_id"], first)), as_of_first)
     cols, want = duck_rows(sf001, reference_sql("customer_totals_stream"))
     assert_same_rows(spark_rows(feed_streams.read_customer_totals(spark, out)), want, cols)
+
+
+def test_late_stale_and_repeated_events(spark, scratch_dir):
+    T = dt.datetime
+
+    def event(eid, order, cust, day, status, amount, at, arrived):
+        return (eid, "update", order, cust, day, status, Decimal(amount), at, arrived)
+
+    early, late = T(2024, 5, 2, 23), T(2024, 5, 9, 8)
+    # Invented feed: two arrival files, the second one a week late.
+    drops = {
+        "1": [event(1, 1, 1, T(2024, 5, 1, 10), "completed", "10.00", T(2024, 5, 1, 10), early),
+              event(2, 2, 1, T(2024, 5, 1, 11), "completed", "20.00", T(2024, 5, 1, 11), early),
+              event(3, 3, 2, T(2024, 5, 2, 9), "pending", "5.00", T(2024, 5, 2, 9), early)],
+        # An older event of order 1 (ignored), order 2 cancelled, a week-late order 4,
+        # a repeated copy of event 2 and order 3 completed.
+        "2": [event(4, 1, 1, T(2024, 5, 1, 10), "pending", "10.00", T(2024, 5, 1, 9), late),
+              event(5, 2, 1, T(2024, 5, 1, 11), "cancelled", "20.00", T(2024, 5, 3), late),
+              event(6, 4, 2, T(2024, 5, 1, 15), "completed", "7.50", T(2024, 5, 1, 15), late),
+              event(2, 2, 1, T(2024, 5, 1, 11), "completed", "20.00", T(2024, 5, 1, 11), late),
+              event(7, 3, 2, T(2024, 5, 2, 9), "completed", "5.00", T(2024, 5, 2, 12), late)],
+    }
+    source = os.path.join(scratch_dir, "feed")
+    days_out, totals_out = os.path.join(scratch_dir, "days"), os.path.join(scratch_dir, "totals")
+    for name, rows in drops.items():
+        spark.createDataFrame(rows, ORDER_FEED).coalesce(1).write.parquet(
+            os.path.join(source, f"arrived={name}"))
+        feed_streams.start_daily_totals(spark, f"{source}/*", days_out)
+        feed_streams.start_customer_totals(spark, f"{source}/*", totals_out)
+    days = {tuple(r) for r in feed_streams.read_daily_totals(spark, days_out).collect()}
+    assert days == {(dt.date(2024, 5, 1), 2, Decimal("17.50"), 8.75),
+                    (dt.date(2024, 5, 2), 1, Decimal("5.00"), 5.0)}
+    totals = {tuple(r) for r in feed_streams.read_customer_totals(spark, totals_out).collect()}
+    assert totals == {(1, 1, Decimal("10.00")), (2, 2, Decimal("12.50"))}
