@@ -16,13 +16,18 @@ REPORTS = {
     "order_gap_days": customers.order_gap_days_report,
     "audit_constraints": quality.audit_constraints_report,
     "monthly_category_revenue": products.monthly_category_revenue_report,
+    "monthly_sales_trend": sales.monthly_sales_trend_report,
+    "customer_cohort_matrix": cohorts.customer_cohort_matrix_report,
+    "category_inventory_cover": inventory.category_inventory_cover_report,
 }
 
-# Reports that number rows globally (inventory_status, rfm_segments) checkpoint
-# their ranked rows, so their final plan starts at the checkpoint, not the scan.
-COMPLETED_ONLY = {"cohort_retention", "product_performance", "sales_trend",
+# rfm_segments numbers all customers from checkpointed range partitions, so its
+# final plan starts at the checkpoint, not the scan (as inventory_status does
+# above its catalogue bound).
+COMPLETED_ONLY = {"cohort_retention", "product_performance", "sales_trend", "inventory_status",
                   "purchase_patterns", "daily_sales_summary", "order_gap_days",
-                  "monthly_category_revenue"}
+                  "monthly_category_revenue", "monthly_sales_trend", "customer_cohort_matrix",
+                  "category_inventory_cover"}
 
 
 def _plan(df):
