@@ -206,12 +206,18 @@ def favourite_category_per_customer(orders: DataFrame, order_items: DataFrame,
         F.col("top_amount").cast("long").alias("top_units"), "tied")
 
 
-def order_gap_days(orders: DataFrame, completed_status: str = COMPLETED) -> DataFrame:
-    """Every completed order with the same customer's previous completed order and the gap."""
+def order_gap_days(orders: DataFrame, completed_status: str = COMPLETED,
+                   split: str = "day") -> DataFrame:
+    """Every completed order with the same customer's previous completed order and the gap.
+
+    ``split="range"`` suits a customer with very many orders on single days
+    (see :func:`previous_row`).
+    """
     base = _completed(orders, completed_status, F.col("customer_id").isNotNull(),
                       F.col("order_date").isNotNull()) \
         .select("id", "customer_id", "order_date")
-    with_prev = previous_row(base, "customer_id", "order_date", "id", ["id", "order_date"])
+    with_prev = previous_row(base, "customer_id", "order_date", "id", ["id", "order_date"],
+                             split=split)
     return with_prev.select(
         "id", "customer_id", "order_date",
         F.col("prev_id").alias("prev_order_id"),

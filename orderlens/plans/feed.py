@@ -62,16 +62,17 @@ def late_feed_events(feed: DataFrame, late_after_seconds: int = LATE_AFTER_SECON
                     delay.cast("long").alias("delay_seconds")))
 
 
-def feed_status_changes(feed: DataFrame) -> DataFrame:
+def feed_status_changes(feed: DataFrame, split: str = "day") -> DataFrame:
     """Events that change their order's status (and each order's first event), in event order.
 
     Statuses compare null-safely, so null to null is no change.  The previous
     event is found per order and calendar day, so a busy order never lands in
-    one task whole.
+    one task whole; ``split="range"`` spreads even one order's events of one
+    day over many tasks (see :func:`previous_row`).
     """
     events = dedupe_order_feed(feed).select("event_id", "order_id", "event_time", "status")
     with_prev = previous_row(events, "order_id", "event_time", "event_id",
-                             ["event_id", "status"])
+                             ["event_id", "status"], split=split)
     changed = F.col("prev_event_id").isNull() | ~F.col("prev_status").eqNullSafe(F.col("status"))
     return with_prev.filter(changed).select(
         "event_id", "order_id", "event_time",

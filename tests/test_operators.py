@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -58,7 +59,8 @@ def test_global_positions_are_dense(spark):
     assert {r["n"] for r in got.collect()} == {500}
 
 
-def test_previous_row_matches_lag(spark):
+@pytest.mark.parametrize("split", ["day", "range"])
+def test_previous_row_matches_lag(spark, split):
     rnd = random.Random(3)
     base = 1_700_000_000
     rows = []
@@ -68,13 +70,32 @@ def test_previous_row_matches_lag(spark):
         rows.append((i, key if rnd.random() > 0.02 else None, ts))
     df = spark.createDataFrame(rows, "id long, k long, s long") \
         .withColumn("ts", F.timestamp_seconds("s").cast("timestamp_ntz")).drop("s")
-    got = previous_row(df, "k", "ts", "id", ["id", "ts"]).select("id", "prev_id", "prev_ts")
+    got = previous_row(df, "k", "ts", "id", ["id", "ts"], split=split) \
+        .select("id", "prev_id", "prev_ts")
     w = Window.partitionBy("k").orderBy("ts", "id")
     want = df.select("id", F.when(F.col("k").isNotNull(), F.lag("id").over(w)).alias("prev_id"),
                      F.when(F.col("k").isNotNull(), F.lag("ts").over(w)).alias("prev_ts"))
     assert_same_rows(spark_rows(got), spark_rows(want))
 
 
+@pytest.mark.parametrize("split", ["day", "range"])
+def test_previous_row_with_one_key_crowding_one_day(spark, split):
+    rnd = random.Random(5)
+    base = 1_700_000_000
+    rows = []
+    for i in range(3000):
+        hot = rnd.random() < 0.5
+        # The busy key's rows share one day and often the same second.
+        ts = base + (rnd.randint(0, 40) if hot else rnd.randint(0, 3600 * 24 * 5))
+        rows.append((i, 1 if hot else rnd.randint(2, 30), None if rnd.random() < 0.01 else ts))
+    df = spark.createDataFrame(rows, "id long, k long, s long") \
+        .withColumn("ts", F.timestamp_seconds("s").cast("timestamp_ntz")).drop("s")
+    got = previous_row(df, "k", "ts", "id", ["id"], split=split).select("id", "prev_id")
+    w = Window.partitionBy("k", F.col("ts").isNull()).orderBy("ts", "id")
+    want = df.select("id", F.when(F.col("ts").isNotNull(), F.lag("id").over(w)).alias("prev_id"))
+    assert_same_rows(spark_rows(got), spark_rows(want))
+
+
 def test_tied_favourites(spark):
     df = spark.createDataFrame(
         [(1, "b", 5), (1, "a", 5), (1, "c", 1), (2, "x", 3), (3, None, 9), (3, "z", 2)],

@@ -86,3 +86,14 @@ def test_inventory_distributed_numbering_matches_sql(spark, sf001):
                                     load_table(spark, sf001, "shop_orders"), window_limit=0)
     cols, expected = duck_rows(sf001, reference_sql("inventory_status"))
     assert_same_rows(spark_rows(df), expected, cols)
+
+
+@pytest.mark.parametrize("name", ["order_gap_days", "feed_status_changes"])
+def test_range_split_sequences_match_sql(spark, sf001, name):
+    from orderlens.sources import load_table
+    if name == "order_gap_days":
+        df = customers.order_gap_days(load_table(spark, sf001, "shop_orders"), split="range")
+    else:
+        df = feed.feed_status_changes(load_table(spark, sf001, "order_feed"), split="range")
+    cols, expected = duck_rows(sf001, reference_sql(name))
+    assert_same_rows(spark_rows(df), expected, cols)
