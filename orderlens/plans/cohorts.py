@@ -1,4 +1,5 @@
-"""Customer cohorts, month-to-month retention and the cohort-by-month retention matrix.
+"""Customer cohorts, month-to-month retention, the cohort-by-month retention matrix and
+first versus repeat orders per month.
 
 Plan shape: completed orders are first reduced to one row per (customer,
 month) with a partial (map-side) aggregation, so a reseller account with a
@@ -115,6 +116,40 @@ def customer_cohort_matrix(orders: DataFrame, start: _dt.date = COHORT_START,
         "revenue")
 
 
+def new_vs_returning_revenue(orders: DataFrame, completed_status: str = COMPLETED) -> DataFrame:
+    """Completed orders and revenue per calendar month, split into first and repeat orders.
+
+    A customer's first order is their earliest completed order (by
+    ``order_date``, then ``id``) over all history; every later completed order
+    is a repeat order.  Orders without a customer or a date are left out.
+    ``returning_revenue_pct`` is the repeat share of the month's revenue (2
+    places, half away from zero; null when the revenue is 0).
+
+    The first order of each customer is found by a partial ``min_by`` per
+    customer and marked by joining on the order id, so a customer with a
+    large share of all orders never meets its orders in one join partition.
+    """
+    valid = orders.filter(is_completed("status", completed_status)
+                          & F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    firsts = (valid.groupBy("customer_id")
+              .agg(F.min_by("id", F.struct("order_date", "id")).alias("id"))
+              .select("id", F.lit(True).alias("_first")))
+    marked = valid.select("id", "order_date", "total_amount").join(firsts, "id", "left")
+    first = F.coalesce(F.col("_first"), F.lit(False))
+    amount = F.coalesce(F.col("total_amount"), F.lit(0))
+    monthly = marked.groupBy(month_of("order_date").alias("month")).agg(
+        F.count(F.when(first, F.lit(1))).alias("new_orders"),
+        F.sum(F.when(first, amount).otherwise(0)).cast(MONEY_SUM).alias("new_revenue"),
+        F.count(F.when(~first, F.lit(1))).alias("returning_orders"),
+        F.sum(F.when(~first, amount).otherwise(0)).cast(MONEY_SUM).alias("returning_revenue"))
+    total = F.col("new_revenue") + F.col("returning_revenue")
+    return monthly.select(
+        "month", F.col("new_orders").cast("long"), "new_revenue",
+        F.col("returning_orders").cast("long"), "returning_revenue",
+        round_ratio("returning_revenue", total, 2, factor=100, num_scale=2, den_scale=2)
+        .alias("returning_revenue_pct"))
+
+
 def next_month_retention(orders: DataFrame, completed_status: str = COMPLETED) -> DataFrame:
     """Per (customer, month) with completed orders: the count and whether the next month has one."""
     return (_with_next_month(customer_months(orders, None, completed_status))
@@ -146,6 +181,10 @@ def customer_cohort_matrix_report(spark: SparkSession, store_dir: str,
     return customer_cohort_matrix(load_table(spark, store_dir, "shop_orders"), start, end)
 
 
+def new_vs_returning_revenue_report(spark: SparkSession, store_dir: str) -> DataFrame:
+    return new_vs_returning_revenue(load_table(spark, store_dir, "shop_orders"))
+
+
 def next_month_retention_report(spark: SparkSession, store_dir: str) -> DataFrame:
     return next_month_retention(load_table(spark, store_dir, "shop_orders"))
 

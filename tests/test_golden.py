@@ -194,3 +194,19 @@ def test_customer_cohort_matrix(shop):
                    (jan, 5): (1, 2, 50.0, D("116.00")),
                    (may, 0): (1, 1, 100.0, D("1600.00")),
                    (may, 1): (1, 1, 100.0, D("6.00"))}
+
+
+def test_new_vs_returning_revenue(shop):
+    _, _, orders, _ = shop
+    got = {r["month"]: tuple(r)[1:] for r in cohorts.new_vs_returning_revenue(orders).collect()}
+    D = Decimal
+    # The order without a customer (13) is left out; cancelled and pending orders too.
+    assert got == {
+        dt.date(2023, 3, 1): (1, D("10.00"), 0, D("0.00"), 0.0),
+        dt.date(2023, 12, 1): (1, D("20.00"), 0, D("0.00"), 0.0),
+        dt.date(2024, 1, 1): (1, D("30.00"), 1, D("20.00"), 40.0),
+        dt.date(2024, 2, 1): (0, D("0.00"), 1, D("40.00"), 100.0),
+        dt.date(2024, 4, 1): (0, D("0.00"), 1, D("30.00"), 100.0),
+        dt.date(2024, 5, 1): (1, D("150.00"), 1, D("1450.00"), 90.63),
+        dt.date(2024, 6, 1): (0, D("0.00"), 2, D("122.00"), 100.0),
+    }

@@ -70,6 +70,16 @@ def test_category_cover_sums_the_product_rows(spark, store):
     assert_same_rows(spark_rows(cover), spark_rows(summed))
 
 
+def test_each_buyer_has_exactly_one_first_order(spark, store):
+    orders = load_table(spark, store, "shop_orders")
+    split = cohorts.new_vs_returning_revenue(orders).agg(
+        F.sum("new_orders"), F.sum("returning_orders")).first()
+    valid = orders.filter((F.col("status") == "completed") & F.col("customer_id").isNotNull()
+                          & F.col("order_date").isNotNull())
+    assert split[0] == valid.select("customer_id").distinct().count()
+    assert split[0] + split[1] == valid.count()
+
+
 # Each report as a function of the four tables (customers, products, orders, lines).
 PARTITION_FREE = {
     "rfm_segments": lambda c, p, o, i: customers.rfm_segments(c, o),
@@ -81,6 +91,7 @@ PARTITION_FREE = {
                                                                            window_limit=0),
     "cohort_retention": lambda c, p, o, i: cohorts.cohort_retention(o),
     "monthly_sales_trend": lambda c, p, o, i: sales.monthly_sales_trend(o),
+    "new_vs_returning_revenue": lambda c, p, o, i: cohorts.new_vs_returning_revenue(o),
 }
 
 

@@ -12,6 +12,7 @@ REPORTS = {
     "next_month_retention": cohorts.next_month_retention_report,
     "monthly_distinct_buyers": cohorts.monthly_distinct_buyers_report,
     "customer_cohort_matrix": cohorts.customer_cohort_matrix_report,
+    "new_vs_returning_revenue": cohorts.new_vs_returning_revenue_report,
     "completed_orders_in_range": sales.completed_orders_in_range_report,
     "orders_on_day": sales.orders_on_day_report,
     "store_wide_totals": sales.store_wide_totals_report,
