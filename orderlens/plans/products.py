@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import (is_completed, month_of, on_or_before_day, round_ratio, since,
                                  before)
-from orderlens.operators import rank_within_groups
+from orderlens.operators import rank_within_groups, top_per_group
 from orderlens.schema import COMPLETED, LINE_MONEY, LINE_MONEY_SUM
 from orderlens.sources import load_table
 
@@ -172,6 +172,46 @@ def monthly_category_revenue(order_items: DataFrame, orders: DataFrame, products
         F.count(F.lit(1)).alias("orders"))
 
 
+def category_repeat_rate(order_items: DataFrame, orders: DataFrame, products: DataFrame,
+                         within_days: int = 90, completed_status: str = COMPLETED) -> DataFrame:
+    """Per category: its buyers and the share who bought from it again within ``within_days``.
+
+    A buyer of a category has a completed order (with a customer and a date)
+    holding a line of one of its products; null category is one group.  A
+    buyer repeats when their second such order, in (order_date, id) order,
+    is dated at most ``within_days`` calendar days after the first.
+    ``repeat_rate_pct`` is 100 * repeat buyers / buyers, 2 places half away
+    from zero.
+
+    Lines are reduced to one row per (customer, category, order); only each
+    group's two earliest orders are kept, with a partial top-k before the
+    shuffle, so a customer with a large share of all orders sends at most two
+    rows per map task.
+    """
+    headers = _completed_headers(orders, completed_status, F.col("customer_id").isNotNull(),
+                                 F.col("order_date").isNotNull()) \
+        .select(F.col("id").alias("order_id"), "customer_id", "order_date")
+    bought = (order_items.select("order_id", "product_id")
+              .join(products.select(F.col("id").alias("product_id"), "category"), "product_id")
+              .join(headers, "order_id")
+              .select("customer_id", "category", "order_id", "order_date")
+              .distinct())
+    # (order_date, order_id) is unique within a group, so rank numbers the rows.
+    two = top_per_group(bought, ["customer_id", "category"],
+                        [F.col("order_date").asc(), F.col("order_id").asc()], 2, "_r")
+    buyers = two.groupBy("customer_id", "category").agg(
+        F.min(F.when(F.col("_r") == 1, F.to_date("order_date"))).alias("_first"),
+        F.min(F.when(F.col("_r") == 2, F.to_date("order_date"))).alias("_second"))
+    repeat = F.coalesce(F.datediff("_second", "_first") <= within_days, F.lit(False))
+    per_category = buyers.groupBy("category").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count(F.when(repeat, F.lit(1))).alias("repeat_buyers"))
+    return per_category.select(
+        "category", F.col("buyers").cast("long"), F.col("repeat_buyers").cast("long"),
+        round_ratio("repeat_buyers", "buyers", 2, factor=100, num_scale=0)
+        .alias("repeat_rate_pct"))
+
+
 def monthly_product_revenue_pivot(order_items: DataFrame, orders: DataFrame,
                                   year: int = PIVOT_YEAR,
                                   completed_status: str = COMPLETED) -> DataFrame:
@@ -217,6 +257,10 @@ def category_revenue_totals_report(spark: SparkSession, store_dir: str) -> DataF
     return category_revenue_totals(*_lines_orders_products(spark, store_dir))
 
 
+def category_repeat_rate_report(spark: SparkSession, store_dir: str) -> DataFrame:
+    return category_repeat_rate(*_lines_orders_products(spark, store_dir))
+
+
 def monthly_category_revenue_report(spark: SparkSession, store_dir: str) -> DataFrame:
     return monthly_category_revenue(*_lines_orders_products(spark, store_dir))
 

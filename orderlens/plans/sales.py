@@ -1,4 +1,5 @@
-"""Sales over time: order slices, daily, weekly and monthly totals, the daily summary and the trends.
+"""Sales over time: order slices, daily, weekly and monthly totals, the daily summary
+and the trends.
 
 Every day-level report aggregates completed orders to one row per day before
 anything else touches them, then left-joins that aggregate onto a calendar

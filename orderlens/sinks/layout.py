@@ -93,7 +93,8 @@ def write_clustered(df: DataFrame, table: str, key: str, sort_by: Sequence[str],
     otherwise in the session's warehouse.  Rows are first hash-partitioned
     the way the buckets are, so each task writes exactly one bucket file.
     """
-    writer = df.repartition(buckets, key).write.mode(mode).format("parquet").bucketBy(buckets, key).sortBy(*sort_by)
+    writer = (df.repartition(buckets, key).write.mode(mode).format("parquet")
+              .bucketBy(buckets, key).sortBy(*sort_by))
     if path:
         writer = writer.option("path", path)
     writer.saveAsTable(table)

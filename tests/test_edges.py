@@ -140,3 +140,15 @@ def test_equal_spend_across_quintile_edges_splits_by_customer_id(spark):
     orders = _orders(spark, [(i, i, T(2024, 1, i), "completed", "10.00") for i in range(1, 7)])
     got = {r["customer_id"]: r["quintile"] for r in customers.spend_quintiles(orders).collect()}
     assert got == {1: 1, 2: 1, 3: 2, 4: 3, 5: 4, 6: 5}
+
+
+def test_repeat_within_ninety_days_counts_the_ninetieth_day(spark):
+    cat = _products(spark, [(1, "p1", "Toys", 0)])
+    orders = _orders(spark, [(1, 1, T(2024, 1, 1, 23), "completed", "1.00"),
+                             (2, 1, T(2024, 3, 31, 1), "completed", "1.00"),
+                             (3, 2, T(2024, 1, 1, 1), "completed", "1.00"),
+                             (4, 2, T(2024, 4, 1, 23), "completed", "1.00")])
+    items = _items(spark, [(o, 1, 1, "1.00") for o in (1, 2, 3, 4)])
+    rows = products.category_repeat_rate(items, orders, cat).collect()
+    # 2024-01-01 to 2024-03-31 is 90 calendar days; to 2024-04-01 it is 91.
+    assert [tuple(r) for r in rows] == [("Toys", 2, 1, 50.0)]

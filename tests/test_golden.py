@@ -210,3 +210,11 @@ def test_new_vs_returning_revenue(shop):
         dt.date(2024, 5, 1): (1, D("150.00"), 1, D("1450.00"), 90.63),
         dt.date(2024, 6, 1): (0, D("0.00"), 2, D("122.00"), 100.0),
     }
+
+
+def test_category_repeat_rate(shop):
+    _, prod, orders, items = shop
+    got = {r["category"]: tuple(r)[1:] for r in
+           products.category_repeat_rate(items, orders, prod).collect()}
+    # Office: customers 1, 2 and 3 return within 90 days, customer 5 buys once.
+    assert got == {"Office": (4, 3, 75.0), "Home": (2, 0, 0.0), None: (1, 0, 0.0)}

@@ -38,6 +38,7 @@ REPORTS = {
     "product_performance": products.product_performance_report,
     "category_revenue_totals": products.category_revenue_totals_report,
     "monthly_category_revenue": products.monthly_category_revenue_report,
+    "category_repeat_rate": products.category_repeat_rate_report,
     "monthly_product_revenue_pivot": products.monthly_product_revenue_pivot_report,
     "inventory_status": inventory.inventory_status_report,
     "category_inventory_cover": inventory.category_inventory_cover_report,

@@ -20,6 +20,7 @@ REPORTS = {
     "customer_cohort_matrix": cohorts.customer_cohort_matrix_report,
     "category_inventory_cover": inventory.category_inventory_cover_report,
     "new_vs_returning_revenue": cohorts.new_vs_returning_revenue_report,
+    "category_repeat_rate": products.category_repeat_rate_report,
 }
 
 # rfm_segments numbers all customers from checkpointed range partitions, so its
@@ -28,7 +29,7 @@ REPORTS = {
 COMPLETED_ONLY = {"cohort_retention", "product_performance", "sales_trend", "inventory_status",
                   "purchase_patterns", "daily_sales_summary", "order_gap_days",
                   "monthly_category_revenue", "monthly_sales_trend", "customer_cohort_matrix",
-                  "category_inventory_cover", "new_vs_returning_revenue"}
+                  "category_inventory_cover", "new_vs_returning_revenue", "category_repeat_rate"}
 
 
 def _plan(df):
