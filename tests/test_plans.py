@@ -72,3 +72,20 @@ def test_top_category_limits_before_shuffle(spark, sf001):
 def test_only_narrow_columns_read(spark, sf001):
     plan = _plan(customers.high_value_customers_report(spark, sf001))
     assert "ReadSchema: struct<id:bigint,email:string,name:string>" in plan
+
+
+def test_lines_prefiltered_by_the_days_orders_when_not_broadcast(spark, sf001):
+    # As on large data: the order side is too big to broadcast and the line
+    # scan is large, so Spark filters lines with a bloom filter of the day's
+    # order ids before the shuffle.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        df = sales.daily_sales_summary_report(spark, sf001)
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    assert "might_contain" in plan and "bloom_filter_agg" in plan
