@@ -4,7 +4,6 @@ import os
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from orderlens.schema import ORDERS
 from orderlens.sources import SchemaMismatch, conform, load_store_tables, store_table_overview
