@@ -62,6 +62,7 @@ def test_daily_totals_survive_restart_with_compaction(spark, sf001, arrival_days
 def test_order_merge_survives_restart_and_equals_batch(spark, sf001, arrival_days, scratch_dir):
     start = functools.partial(feed_streams.start_order_merge, compact_every=3)
     out = _run_in_two_parts(spark, sf001, arrival_days, scratch_dir, start)
+    assert os.listdir(os.path.join(out, "changes", "_snapshots"))
     orders = load_table(spark, sf001, "shop_orders")
     merged = feed_streams.read_merged_orders(spark, orders, out)
     batch = feed.upsert_orders(orders, load_table(spark, sf001, "order_feed"))
