@@ -49,6 +49,7 @@ ORDER_COLUMNS = ["id", "customer_id", "order_date", "status", "total_amount"]
 _STATE_SCHEMA = ("event_time_us long, event_id long, customer_id long, day int, "
                  "completed boolean, cents long")
 _DELTA_SCHEMA = "customer_id long, day int, d_orders long, d_cents long"
+_DELTA_COLUMNS = ["customer_id", "day", "d_orders", "d_cents"]
 
 
 def read_feed_stream(spark: SparkSession, source: str,
@@ -106,11 +107,9 @@ def _track_order(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
         rows.append((customer, day, 1, cents))
     state.update((new_key[0], new_key[1], customer, day, bool(completed), cents))
     if rows:
-        yield pd.DataFrame({
-            "customer_id": pd.array([r[0] for r in rows], dtype="Int64"),
-            "day": pd.array([r[1] for r in rows], dtype="Int64"),
-            "d_orders": np.array([r[2] for r in rows], dtype="int64"),
-            "d_cents": np.array([r[3] for r in rows], dtype="int64")})
+        # Python ints and None in object columns convert to Arrow exactly (no
+        # float round trip for large ids) and cost far less than nullable arrays.
+        yield pd.DataFrame(rows, columns=_DELTA_COLUMNS, dtype=object)
 
 
 def order_changes(events: DataFrame) -> DataFrame:
