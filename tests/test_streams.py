@@ -140,3 +140,22 @@ def test_late_stale_and_repeated_events(spark, scratch_dir):
                     (dt.date(2024, 5, 2), 1, Decimal("5.00"), 5.0)}
     totals = {tuple(r) for r in feed_streams.read_customer_totals(spark, totals_out).collect()}
     assert totals == {(1, 1, Decimal("10.00")), (2, 2, Decimal("12.50"))}
+
+
+def test_rerunning_compaction_repairs_a_partial_snapshot(spark, sf001, scratch_dir):
+    source = os.path.join(scratch_dir, "feed")
+    out = os.path.join(scratch_dir, "out")
+    totals = os.path.join(out, "totals")
+    load_table(spark, sf001, "order_feed").write.parquet(os.path.join(source, "arrived=all"))
+    feed_streams.start_customer_totals(spark, f"{source}/*", out)
+    upto = feed_streams.compact_latest_rows(spark, totals, ["customer_id"])
+    whole = spark_rows(feed_streams.read_customer_totals(spark, out))
+    # Made up for the test: a snapshot cut short, as a crash mid-write could leave it.
+    snapshot = os.path.join(totals, "_snapshots", f"upto={upto}")
+    partial = spark.read.parquet(snapshot).orderBy("customer_id").limit(5)
+    rows = partial.collect()
+    spark.createDataFrame(rows, spark.read.parquet(snapshot).schema) \
+        .write.mode("overwrite").parquet(snapshot)
+    assert len(spark_rows(feed_streams.read_customer_totals(spark, out))) < len(whole)
+    feed_streams.compact_latest_rows(spark, totals, ["customer_id"], upto)
+    assert_same_rows(spark_rows(feed_streams.read_customer_totals(spark, out)), whole)
