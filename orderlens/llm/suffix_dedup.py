@@ -38,7 +38,7 @@ LENGTH = 50
 ANCHOR = 16
 PLACES = LENGTH - ANCHOR + 1  # places of an anchor in a string, and strings around an anchor
 AROUND = LENGTH + PLACES - 1
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 RANGE_BYTES = 8 << 20  # text whose anchors go to one hash range, on average
 LAST = np.iinfo(np.int64).max
 
@@ -73,6 +73,13 @@ def pack_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     return docs.mapInArrow(run, BLOCK)
 
 
+def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows as Python values, so that one block at a time is in memory."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
 def _unpacked(text: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.ZstdDecompressor().decompress(text), dtype=np.uint8)
 
@@ -160,48 +167,47 @@ def _strings(blocks: DataFrame, ranges: int) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=1)
-        for batch in batches:
-            for row in batch.to_pylist():
-                data = _unpacked(row["text"])
-                places, hashes = anchors(data)
-                values, inverse, counts = np.unique(_ranged(hashes, ranges), return_inverse=True, return_counts=True)
-                flags = b"".join(answer["flags"] for answer in sorted(row["answers"] or [], key=lambda a: a["range"]))
-                shared = (np.frombuffer(flags, dtype=bool) | (counts > 1))[inverse]
-                starts, values = places[shared] - (PLACES - 1), values[inverse][shared]
-                # Bounds within the document that holds the anchor.
-                ends = np.cumsum(row["sizes"])
-                doc = np.searchsorted(ends, starts + PLACES - 1, side="right")
-                first = np.maximum(0, ends[doc] - np.array(row["sizes"])[doc] - starts)
-                end = np.minimum(PLACES, ends[doc] - LENGTH + 1 - starts)
-                valid = end > first
-                starts, values, doc, first, end = (a[valid] for a in (starts, values, doc, first, end))
-                if not len(starts):
-                    continue
-                ids = np.array([LAST if i is None else i for i in row["ids"]], dtype=np.int64)[doc]
-                edge = np.zeros(PLACES - 1, dtype=np.uint8)
-                strings = np.lib.stride_tricks.sliding_window_view(
-                    np.concatenate([edge, data, edge]), AROUND)[starts + PLACES - 1]
-                bounds = np.stack([first, end], axis=1).astype(np.uint8)
-                # Equal strings side by side, the earliest document first.
-                whole = np.ascontiguousarray(np.concatenate([strings, bounds], axis=1))
-                key = _mixed(whole[:, :80].view(np.uint64) @ _mixed(np.arange(7, 17, dtype=np.uint64))) + values
-                order = np.lexsort((ids, key))
-                heads = np.concatenate([[True], key[order][1:] != key[order][:-1]])
-                head = np.empty(len(order), dtype=np.int64)
-                head[order] = order[np.maximum.accumulate(np.where(heads, np.arange(len(order)), 0))]
-                repeat = (ids[head] < ids) & (whole[head] == whole).all(axis=1)
-                masks = (np.uint64(1) << end.astype(np.uint64)) - (np.uint64(1) << first.astype(np.uint64))
-                rows = [(ranges + row["block"], row["block"], starts[repeat].astype(np.int32).tobytes(), b"", b"", b"",
-                         masks[repeat].tobytes())] if repeat.any() else []
-                asked = np.flatnonzero(~repeat)
-                asked = asked[np.argsort(values[asked] >> np.uint64(32), kind="stable")]
-                numbers, begins = _by_range(values[asked])
-                for number, chosen in zip(numbers.tolist(), np.split(asked, begins[1:])):
-                    rows.append((number, row["block"], starts[chosen].astype(np.int32).tobytes(), ids[chosen].tobytes(),
-                                 bounds[chosen].tobytes(), packer.compress(strings[chosen].T.tobytes()), b""))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(column, kind) for column, kind in zip(zip(*rows), [pa.int64()] * 2 + [pa.binary()] * 5)],
-                    ["range", "block", "starts", "docs", "bounds", "strings", "repeats"])
+        for row in _one_by_one(batches):
+            data = _unpacked(row["text"])
+            places, hashes = anchors(data)
+            values, inverse, counts = np.unique(_ranged(hashes, ranges), return_inverse=True, return_counts=True)
+            flags = b"".join(answer["flags"] for answer in sorted(row["answers"] or [], key=lambda a: a["range"]))
+            shared = (np.frombuffer(flags, dtype=bool) | (counts > 1))[inverse]
+            starts, values = places[shared] - (PLACES - 1), values[inverse][shared]
+            # Bounds within the document that holds the anchor.
+            ends = np.cumsum(row["sizes"])
+            doc = np.searchsorted(ends, starts + PLACES - 1, side="right")
+            first = np.maximum(0, ends[doc] - np.array(row["sizes"])[doc] - starts)
+            end = np.minimum(PLACES, ends[doc] - LENGTH + 1 - starts)
+            valid = end > first
+            starts, values, doc, first, end = (a[valid] for a in (starts, values, doc, first, end))
+            if not len(starts):
+                continue
+            ids = np.array([LAST if i is None else i for i in row["ids"]], dtype=np.int64)[doc]
+            edge = np.zeros(PLACES - 1, dtype=np.uint8)
+            strings = np.lib.stride_tricks.sliding_window_view(
+                np.concatenate([edge, data, edge]), AROUND)[starts + PLACES - 1]
+            bounds = np.stack([first, end], axis=1).astype(np.uint8)
+            # Equal strings side by side, the earliest document first.
+            whole = np.ascontiguousarray(np.concatenate([strings, bounds], axis=1))
+            key = _mixed(whole[:, :80].view(np.uint64) @ _mixed(np.arange(7, 17, dtype=np.uint64))) + values
+            order = np.lexsort((ids, key))
+            heads = np.concatenate([[True], key[order][1:] != key[order][:-1]])
+            head = np.empty(len(order), dtype=np.int64)
+            head[order] = order[np.maximum.accumulate(np.where(heads, np.arange(len(order)), 0))]
+            repeat = (ids[head] < ids) & (whole[head] == whole).all(axis=1)
+            masks = (np.uint64(1) << end.astype(np.uint64)) - (np.uint64(1) << first.astype(np.uint64))
+            rows = [(ranges + row["block"], row["block"], starts[repeat].astype(np.int32).tobytes(), b"", b"", b"",
+                     masks[repeat].tobytes())] if repeat.any() else []
+            asked = np.flatnonzero(~repeat)
+            asked = asked[np.argsort(values[asked] >> np.uint64(32), kind="stable")]
+            numbers, begins = _by_range(values[asked])
+            for number, chosen in zip(numbers.tolist(), np.split(asked, begins[1:])):
+                rows.append((number, row["block"], starts[chosen].astype(np.int32).tobytes(), ids[chosen].tobytes(),
+                             bounds[chosen].tobytes(), packer.compress(strings[chosen].T.tobytes()), b""))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column, kind) for column, kind in zip(zip(*rows), [pa.int64()] * 2 + [pa.binary()] * 5)],
+                ["range", "block", "starts", "docs", "bounds", "strings", "repeats"])
 
     return blocks.mapInArrow(run, STRINGS)
 
@@ -251,28 +257,27 @@ def _repeats(group: pd.DataFrame) -> pd.DataFrame:
 def _cut(blocks: DataFrame) -> DataFrame:
     """Each document without its covered bytes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                data = _unpacked(row["text"])
-                change = np.zeros(len(data) + 1, dtype=np.int64)
-                for answer in row["answers"] or []:
-                    starts = np.frombuffer(answer["starts"], dtype=np.int32)
-                    bits = np.unpackbits(np.frombuffer(answer["repeats"], dtype=np.uint8).reshape(-1, 8), axis=1,
-                                         bitorder="little")
-                    string, place = np.nonzero(bits)
-                    covered = starts[string] + place
-                    change += np.bincount(covered, minlength=len(change))
-                    change -= np.bincount(covered + LENGTH, minlength=len(change))
-                gone = np.cumsum(change[:-1]) > 0
-                rows, end = [], 0
-                for doc_id, size in zip(row["ids"], row["sizes"]):
-                    start, end = end, end + size
-                    removed = gone[start:end]
-                    spans = int(removed[:1].sum()) + int((removed[1:] & ~removed[:-1]).sum())
-                    rows.append((doc_id, size, int(removed.sum()), spans, data[start:end][~removed].tobytes()))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(column, kind) for column, kind in zip(zip(*rows), [pa.int64()] * 4 + [pa.binary()])],
-                    ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+        for row in _one_by_one(batches):
+            data = _unpacked(row["text"])
+            change = np.zeros(len(data) + 1, dtype=np.int64)
+            for answer in row["answers"] or []:
+                starts = np.frombuffer(answer["starts"], dtype=np.int32)
+                bits = np.unpackbits(np.frombuffer(answer["repeats"], dtype=np.uint8).reshape(-1, 8), axis=1,
+                                     bitorder="little")
+                string, place = np.nonzero(bits)
+                covered = starts[string] + place
+                change += np.bincount(covered, minlength=len(change))
+                change -= np.bincount(covered + LENGTH, minlength=len(change))
+            gone = np.cumsum(change[:-1]) > 0
+            rows, end = [], 0
+            for doc_id, size in zip(row["ids"], row["sizes"]):
+                start, end = end, end + size
+                removed = gone[start:end]
+                spans = int(removed[:1].sum()) + int((removed[1:] & ~removed[:-1]).sum())
+                rows.append((doc_id, size, int(removed.sum()), spans, data[start:end][~removed].tobytes()))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column, kind) for column, kind in zip(zip(*rows), [pa.int64()] * 4 + [pa.binary()])],
+                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     return blocks.mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
