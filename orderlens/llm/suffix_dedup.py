@@ -40,6 +40,7 @@ PLACES = LENGTH - ANCHOR + 1  # places of an anchor in a string, and strings aro
 AROUND = LENGTH + PLACES - 1
 BLOCK_BYTES = 2 << 20
 RANGE_BYTES = 8 << 20  # text whose anchors go to one hash range, on average
+PIECE = 1 << 16  # bytes hashed at a time; fits the processor's cache
 LAST = np.iinfo(np.int64).max
 
 BLOCK = "block long, ids array<long>, sizes array<long>, text binary"
@@ -108,13 +109,21 @@ def _sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
 
 def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places and hashes of the strings that have the smallest hash in some 50 bytes."""
-    if len(data) < LENGTH:
-        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.uint64)
-    hashes = string_hashes(data, ANCHOR)
-    edge = np.zeros(PLACES - 1, dtype=np.uint64)
-    least = np.concatenate([edge, _sliding(hashes, PLACES, np.minimum), edge])
-    places = np.flatnonzero(_sliding(least, PLACES, np.maximum) == hashes)
-    return places, hashes[places]
+    found_places, found_hashes = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.uint64)]
+    for begin in range(0, len(data), PIECE):
+        # What lies ``PLACES`` before and after decides too.
+        first = max(0, begin - PLACES)
+        piece = data[first:begin + PIECE + PLACES + ANCHOR]
+        if len(piece) < LENGTH:
+            continue
+        hashes = string_hashes(piece, ANCHOR)
+        edge = np.zeros(PLACES - 1, dtype=np.uint64)
+        least = np.concatenate([edge, _sliding(hashes, PLACES, np.minimum), edge])
+        places = np.flatnonzero(_sliding(least, PLACES, np.maximum) == hashes)
+        places = places[(places >= begin - first) & (places < begin - first + PIECE)]
+        found_places.append(places + first)
+        found_hashes.append(hashes[places])
+    return np.concatenate(found_places), np.concatenate(found_hashes)
 
 
 def _ranged(hashes: np.ndarray, ranges: int) -> np.ndarray:
@@ -259,15 +268,14 @@ def _cut(blocks: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _one_by_one(batches):
             data = _unpacked(row["text"])
-            change = np.zeros(len(data) + 1, dtype=np.int64)
-            for answer in row["answers"] or []:
-                starts = np.frombuffer(answer["starts"], dtype=np.int32)
-                bits = np.unpackbits(np.frombuffer(answer["repeats"], dtype=np.uint8).reshape(-1, 8), axis=1,
-                                     bitorder="little")
-                string, place = np.nonzero(bits)
-                covered = starts[string] + place
-                change += np.bincount(covered, minlength=len(change))
-                change -= np.bincount(covered + LENGTH, minlength=len(change))
+            change = np.zeros(len(data) + 1, dtype=np.int32)
+            answers = row["answers"] or []
+            starts = np.frombuffer(b"".join(answer["starts"] for answer in answers), dtype=np.int32)
+            repeats = np.frombuffer(b"".join(answer["repeats"] for answer in answers), dtype=np.uint64)
+            for place in range(PLACES):
+                covered = starts[(repeats >> np.uint64(place)) & np.uint64(1) == 1] + place
+                np.add.at(change, covered, 1)
+                np.add.at(change, covered + LENGTH, -1)
             gone = np.cumsum(change[:-1]) > 0
             rows, end = [], 0
             for doc_id, size in zip(row["ids"], row["sizes"]):
