@@ -39,7 +39,7 @@ ANCHOR = 16
 PLACES = LENGTH - ANCHOR + 1  # places of an anchor in a string, and strings around an anchor
 AROUND = LENGTH + PLACES - 1
 BLOCK_BYTES = 2 << 20
-RANGE_BYTES = 8 << 20  # text whose anchors go to one hash range, on average
+RANGE_BYTES = 4 << 20  # text whose anchors go to one hash range, on average
 PIECE = 1 << 16  # bytes hashed at a time; fits the processor's cache
 LAST = np.iinfo(np.int64).max
 
@@ -164,14 +164,15 @@ def _shared(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"block": group["block"], "range": group["range"], "flags": [f.tobytes() for f in flags]})
 
 
-STRINGS = "range long, block long, starts binary, docs binary, bounds binary, strings binary, repeats binary"
+STRINGS = "range long, block long, starts binary, which binary, docs binary, bounds binary, strings binary, repeats binary"
 
 
 def _strings(blocks: DataFrame, ranges: int) -> DataFrame:
     """The strings around shared anchors, by hash range.
 
-    ``starts``: place in the block; ``docs``: document ids; ``bounds``: first and end number
-    of the 50-byte strings that lie within the document.  What repeats an earlier document
+    ``starts``: places in the block; ``which``: the number of the string at each; and for each
+    string ``docs``: its earliest document's id, and ``bounds``: first and end number of the
+    50-byte strings that lie within the document.  What repeats an earlier document
     of the same block is known here: it goes to a range of its own with ``repeats`` filled.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,19 +205,22 @@ def _strings(blocks: DataFrame, ranges: int) -> DataFrame:
             heads = np.concatenate([[True], key[order][1:] != key[order][:-1]])
             head = np.empty(len(order), dtype=np.int64)
             head[order] = order[np.maximum.accumulate(np.where(heads, np.arange(len(order)), 0))]
-            repeat = (ids[head] < ids) & (whole[head] == whole).all(axis=1)
+            head = np.where((whole[head] == whole).all(axis=1), head, np.arange(len(order)))
+            repeat = ids[head] < ids
             masks = (np.uint64(1) << end.astype(np.uint64)) - (np.uint64(1) << first.astype(np.uint64))
-            rows = [(ranges + row["block"], row["block"], starts[repeat].astype(np.int32).tobytes(), b"", b"", b"",
+            rows = [(ranges + row["block"], row["block"], starts[repeat].astype(np.int32).tobytes(), b"", b"", b"", b"",
                      masks[repeat].tobytes())] if repeat.any() else []
             asked = np.flatnonzero(~repeat)
             asked = asked[np.argsort(values[asked] >> np.uint64(32), kind="stable")]
             numbers, begins = _by_range(values[asked])
             for number, chosen in zip(numbers.tolist(), np.split(asked, begins[1:])):
-                rows.append((number, row["block"], starts[chosen].astype(np.int32).tobytes(), ids[chosen].tobytes(),
-                             bounds[chosen].tobytes(), packer.compress(strings[chosen].T.tobytes()), b""))
+                sent, which = np.unique(head[chosen], return_inverse=True)
+                rows.append((number, row["block"], starts[chosen].astype(np.int32).tobytes(),
+                             which.astype(np.int32).tobytes(), ids[sent].tobytes(), bounds[sent].tobytes(),
+                             packer.compress(strings[sent].T.tobytes()), b""))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(zip(*rows), [pa.int64()] * 2 + [pa.binary()] * 5)],
-                ["range", "block", "starts", "docs", "bounds", "strings", "repeats"])
+                [pa.array(column, kind) for column, kind in zip(zip(*rows), [pa.int64()] * 2 + [pa.binary()] * 6)],
+                ["range", "block", "starts", "which", "docs", "bounds", "strings", "repeats"])
 
     return blocks.mapInArrow(run, STRINGS)
 
@@ -260,7 +264,8 @@ def _repeats(group: pd.DataFrame) -> pd.DataFrame:
     bounds = np.frombuffer(b"".join(group["bounds"]), dtype=np.uint8).reshape(-1, 2)
     found = repeated_strings(columns, docs, bounds)
     parts = np.split(found, np.cumsum([len(docs) // 8 for docs in group["docs"]])[:-1])
-    return pd.DataFrame({"block": group["block"], "starts": group["starts"], "repeats": [p.tobytes() for p in parts]})
+    repeats = [part[np.frombuffer(which, dtype=np.int32)].tobytes() for part, which in zip(parts, group["which"])]
+    return pd.DataFrame({"block": group["block"], "starts": group["starts"], "repeats": repeats})
 
 
 def _cut(blocks: DataFrame) -> DataFrame:
