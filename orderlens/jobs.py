@@ -123,7 +123,8 @@ def _endpoint(spark: SparkSession) -> tuple[str, str | None]:
     endpoint = spark.conf.get(ENDPOINT_CONF, None) or os.environ.get(ENDPOINT_ENV)
     if not endpoint:
         # No endpoint configured: deliver to an outbox folder for hand-off.
-        endpoint = "file:" + fresh_dir(spark, "outbox")
+        outbox = fresh_dir(spark, "outbox")
+        endpoint = outbox if outbox.startswith("file:") else "file:" + outbox
     token = spark.conf.get(TOKEN_CONF, None) or os.environ.get(TOKEN_ENV)
     return endpoint, token
 

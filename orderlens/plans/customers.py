@@ -81,7 +81,7 @@ def customers_ordering_in_year(customers: DataFrame, orders: DataFrame, year: in
     in_year = _completed(orders, completed_status,
                          since("order_date", _dt.date(year, 1, 1)),
                          F.col("order_date") < F.lit(_dt.datetime(year + 1, 1, 1)))
-    return customers.join(in_year.select(F.col("customer_id").alias("id")), "id", "left_semi")
+    return customers.join(in_year.select(F.col("customer_id").alias("id")).distinct(), "id", "left_semi")
 
 
 def high_value_customers(customers: DataFrame, orders: DataFrame,

@@ -57,7 +57,8 @@ def late_feed_events(feed: DataFrame, late_after_seconds: int = LATE_AFTER_SECON
     delay = F.timestamp_diff("SECOND", F.col("event_time"), F.col("ingested_at"))
     late = F.col("ingested_at") > F.col("event_time") + F.make_dt_interval(
         secs=F.lit(late_after_seconds))
-    return (dedupe_order_feed(feed).filter(late)
+    # Copies of an event are identical, so the few late ones are picked before they are compared.
+    return (dedupe_order_feed(feed.filter(late))
             .select("event_id", "order_id", "event_time", "ingested_at",
                     delay.cast("long").alias("delay_seconds")))
 

@@ -5,17 +5,15 @@ Sales are summed per product from the lines of completed orders in the
 window, so the catalogue join sees one row per product.  Status bands are
 decided on exact values by cross-multiplying (``stock * days < 7 * units``),
 never on rounded or floating-point quotients.  The business-priority
-position is a total order over all listed products.  The catalogue's row
-count bounds the listed rows: up to ``POSITION_WINDOW_LIMIT`` rows are
-numbered by one window sort, larger catalogues by the distributed numbering
-over range partitions.
+position is a total order over all listed products, numbered across range
+partitions.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions import day_of, is_completed, round_ratio, within_days
@@ -28,9 +26,6 @@ AS_OF = _dt.date(2024, 11, 30)
 # Stock statuses in business-priority order.
 STATUS_ORDER = ("Critical", "Low", "Adequate", "Dead Stock", "Overstocked")
 ALERT_STATUSES = ("Critical", "Low")
-# Largest catalogue (in rows) whose listed products are numbered by a single
-# window sort; larger catalogues are numbered across range partitions.
-POSITION_WINDOW_LIMIT = 1_000_000
 
 
 def _ceil_div(a: Column, b: int) -> Column:
@@ -94,22 +89,17 @@ def stock_cover(products: DataFrame, order_items: DataFrame, orders: DataFrame,
 
 def inventory_status(products: DataFrame, order_items: DataFrame, orders: DataFrame,
                      as_of: _dt.date = AS_OF, days: int = 90, cover_days: int = 45,
-                     completed_status: str = COMPLETED,
-                     window_limit: int = POSITION_WINDOW_LIMIT) -> DataFrame:
+                     completed_status: str = COMPLETED) -> DataFrame:
     """:func:`stock_cover` of every listed product with its business-priority position."""
     listed = stock_cover(products, order_items, orders, as_of, days, cover_days,
                          completed_status)
     order = [F.col("_priority").asc(), F.col("_exact_days").asc_nulls_first(),
              F.col("product_id").asc()]
-    # Each catalogue row yields at most one listed row (sales join as a left join).
-    if products.count() <= window_limit:
-        numbered = listed.withColumn("_pos", F.row_number().over(Window.orderBy(*order)) - 1)
-    else:
-        numbered = global_positions(listed, order, "_pos", "_n")
+    numbered = global_positions(listed, order, "_pos", "_n")
     return numbered.select(
         "product_id", "product_name", "category", "stock_quantity", "units_sold_90",
         "daily_sales_rate", "days_until_stockout", "last_order_date", "stock_status",
-        "reorder_quantity", (F.col("_pos") + 1).alias("position"))
+        "reorder_quantity", (F.col("_pos") + 1).cast("long").alias("position"))
 
 
 def category_inventory_cover(products: DataFrame, order_items: DataFrame, orders: DataFrame,

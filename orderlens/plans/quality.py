@@ -48,9 +48,13 @@ def _unknown(fk: str) -> Column:
 
 
 def normalise_text(c: str | Column) -> Column:
-    """Lower case with surrounding white space removed."""
+    """Lower case with surrounding Unicode white space removed.
+
+    Letters are mapped one by one: a capital sigma never becomes the final form, and a
+    dotted capital I becomes a plain i.
+    """
     col = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.regexp_replace(col, r"^\s+|\s+$", ""))
+    return F.lower(F.translate(F.regexp_replace(col, r"(?U)^\s+|\s+\z", ""), "\u03a3\u0130", "\u03c3i"))
 
 
 def audit_constraints(customers: DataFrame, products: DataFrame, orders: DataFrame,

@@ -45,7 +45,7 @@ def write_orders_by_month(orders: DataFrame, path: str, mode: str = "overwrite")
     """Write orders partitioned by ``order_month`` (null dates in their own partition)."""
     (_range_by_month(with_order_month(orders))
      .write.mode(mode)
-     .option("partitionOverwriteMode", "dynamic")
+     .option("partitionOverwriteMode", "static")  # months that the orders lack go, too
      .partitionBy(MONTH_COLUMN)
      .parquet(path))
 

@@ -105,11 +105,12 @@ def drop_placeholders(stored: DataFrame, key: str = "month") -> DataFrame:
 def write_rollup(rollup: DataFrame, path: str, months: Iterable[_dt.date] | None = None) -> None:
     """Store a month-keyed rollup partitioned by month.
 
-    Only the months present in ``rollup`` are replaced; pass the refreshed
-    ``months`` so that a month which lost all its rows is emptied too.
+    Without ``months`` the whole stored rollup is replaced.  With them, only those months
+    and the ones present in ``rollup`` are, and a month that lost all its rows is emptied.
     """
+    mode = "static" if months is None else "dynamic"
     (with_placeholders(rollup, months).repartition("month").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
+     .option("partitionOverwriteMode", mode)
      .partitionBy("month").parquet(path))
 
 

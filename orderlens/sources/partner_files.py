@@ -34,9 +34,9 @@ from orderlens.sources.store import load_table
 FIELD_COUNT = 5
 # A comma outside double quotes: an even number of quotes follows it.
 _SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_DIGITS = r"^[0-9]+$"
-_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-_AMOUNT = r"^-?[0-9]{1,8}(\.[0-9]{1,2})?$"
+_DIGITS = r"^[0-9]+\z"
+_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])\z"
+_AMOUNT = r"^-?[0-9]{1,8}(\.[0-9]{1,2})?\z"
 
 # Reasons given to quarantined lines, in the order the rules are checked.
 REASON_FIELDS = "field count is not 5"
@@ -50,13 +50,14 @@ ORDER_COLUMNS = ["id", "customer_id", "order_date", "status", "total_amount"]
 
 def _unquote(field: Column) -> Column:
     """The text inside surrounding double quotes, or the field as it is."""
-    return F.when(field.rlike(r'^".*"$'), F.regexp_extract(field, r'^"(.*)"$', 1)) \
+    return F.when(field.rlike(r'(?s)^".*"\z'), F.regexp_extract(field, r'(?s)^"(.*)"\z', 1)) \
         .otherwise(field)
 
 
 def _as_long(text: Column) -> Column:
     """Digits as BIGINT; null for digits beyond the BIGINT range."""
-    return F.when(F.length(text) <= 19, text.try_cast("long"))
+    digits = F.regexp_replace(text, "^0+(?=[0-9])", "")
+    return F.when(F.length(digits) <= 19, digits.try_cast("long"))
 
 
 def _timestamp(text: Column) -> Column:

@@ -4,7 +4,6 @@ and a cohort whose next month lies past the reporting end."""
 import datetime as dt
 from decimal import Decimal
 
-import pytest
 
 from orderlens.plans import cohorts, customers, inventory, products, sales
 
@@ -36,8 +35,7 @@ def _customers(spark, ids):
                                  CUSTOMER_SCHEMA)
 
 
-@pytest.mark.parametrize("window_limit", [0, 10 ** 6])
-def test_stock_status_at_exact_cover_boundaries(spark, window_limit):
+def test_stock_status_at_exact_cover_boundaries(spark):
     # Invented catalogue: id, name, category, stock; each sold once in June.
     cat = _products(spark, [(1, "Seven", "A", 7), (2, "Six", "A", 6), (3, "Thirty", "A", 30),
                             (4, "Ninety", "A", 90), (5, "NinetyOne", "A", 91),
@@ -45,8 +43,7 @@ def test_stock_status_at_exact_cover_boundaries(spark, window_limit):
     orders = _orders(spark, [(1, 1, T(2024, 6, 1, 12), "completed", "1.00")])
     sold = {1: 90, 2: 90, 3: 90, 4: 90, 5: 90, 6: 6, 7: 58}
     items = _items(spark, [(1, p, q, "1.00") for p, q in sold.items()])
-    report = inventory.inventory_status(cat, items, orders, dt.date(2024, 6, 30),
-                                        window_limit=window_limit)
+    report = inventory.inventory_status(cat, items, orders, dt.date(2024, 6, 30))
     got = {r["product_name"]: (r["days_until_stockout"], r["stock_status"],
                                r["reorder_quantity"], r["position"]) for r in report.collect()}
     # Critical below 7 days, Low below 30, Adequate up to 90 inclusive; reorder is
@@ -83,11 +80,9 @@ def test_tied_revenue_shares_a_rank_and_leaves_a_gap(spark):
     cat = _products(spark, [(1, "A", "Toys", 1), (2, "B", "Toys", 1), (3, "C", "Toys", 1)])
     orders = _orders(spark, [(1, 1, T(2024, 5, 1), "completed", "250.00")])
     items = _items(spark, [(1, 1, 10, "10.00"), (1, 2, 5, "20.00"), (1, 3, 1, "50.00")])
-    for limit in (0, 10 ** 6):
-        report = products.product_performance(items, orders, cat, dt.date(2024, 6, 30),
-                                              window_limit=limit)
-        got = {r["product_name"]: (r["revenue_rank"], r["top_20_flag"]) for r in report.collect()}
-        assert got == {"A": (1, "Top 20%"), "B": (1, "Top 20%"), "C": (3, "Normal")}
+    report = products.product_performance(items, orders, cat, dt.date(2024, 6, 30))
+    got = {r["product_name"]: (r["revenue_rank"], r["top_20_flag"]) for r in report.collect()}
+    assert got == {"A": (1, "Top 20%"), "B": (1, "Top 20%"), "C": (3, "Normal")}
 
 
 def test_tied_top_category_takes_the_first_name_and_null_last(spark):

@@ -67,10 +67,9 @@ def test_rfm(shop):
                    5: (487, 1, Decimal("10.00"), 3, "Lost")}
 
 
-@pytest.mark.parametrize("window_limit", [0, 10 ** 6])
-def test_inventory(shop, window_limit):
+def test_inventory(shop):
     _, prod, orders, items = shop
-    report = inventory.inventory_status(prod, items, orders, AS_OF, window_limit=window_limit)
+    report = inventory.inventory_status(prod, items, orders, AS_OF)
     got = {r["product_name"]: (r["stock_quantity"], r["units_sold_90"], r["days_until_stockout"],
                                r["stock_status"], r["reorder_quantity"], r["position"])
            for r in report.collect()}
@@ -90,10 +89,9 @@ def test_purchase_patterns(shop):
                    3: (3, 13.0, 8.0, "Home, Office", 535.33, "Decreasing", 26)}
 
 
-@pytest.mark.parametrize("window_limit", [0, 10 ** 6])
-def test_product_performance(shop, window_limit):
+def test_product_performance(shop):
     _, prod, orders, items = shop
-    report = products.product_performance(items, orders, prod, AS_OF, window_limit=window_limit)
+    report = products.product_performance(items, orders, prod, AS_OF)
     got = {r["product_name"]: (r["total_revenue"], r["total_units"], r["revenue_rank"],
                                r["pct_of_category_revenue"], r["last_month_revenue"],
                                r["prev_month_revenue"], r["mom_revenue_change_pct"],

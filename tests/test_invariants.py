@@ -86,9 +86,8 @@ PARTITION_FREE = {
     "spend_quintiles": lambda c, p, o, i: customers.spend_quintiles(o),
     "purchase_patterns": lambda c, p, o, i: customers.purchase_patterns(c, o, i, p),
     "order_gap_days": lambda c, p, o, i: customers.order_gap_days(o),
-    "inventory_status": lambda c, p, o, i: inventory.inventory_status(p, i, o, window_limit=0),
-    "product_performance": lambda c, p, o, i: products.product_performance(i, o, p,
-                                                                           window_limit=0),
+    "inventory_status": lambda c, p, o, i: inventory.inventory_status(p, i, o),
+    "product_performance": lambda c, p, o, i: products.product_performance(i, o, p),
     "cohort_retention": lambda c, p, o, i: cohorts.cohort_retention(o),
     "monthly_sales_trend": lambda c, p, o, i: sales.monthly_sales_trend(o),
     "new_vs_returning_revenue": lambda c, p, o, i: cohorts.new_vs_returning_revenue(o),

@@ -76,7 +76,7 @@ def test_product_performance_distributed_rank_matches_sql(spark, sf001):
     from orderlens.sources import load_table
     df = products.product_performance(load_table(spark, sf001, "shop_order_items"),
                                       load_table(spark, sf001, "shop_orders"),
-                                      load_table(spark, sf001, "shop_products"), window_limit=0)
+                                      load_table(spark, sf001, "shop_products"))
     cols, expected = duck_rows(sf001, reference_sql("product_performance"))
     assert_same_rows(spark_rows(df), expected, cols)
 
@@ -85,7 +85,7 @@ def test_inventory_distributed_numbering_matches_sql(spark, sf001):
     from orderlens.sources import load_table
     df = inventory.inventory_status(load_table(spark, sf001, "shop_products"),
                                     load_table(spark, sf001, "shop_order_items"),
-                                    load_table(spark, sf001, "shop_orders"), window_limit=0)
+                                    load_table(spark, sf001, "shop_orders"))
     cols, expected = duck_rows(sf001, reference_sql("inventory_status"))
     assert_same_rows(spark_rows(df), expected, cols)
 
