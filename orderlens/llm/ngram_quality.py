@@ -146,14 +146,17 @@ def classify_quality(docs: DataFrame, labels: DataFrame, quantile: float = QUANT
     document is trusted.
     """
     trusted = stored(labels.where((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).select("doc_id").distinct())
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(trusted, "doc_id", "left_semi")
+    # Labels grow with the corpus, so they are merged and not broadcast, whatever their size.
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(
+        trusted.hint("merge"), "doc_id", "left_semi")
     model = log_probabilities(stored(count_ngrams(texts.select("text"))))
     scored = stored(perplexities(docs, model))
     reached = scored.where(F.col("n_chars") >= MIN_CHARS).join(trusted, "doc_id", "left_semi")
     limit = F.percentile_approx("perplexity", quantile, 10_000)
     overall = reached.agg(limit).first()[0]
-    # One row per language with trusted text.
-    limits = reached.where(F.col("lang").isNotNull()).groupBy("lang").agg(limit.alias("threshold"))
+    # One row per language with trusted text; stored on its own, so that Spark can split the
+    # join at a language that holds most documents.
+    limits = stored(reached.where(F.col("lang").isNotNull()).groupBy("lang").agg(limit.alias("threshold")))
     threshold = F.coalesce("threshold", F.lit(overall).cast("double"))
     return scored.join(limits, "lang", "left").select(
         "doc_id", "lang", "n_chars", "perplexity", threshold.alias("threshold"),
