@@ -62,17 +62,10 @@ def _sum_money(c: Column) -> Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast(LINE_MONEY_SUM)
 
 
-def product_performance(order_items: DataFrame, orders: DataFrame, products: DataFrame,
-                        as_of: _dt.date = AS_OF, top_fraction: float = 0.2,
-                        completed_status: str = COMPLETED) -> DataFrame:
-    """Per product with completed sales up to ``as_of``: revenue, units, rank and share in its
-    category, the two full months before ``as_of``'s month and their change, and a top flag.
-
-    Categories are compared as stored (null is one category).  Rank leaves
-    gaps after ties.  The flag marks products whose relative rank
-    ``(rank - 1) / (products - 1)`` is at most ``top_fraction``; a lone
-    product counts 0.
-    """
+def sales_per_product(order_items: DataFrame, orders: DataFrame, products: DataFrame,
+                      as_of: _dt.date = AS_OF, completed_status: str = COMPLETED) -> DataFrame:
+    """Completed revenue and units per listed product up to ``as_of``, and revenue of the two
+    full months before its month."""
     this_month = as_of.replace(day=1)
     last_month = (this_month - _dt.timedelta(days=1)).replace(day=1)
     prev_month = (last_month - _dt.timedelta(days=1)).replace(day=1)
@@ -89,7 +82,21 @@ def product_performance(order_items: DataFrame, orders: DataFrame, products: Dat
                         .alias("last_month_revenue"),
                         _sum_money(F.when(F.col("month") == F.lit(prev_month), F.col("rev")))
                         .alias("prev_month_revenue")))
-    joined = per_product.join(_catalogue(products), "product_id")
+    return per_product.join(_catalogue(products), "product_id")
+
+
+def product_performance(order_items: DataFrame, orders: DataFrame, products: DataFrame,
+                        as_of: _dt.date = AS_OF, top_fraction: float = 0.2,
+                        completed_status: str = COMPLETED) -> DataFrame:
+    """Per product with completed sales up to ``as_of``: revenue, units, rank and share in its
+    category, the two full months before ``as_of``'s month and their change, and a top flag.
+
+    Categories are compared as stored (null is one category).  Rank leaves
+    gaps after ties.  The flag marks products whose relative rank
+    ``(rank - 1) / (products - 1)`` is at most ``top_fraction``; a lone
+    product counts 0.
+    """
+    joined = sales_per_product(order_items, orders, products, as_of, completed_status)
     ranked = rank_within_groups(joined, ["category"], "total_revenue", "product_id",
                                 rank="revenue_rank", size="_n", total="_category_total")
     num, den = _fraction(top_fraction)

@@ -3,6 +3,7 @@
 import pytest
 
 from orderlens.plans import cohorts, customers, inventory, products, quality, sales
+from orderlens.sources import load_table
 
 REPORTS = {
     "cohort_retention": cohorts.cohort_retention_report,
@@ -23,9 +24,12 @@ REPORTS = {
     "category_repeat_rate": products.category_repeat_rate_report,
 }
 
-# rfm_segments numbers all customers from checkpointed range partitions, so its
-# final plan starts at the checkpoint, not the scan (as inventory_status does
-# above its catalogue bound).
+# Reports that number rows across range partitions start at a checkpoint, not at
+# the scan.  For these two the part before the numbering is looked at.
+BEFORE_NUMBERING = {"product_performance": lambda t: products.sales_per_product(
+                        t("shop_order_items"), t("shop_orders"), t("shop_products")),
+                    "inventory_status": lambda t: inventory.stock_cover(
+                        t("shop_products"), t("shop_order_items"), t("shop_orders"))}
 COMPLETED_ONLY = {"cohort_retention", "product_performance", "sales_trend", "inventory_status",
                   "purchase_patterns", "daily_sales_summary", "order_gap_days",
                   "monthly_category_revenue", "monthly_sales_trend", "customer_cohort_matrix",
@@ -53,7 +57,10 @@ def test_no_python_in_plan(spark, sf001, name):
 
 @pytest.mark.parametrize("name", sorted(COMPLETED_ONLY))
 def test_status_filter_reaches_scan(spark, sf001, name):
-    plan = _plan(REPORTS[name](spark, sf001))
+    if name in BEFORE_NUMBERING:
+        plan = _plan(BEFORE_NUMBERING[name](lambda table: load_table(spark, sf001, table)))
+    else:
+        plan = _plan(REPORTS[name](spark, sf001))
     assert "EqualTo(status,completed)" in plan
 
 
