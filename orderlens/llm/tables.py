@@ -27,26 +27,23 @@ def stored(frame: DataFrame) -> DataFrame:
 
 
 def map_rows(frame: DataFrame, keep: int, make: Callable[[], Callable[..., tuple]],
-             outputs: str) -> DataFrame:
+             outputs: str, together: bool = False) -> DataFrame:
     """Carry the first ``keep`` columns as they are and compute ``outputs`` (DDL) from the others.
 
     ``make()`` runs once per task and returns the function that is called with the
-    other columns' values of each row.  If it has a ``finish`` attribute, that is called
-    after every batch, before the batch is passed on.
+    other columns' values of each row.  With ``together`` it gets these columns as lists,
+    some hundred rows at a time, and returns one tuple for each row.
     """
     added = StructType.fromDDL(outputs)
     schema = StructType([*frame.schema.fields[:keep], *added.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work, target = make(), to_arrow_schema(schema)
-        finish = getattr(work, "finish", None)
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(start, ROWS_AT_ONCE)
                 values = [column.to_pylist() for column in part.columns[keep:]]
-                results = zip(*[work(*row) for row in zip(*values)])
-                if finish:
-                    finish()
+                results = zip(*(work(*values) if together else [work(*row) for row in zip(*values)]))
                 arrays = [pa.array(column, target.field(keep + i).type)
                           for i, column in enumerate(results)]
                 kept = [column.cast(target.field(i).type)
