@@ -93,10 +93,10 @@ def refresh_customer_summary(summary: DataFrame, orders: DataFrame, feed: DataFr
                              completed_status: str = COMPLETED) -> DataFrame:
     """Bring a stored customer summary up to date with a batch of feed events.
 
-    Only customers touched by the changes are recomputed: the owners of the
-    changed orders before and after the change.  Their totals are rebuilt
-    from the merged order table restricted to those customers; every other
-    summary row is kept as stored.  The result equals
+    Only customers touched by the changes get a new row: the owners of the
+    changed orders before and after the change.  The merged order table is summed
+    per customer before it is restricted to them, so a customer with very many
+    orders is never shuffled order by order; every other summary row is kept as stored.  The result equals
     ``customer_summary(upsert_orders(orders, feed))``.
     """
     latest = latest_order_versions(feed)
@@ -104,9 +104,8 @@ def refresh_customer_summary(summary: DataFrame, orders: DataFrame, feed: DataFr
     before = orders.join(changed_ids, "id", "left_semi").select("customer_id")
     after = latest.select("customer_id")
     touched = before.unionByName(after).filter(F.col("customer_id").isNotNull()).distinct()
-    merged = upsert_orders(orders, feed)
-    recomputed = customer_summary(merged.join(touched, "customer_id", "left_semi"),
-                                  completed_status)
+    recomputed = customer_summary(upsert_orders(orders, feed), completed_status).join(
+        touched, "customer_id", "left_semi")
     kept = summary.join(touched, "customer_id", "left_anti")
     return kept.unionByName(recomputed.select(*summary.columns))
 

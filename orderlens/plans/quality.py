@@ -2,9 +2,9 @@
 
 The store declares keys, not-null columns, text lengths, a status domain and
 foreign keys, but the exported tables are not forced to obey them.  These
-jobs count and list the violations.  Each table is scanned once for all of
-its row-level and foreign-key rules: the rows are left-joined to the distinct
-ids they reference and every rule is a conditional count in one aggregation.
+jobs count and list the violations.  The row-level rules of a table are
+conditional counts in one aggregation.  For a foreign key, rows are counted per
+referenced id before the join, so an id that very many rows share is a single row there.
 """
 
 from __future__ import annotations
@@ -32,19 +32,11 @@ def _rules(stats: DataFrame) -> DataFrame:
         .select("rule", F.col("violations").cast("long"))
 
 
-def _with_known(rows: DataFrame, fk: str, keys: DataFrame) -> DataFrame:
-    """``rows`` with ``_<fk>_known`` true where ``fk`` matches an ``id`` of ``keys``.
-
-    The ids are made distinct first, so a repeated key cannot multiply rows,
-    and the distinct step leaves them partitioned for the join.
-    """
-    known = (keys.select(F.col("id").alias(fk)).filter(F.col(fk).isNotNull()).distinct()
-             .withColumn(f"_{fk}_known", F.lit(True)))
-    return rows.join(known, fk, "left")
-
-
-def _unknown(fk: str) -> Column:
-    return F.col(fk).isNotNull() & F.col(f"_{fk}_known").isNull()
+def _unknown(rows: DataFrame, fk: str, keys: DataFrame, rule: str) -> DataFrame:
+    """One row with the number of ``rows`` whose ``fk`` is no ``id`` of ``keys``."""
+    per_key = rows.filter(F.col(fk).isNotNull()).groupBy(fk).agg(F.count(F.lit(1)).alias("n"))
+    return (per_key.join(keys.select(F.col("id").alias(fk)), fk, "left_anti")
+            .agg(F.coalesce(F.sum("n"), F.lit(0)).alias(rule)))
 
 
 def normalise_text(c: str | Column) -> Column:
@@ -77,24 +69,20 @@ def audit_constraints(customers: DataFrame, products: DataFrame, orders: DataFra
         _count_if(F.char_length("category") > CATEGORY_MAX).alias("products_category_too_long"),
         _count_if(F.col("stock_quantity") < 0).alias("products_stock_negative"),
     )
-    # Orders and lines are each scanned once: the row rules and the foreign-key
-    # rules are conditional counts over one left join to the referenced ids.
-    ords = _with_known(orders.select("customer_id", "status"), "customer_id", customers).agg(
+    ords = orders.agg(
         _count_if(F.col("status").isNotNull() & ~F.col("status").isin(*ORDER_STATUSES))
         .alias("orders_status_invalid"),
         _count_if(F.col("status").isNull()).alias("orders_status_null"),
-        _count_if(_unknown("customer_id")).alias("orders_customer_unknown"),
     )
-    lines = order_items.select("order_id", "product_id", "quantity")
-    lines = _with_known(_with_known(lines, "order_id", orders), "product_id", products)
-    items = lines.agg(
+    items = order_items.agg(
         _count_if(F.col("order_id").isNull()).alias("items_order_null"),
         _count_if(F.col("product_id").isNull()).alias("items_product_null"),
         _count_if(F.col("quantity") <= 0).alias("items_quantity_not_positive"),
-        _count_if(_unknown("order_id")).alias("items_order_unknown"),
-        _count_if(_unknown("product_id")).alias("items_product_unknown"),
     )
-    parts = [cust, dup, prod, ords, items]
+    unknown = [_unknown(orders, "customer_id", customers, "orders_customer_unknown"),
+               _unknown(order_items, "order_id", orders, "items_order_unknown"),
+               _unknown(order_items, "product_id", products, "items_product_unknown")]
+    parts = [cust, dup, prod, ords, items, *unknown]
     out = _rules(parts[0])
     for part in parts[1:]:
         out = out.unionByName(_rules(part))

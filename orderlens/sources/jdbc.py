@@ -20,6 +20,7 @@ from orderlens.sources.store import conform
 
 URL_CONF = "spark.orderlens.jdbc.url"
 URL_ENV = "DATABASE_URL"
+FETCH_ROWS = 10_000  # rows in a task's memory at a time; some database drivers otherwise load a whole range
 STORE_TABLES = ("shop_customers", "shop_products", "shop_orders", "shop_order_items")
 
 
@@ -36,13 +37,15 @@ def read_jdbc_table(spark: SparkSession, table: str, url: str | None = None,
     """Read one store table, split into range reads on ``partition_by``.
 
     ``quote`` quotes the key in the bounds query (standard SQL double quotes
-    by default; a backtick for MySQL).
+    by default; a backtick for MySQL).  ``properties`` are options of Spark's JDBC
+    reader; a ``fetchsize`` there replaces the default of ``FETCH_ROWS``.
     """
     url = url or configured_url(spark)
     props = dict(properties or {})
 
     def new_reader():
-        r = spark.read.format("jdbc").option("url", url).option("preferTimestampNTZ", "true")
+        r = spark.read.format("jdbc").option("url", url).option("preferTimestampNTZ", "true") \
+            .option("fetchsize", FETCH_ROWS)
         for name, value in props.items():
             r = r.option(name, value)
         return r
