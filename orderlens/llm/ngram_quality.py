@@ -1,140 +1,204 @@
 """Quality classifier: perplexity under an n-gram model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model over characters, folded to
-``SYMBOLS`` classes (small letters, capitals, digits, marks and so on), so that it holds
-for every language and its table has at most ``SYMBOLS ** ORDER`` entries however large
-the corpus.  Counts come from all trusted documents: each task counts its own texts, and
-the counts are summed by n-gram.  The count tables of the orders are joined on their
-contexts and on their shorter n-grams, sharded by those keys, into one table of
-probabilities.  That bounded table is broadcast, and one pass over the whole corpus gives
-each document's perplexity.
+The model is an interpolated modified Kneser-Ney model over pairs of words.  It holds
+every word and every pair of all trusted documents, so its tables grow with the corpus and
+stay dealt out over the cluster.  Each document's words and pairs are counted first and
+then joined to these tables; the log-probability of a text is a sum over its joined rows.
+
+A trusted document is scored as if its own words had not been counted.  Otherwise it would
+find all its rare words in the model, and its perplexity would say nothing about new text.
 
 A document is kept when its perplexity is within the quantile that trusted documents of
-its language reach.
+its language reach, and when it has no word or pair that marks rejected documents.  A few
+insults in a long fluent text hardly move its mean, so they are looked for by themselves:
+they stand in several documents labelled as bad or toxic and are rare in trusted text.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.tables import map_rows, read_table, stored
+from orderlens.llm.tables import ROWS_AT_ONCE, read_table, stored
+from orderlens.session import checkpoint_dir
 
-ORDER = 4
 QUANTILE = 0.99
 MIN_CHARS = 200  # shorter texts say too little about their quality
-
-# Class of each UTF-8 byte: small letters one by one, the rest by kind.
-GROUPS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " \t\r\x0b\x0c", "\n", ".", ",", ";:!?'\"()-", "|", "#*$%&<>@=+/\\_^~`[]{}")
-OTHER = 26 + len(GROUPS)  # control characters
-BEYOND_ASCII = OTHER + 1
-SYMBOLS = BEYOND_ASCII + 1
-SKIPPED = 255  # continuation bytes
-
-
-def _symbol_table() -> np.ndarray:
-    table = np.full(256, OTHER, dtype=np.uint8)
-    table[ord("a"):ord("z") + 1] = np.arange(26)
-    for place, group in enumerate(GROUPS, 26):
-        table[list(group.encode())] = place
-    table[0x80:0xC0], table[0xC0:] = SKIPPED, BEYOND_ASCII
-    return table
-
-
-def ngram_codes(text: bytes | None, table: np.ndarray) -> np.ndarray:
-    """The number of the n-gram that ends at each character; the text starts after spaces."""
-    symbols = table[np.frombuffer(b" " * (ORDER - 1) + (text or b""), dtype=np.uint8)]
-    symbols = symbols[symbols != SKIPPED].astype(np.int64)
-    size = len(symbols) - ORDER + 1
-    codes = np.zeros(size, dtype=np.int64)
-    for i in range(ORDER):
-        codes = codes * SYMBOLS + symbols[i:i + size]
-    return codes
-
-
-def count_ngrams(texts: DataFrame) -> DataFrame:
-    """``gram`` and ``n`` over all whole texts of the one column."""
+MARKING_DOCS = 5  # rejected documents that a marking word or pair stands in, at least
+MARKING_RATIO = 10  # how much more common it is there than in trusted documents
+
+EDGE = np.uint64(0x9E3779B97F4A7C15)  # stands before and after each text
+TURN = 21  # bits by which the first word of a pair is rotated
+SPACE, LETTER, SINGLE = 0, 1, 2
+# Code points from scripts without spaces between words, and signs: each is a word of its own.
+SINGLES = ((0x21, 0x30), (0x3A, 0x41), (0x5B, 0x61), (0x7B, 0x7F), (0xA1, 0xAA), (0xAB, 0xB5), (0xB6, 0xBA), (0xBB, 0xC0),
+           (0xE00, 0x10A0), (0x1780, 0x1800), (0x2010, 0x2028), (0x2030, 0x205F), (0x20A0, 0x2C00), (0x2E00, 0x3000),
+           (0x3001, 0xAC00), (0xF900, 0xFB00), (0xFE30, 0x110000))
+SPACES = ((0, 0x21), (0x7F, 0xA1), (0x1680, 0x1681), (0x2000, 0x2010), (0x2028, 0x2030), (0x205F, 0x2070), (0x3000, 0x3001))
+
+
+def _kinds() -> np.ndarray:
+    kinds = np.full(0x110000, LETTER, dtype=np.uint8)
+    for kind, ranges in ((SINGLE, SINGLES), (SPACE, SPACES)):
+        for start, end in ranges:
+            kinds[start:end] = kind
+    return kinds
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
+    values = (values ^ (values >> np.uint64(33))) * np.uint64(0xC4CEB9FE1A85EC53)
+    return values ^ (values >> np.uint64(33))
+
+
+def word_hashes(texts: list[str | None], kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit hash of each word of the texts in lower case, an ``EDGE`` after each text, and the text's place."""
+    lowered = [(text or "").lower() for text in texts]
+    chars = np.frombuffer(" ".join([*lowered, ""]).encode("utf-32-le"), dtype=np.uint32)
+    kind = kinds[chars]
+    first = kind == SINGLE
+    first[1:] |= (kind[1:] == LETTER) & (kind[:-1] != LETTER)
+    first[:1] |= kind[:1] == LETTER
+    inside = np.flatnonzero(kind != SPACE)
+    starts = np.flatnonzero(first[inside])
+    ends = np.cumsum([len(text) + 1 for text in lowered])
+    owners = np.searchsorted(ends, inside[starts], side="right")
+    words = np.zeros(0, dtype=np.uint64)
+    if len(starts):
+        lengths = np.diff(starts, append=len(inside))
+        powers = np.cumprod(np.full(lengths.max(), 0xD6E8FEB86659FD93, dtype=np.uint64))
+        places = np.arange(len(inside)) - np.repeat(starts, lengths)
+        words = _mixed(np.add.reduceat(_mixed(chars[inside].astype(np.uint64) + np.uint64(1)) * powers[places], starts))
+    sizes = np.bincount(owners, minlength=len(texts))
+    return np.insert(words, np.cumsum(sizes), EDGE), np.repeat(np.arange(len(texts)), sizes + 1)
+
+
+def _before(words: np.ndarray) -> np.ndarray:
+    return np.concatenate([[EDGE], words[:-1]])
+
+
+def _counted(*columns: np.ndarray) -> list[np.ndarray]:
+    """The different rows of the columns, and how often each occurs."""
+    order = np.lexsort(columns)
+    columns = [column[order] for column in columns]
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    starts = np.flatnonzero(new)
+    return [*(column[starts] for column in columns), np.diff(starts, append=len(order))]
+
+
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """``before``, ``word`` and ``n`` over all whole texts of the one column."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, counts = _symbol_table(), np.zeros(SYMBOLS ** ORDER, dtype=np.int64)
+        kinds = _kinds()
         for batch in batches:
-            for text in batch.column(0):
-                codes = ngram_codes(text.as_py(), table)
-                if len(codes) > len(counts) >> 4:
-                    counts += np.bincount(codes, minlength=len(counts))
-                else:
-                    np.add.at(counts, codes, 1)
-        grams = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(counts[grams])], ["gram", "n"])
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                words, _ = word_hashes(batch.column(0).slice(start, ROWS_AT_ONCE).to_pylist(), kinds)
+                before, word, n = _counted(_before(words), words)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(before.view(np.int64)), pa.array(word.view(np.int64)), pa.array(n)], ["before", "word", "n"])
 
-    return texts.mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(run, "before long, word long, n long").groupBy("before", "word").agg(F.sum("n").alias("n"))
 
 
-def _order_table(counts: DataFrame, shorter: DataFrame | None, order: int) -> tuple[DataFrame, DataFrame]:
-    """Probabilities of the seen n-grams of one order, and the weight each context leaves to shorter ones."""
-    of_counts = {row.n: row["count"] for row in counts.where("n <= 4").groupBy("n").count().collect()}
+def document_grams(docs: DataFrame) -> DataFrame:
+    """``row``, ``gram`` and ``own``: how often each word and each pair occurs in each text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = _kinds()
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                words, owners = word_hashes(part.column(1).to_pylist(), kinds)
+                before = _before(words)
+                found = np.bincount(owners)[owners] > 1  # a text without words has its edge only
+                words, before, owners = words[found], before[found], owners[found]
+                pairs = (before << np.uint64(TURN) | before >> np.uint64(64 - TURN)) ^ words
+                for grams in (words, pairs):
+                    gram, owner, own = _counted(grams, owners)
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column(0).take(pa.array(owner)), pa.array(gram.view(np.int64)), pa.array(own.astype(np.int32))],
+                        ["row", "gram", "own"])
+
+    return docs.mapInArrow(run, "row long, gram long, own int")
+
+
+def _discount(counts: DataFrame, column: str) -> Column:
+    """The three discounts of the modified form; half a count where too few are rare to estimate one."""
+    of_counts = {row[0]: row[1] for row in counts.where(F.col(column) <= 4).groupBy(column).count().collect()}
     n1, n2, n3, n4 = (of_counts.get(n, 0) for n in (1, 2, 3, 4))
-    # The three discounts of the modified form; 0.5 where too few n-grams are rare to estimate one.
     share = n1 / (n1 + 2 * n2) if n1 and n2 else 0.5
     discounts = [k - (k + 1) * share * more / here if here and more else 0.5 * k
                  for k, here, more in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
-    discounts = [min(max(d, 0.05), k - 0.05) for k, d in enumerate(discounts, 1)]
-    discount = F.when(F.col("n") == 1, discounts[0]).when(F.col("n") == 2, discounts[1]).otherwise(discounts[2])
-    context = F.floor(F.col("gram") / SYMBOLS)
-    rows = counts.withColumn("context", context).withColumn("discount", discount)
-    contexts = rows.groupBy("context").agg(F.sum("n").alias("total"), F.sum("discount").alias("left"))
-    weights = contexts.select("context", (F.col("left") / F.col("total")).alias("weight"), "total")
-    rows = rows.join(weights, "context")
-    if shorter is None:
-        below = F.lit(1.0 / SYMBOLS)
-    else:
-        rows = rows.withColumn("tail", F.col("gram") % SYMBOLS ** (order - 1)).join(
-            shorter.select(F.col("gram").alias("tail"), F.col("p").alias("below")), "tail")
-        below = F.col("below")
-    found = rows.select("gram", ((F.col("n") - F.col("discount")) / F.col("total") + F.col("weight") * below).alias("p"))
-    return stored(found), weights.select("context", "weight")
-
-
-def log_probabilities(counts: DataFrame) -> np.ndarray:
-    """Log-probability of the last character of every possible n-gram, by its number."""
-    by_order = {ORDER: counts}
-    for order in range(ORDER - 1, 0, -1):
-        # Shorter n-grams count the different characters seen before them.
-        by_order[order] = stored(by_order[order + 1].groupBy(
-            (F.col("gram") % SYMBOLS ** order).alias("gram")).agg(F.count("*").alias("n")))
-    shorter, dense = None, np.full(1, 1.0 / SYMBOLS)
-    for order in range(1, ORDER + 1):
-        shorter, weights = _order_table(by_order[order], shorter, order)
-        seen, left = shorter.toArrow(), weights.toArrow()
-        # Unseen n-grams: the context's weight times the shorter n-gram's probability.
-        weight = np.ones(SYMBOLS ** (order - 1))
-        weight[left["context"].to_numpy()] = left["weight"].to_numpy()
-        below = np.broadcast_to(1.0 / SYMBOLS, SYMBOLS) if order == 1 else np.tile(dense, SYMBOLS)
-        dense = np.repeat(weight, SYMBOLS) * below
-        dense[seen["gram"].to_numpy()] = seen["p"].to_numpy()
-    return np.log(dense).astype(np.float32)
-
-
-def perplexities(docs: DataFrame, model: np.ndarray) -> DataFrame:
-    """``doc_id``, ``lang``, ``n_chars`` and ``perplexity`` (null without text) of whole texts."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def maker():
-        table, logs = _symbol_table(), shared.value
-
-        def score(text: bytes | None) -> tuple:
-            codes = ngram_codes(text, table)
-            if not len(codes):
-                return 0, None
-            return len(codes), float(np.exp(-logs[codes].mean(dtype=np.float64)))
-
-        return score
-
-    return map_rows(docs.select("doc_id", "lang", F.col("text").cast("binary").alias("text")), 2, maker,
-                    "n_chars long, perplexity double")
+    one, two, more = (min(max(d, 0.05), k - 0.05) for k, d in enumerate(discounts, 1))
+    return F.when(F.col(column) == 1, one).when(F.col(column) == 2, two).otherwise(more)
+
+
+def _written(frame: DataFrame) -> DataFrame:
+    """The same rows from compressed files in the shared checkpoint folder."""
+    path = f"{checkpoint_dir(frame.sparkSession)}/ngrams-{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
+def language_model(pairs: DataFrame) -> tuple[DataFrame, float]:
+    """``gram``, ``seen``, ``gain`` and ``weight`` of each word and pair, and the probability of an unknown word.
+
+    A word's probability after another is that of an unknown word, times ``1 + gain`` of the
+    word, times ``exp(weight)`` of the word before, times ``1 + gain`` of the pair.  What the
+    model does not hold has gain and weight 0, so a text needs only the rows it finds.
+    """
+    # A word counts by the different words before it.
+    words = _written(pairs.groupBy("word").agg(F.sum("n").alias("seen"), F.count("*").alias("kinds")))
+    by_kinds = _discount(words, "kinds")
+    n_words, n_pairs, left = words.agg(F.count("*"), F.sum("kinds"), F.sum(by_kinds)).first()
+    if not n_words:
+        return words.select(F.col("word").alias("gram"), "seen", F.lit(0.0).alias("gain"), F.lit(0.0).alias("weight")), 1.0
+    unknown = left / n_pairs / (n_words + 1)
+    contexts = pairs.groupBy(F.col("before").alias("word")).agg(
+        F.sum("n").alias("total"), F.sum(_discount(pairs, "n")).alias("left"))
+    # Each word also stands before another one or the edge, so the inner join loses none.
+    words = _written(words.join(contexts, "word").select(
+        "word", "seen", "left", ((F.col("kinds") - by_kinds) / n_pairs / unknown).alias("gain"),
+        F.log(F.col("left") / F.col("total")).alias("weight")))
+    gain = (F.col("n") - _discount(pairs, "n")) / (F.col("left") * unknown * (1 + F.col("gain")))
+    joined = (pairs.join(words.select(F.col("word").alias("before"), "left"), "before")
+              .join(words.select("word", "gain"), "word"))
+    turned = F.shiftleft("before", TURN).bitwiseOR(F.shiftrightunsigned("before", 64 - TURN)).bitwiseXOR(F.col("word"))
+    return words.select(F.col("word").alias("gram"), "seen", "gain", "weight").union(
+        joined.select(turned.alias("gram"), F.col("n").alias("seen"), gain.alias("gain"), F.lit(0.0).alias("weight"))), unknown
+
+
+def with_marks(model: DataFrame, rejected: DataFrame, n_trusted: int, n_rejected: int) -> DataFrame:
+    """The model with ``marks``: whether a word or pair tells the rejected texts (``row``, ``text``) from trusted ones."""
+    found = document_grams(rejected).groupBy("gram").agg(F.count("*").alias("n_docs")).where(F.col("n_docs") >= MARKING_DOCS)
+    usual = MARKING_RATIO * (1 + F.coalesce("seen", F.lit(0))) * n_rejected
+    return _written(model.join(found, "gram", "full").withColumn(
+        "marks", F.coalesce(F.col("n_docs") * n_trusted > usual, F.lit(False))).drop("n_docs"))
+
+
+def perplexities(docs: DataFrame, trusted: DataFrame, model: DataFrame, unknown: float) -> DataFrame:
+    """``doc_id``, ``lang``, ``n_chars``, ``trusted``, ``marked`` and ``perplexity`` (null without words) of whole texts."""
+    # Rows with equal id and text share a key: their sums and counts grow alike, and the mean stays.
+    row = F.xxhash64("doc_id", "text").alias("row")
+    others = 1 - F.col("own") / F.col("seen")  # share of the count that is not the text's own
+    sums = stored(document_grams(docs.select(row, "text")).join(model, "gram", "left").groupBy("row").agg(
+        # Each word is counted once by itself and once in a pair.
+        (F.sum("own") / 2).alias("n"),
+        F.coalesce(F.max("marks"), F.lit(False)).alias("marked"),
+        F.sum(F.col("own") * (F.log1p("gain") + F.col("weight"))).alias("by_all"),
+        F.sum(F.when(others > 0, F.col("own") * (F.log1p(F.col("gain") * others) + F.col("weight")))).alias("by_others")))
+    known = F.coalesce(F.when(F.col("trusted"), F.col("by_others")).otherwise(F.col("by_all")), F.lit(0.0))
+    return (docs.select(row, "doc_id", "lang", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"))
+            .join(sums, "row", "left")
+            .join(trusted.select("doc_id", F.lit(True).alias("trusted")), "doc_id", "left")
+            .select("doc_id", "lang", "n_chars", F.coalesce("trusted", F.lit(False)).alias("trusted"),
+                    F.coalesce("marked", F.lit(False)).alias("marked"),
+                    F.exp(-known / F.col("n") - float(np.log(unknown))).alias("perplexity")))
 
 
 def classify_quality(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE) -> DataFrame:
@@ -142,16 +206,19 @@ def classify_quality(docs: DataFrame, labels: DataFrame, quantile: float = QUANT
 
     Trusted are the labelled documents of good quality that are not toxic.  A language
     without trusted documents takes the threshold of all languages.  Texts under
-    ``MIN_CHARS`` characters, null ones among them, are kept, and so is everything when no
-    document is trusted.
+    ``MIN_CHARS`` characters, null ones among them, are kept unless they are marked.  When no
+    document is trusted, there is no threshold.
     """
-    trusted = stored(labels.where((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).select("doc_id").distinct())
+    good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
+    trusted = stored(labels.where(good).select("doc_id").distinct())
+    rejected = stored(labels.where((F.col("quality") == 0) | (F.col("toxic") == 1)).select("doc_id").distinct())
     # Labels grow with the corpus, so they are merged and not broadcast, whatever their size.
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(
-        trusted.hint("merge"), "doc_id", "left_semi")
-    model = log_probabilities(stored(count_ngrams(texts.select("text"))))
-    scored = stored(perplexities(docs, model))
-    reached = scored.where(F.col("n_chars") >= MIN_CHARS).join(trusted, "doc_id", "left_semi")
+    texts = docs.select("doc_id", "text").join(trusted.hint("merge"), "doc_id", "left_semi")
+    model, unknown = language_model(_written(count_pairs(texts.select("text"))))
+    bad = docs.select("doc_id", "text").join(rejected.hint("merge"), "doc_id", "left_semi")
+    model = with_marks(model, bad.select(F.xxhash64("doc_id", "text").alias("row"), "text"), trusted.count(), rejected.count())
+    scored = stored(perplexities(docs, trusted.hint("merge"), model, unknown))
+    reached = scored.where(F.col("trusted") & (F.col("n_chars") >= MIN_CHARS))
     limit = F.percentile_approx("perplexity", quantile, 10_000)
     overall = reached.agg(limit).first()[0]
     # One row per language with trusted text; stored on its own, so that Spark can split the
@@ -160,7 +227,8 @@ def classify_quality(docs: DataFrame, labels: DataFrame, quantile: float = QUANT
     threshold = F.coalesce("threshold", F.lit(overall).cast("double"))
     return scored.join(limits, "lang", "left").select(
         "doc_id", "lang", "n_chars", "perplexity", threshold.alias("threshold"),
-        ((F.col("n_chars") < MIN_CHARS) | F.coalesce(F.col("perplexity") <= threshold, F.lit(True))).alias("kept"))
+        (~F.col("marked") & ((F.col("n_chars") < MIN_CHARS)
+                             | F.coalesce(F.col("perplexity") <= threshold, F.lit(True)))).alias("kept"))
 
 
 def ngram_quality_report(spark: SparkSession, folder: str) -> DataFrame:
