@@ -9,7 +9,7 @@ A trusted document is scored as if its own words had not been counted.  Otherwis
 find all its rare words in the model, and its perplexity would say nothing about new text.
 
 A document is kept when its perplexity is within the quantile that trusted documents of
-its language reach, and when it has no word or pair that marks rejected documents.  A few
+its language and length reach, and when it has no word or pair that marks rejected documents.  A few
 insults in a long fluent text hardly move its mean, so they are looked for by themselves:
 they stand in several documents labelled as bad or toxic and are rare in trusted text.
 """
@@ -28,7 +28,7 @@ from orderlens.llm.tables import ROWS_AT_ONCE, read_table, stored
 from orderlens.session import checkpoint_dir
 
 QUANTILE = 0.99
-MIN_CHARS = 200  # shorter texts say too little about their quality
+LEAST_TRUSTED = 20  # trusted documents that a length needs for a threshold of its own
 MARKING_DOCS = 5  # rejected documents that a marking word or pair stands in, at least
 MARKING_RATIO = 10  # how much more common it is there than in trusted documents
 
@@ -182,7 +182,7 @@ def with_marks(model: DataFrame, rejected: DataFrame, n_trusted: int, n_rejected
 
 
 def perplexities(docs: DataFrame, trusted: DataFrame, model: DataFrame, unknown: float) -> DataFrame:
-    """``doc_id``, ``lang``, ``n_chars``, ``trusted``, ``marked`` and ``perplexity`` (null without words) of whole texts."""
+    """``doc_id``, ``lang``, ``n_chars``, ``size``, ``trusted``, ``marked`` and ``perplexity`` (null without words) of whole texts."""
     # Rows with equal id and text share a key: their sums and counts grow alike, and the mean stays.
     row = F.xxhash64("doc_id", "text").alias("row")
     others = 1 - F.col("own") / F.col("seen")  # share of the count that is not the text's own
@@ -198,16 +198,18 @@ def perplexities(docs: DataFrame, trusted: DataFrame, model: DataFrame, unknown:
             .join(trusted.select("doc_id", F.lit(True).alias("trusted")), "doc_id", "left")
             .select("doc_id", "lang", "n_chars", F.coalesce("trusted", F.lit(False)).alias("trusted"),
                     F.coalesce("marked", F.lit(False)).alias("marked"),
+                    F.floor(F.log2("n")).cast("int").alias("size"),  # each holds texts up to twice as long as the one before
                     F.exp(-known / F.col("n") - float(np.log(unknown))).alias("perplexity")))
 
 
 def classify_quality(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE) -> DataFrame:
     """Perplexity, threshold and ``kept`` per document.
 
-    Trusted are the labelled documents of good quality that are not toxic.  A language
-    without trusted documents takes the threshold of all languages.  Texts under
-    ``MIN_CHARS`` characters, null ones among them, are kept unless they are marked.  When no
-    document is trusted, there is no threshold.
+    Trusted are the labelled documents of good quality that are not toxic.  The perplexity
+    of short texts varies more, so each length of a language has its own threshold.  Lengths
+    with few trusted documents take the threshold of the language, and languages without
+    any that of all.  Texts without words are kept, and without trusted documents there is
+    no threshold.
     """
     good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
     trusted = stored(labels.where(good).select("doc_id").distinct())
@@ -218,17 +220,18 @@ def classify_quality(docs: DataFrame, labels: DataFrame, quantile: float = QUANT
     bad = docs.select("doc_id", "text").join(rejected.hint("merge"), "doc_id", "left_semi")
     model = with_marks(model, bad.select(F.xxhash64("doc_id", "text").alias("row"), "text"), trusted.count(), rejected.count())
     scored = stored(perplexities(docs, trusted.hint("merge"), model, unknown))
-    reached = scored.where(F.col("trusted") & (F.col("n_chars") >= MIN_CHARS))
+    reached = scored.where(F.col("trusted") & F.col("perplexity").isNotNull())
     limit = F.percentile_approx("perplexity", quantile, 10_000)
     overall = reached.agg(limit).first()[0]
-    # One row per language with trusted text; stored on its own, so that Spark can split the
-    # join at a language that holds most documents.
-    limits = stored(reached.where(F.col("lang").isNotNull()).groupBy("lang").agg(limit.alias("threshold")))
-    threshold = F.coalesce("threshold", F.lit(overall).cast("double"))
-    return scored.join(limits, "lang", "left").select(
+    # A row per language, or per language and length; stored on their own, so that Spark can
+    # split the joins at a language that holds most documents.
+    by_lang = stored(reached.where(F.col("lang").isNotNull()).groupBy("lang").agg(limit.alias("of_lang")))
+    by_size = stored(reached.where(F.col("lang").isNotNull()).groupBy("lang", "size").agg(
+        limit.alias("of_size"), F.count("*").alias("n")).where(F.col("n") >= LEAST_TRUSTED).drop("n"))
+    threshold = F.coalesce("of_size", "of_lang", F.lit(overall).cast("double"))
+    return scored.join(by_size, ["lang", "size"], "left").join(by_lang, "lang", "left").select(
         "doc_id", "lang", "n_chars", "perplexity", threshold.alias("threshold"),
-        (~F.col("marked") & ((F.col("n_chars") < MIN_CHARS)
-                             | F.coalesce(F.col("perplexity") <= threshold, F.lit(True)))).alias("kept"))
+        (~F.col("marked") & F.coalesce(F.col("perplexity") <= threshold, F.lit(True))).alias("kept"))
 
 
 def ngram_quality_report(spark: SparkSession, folder: str) -> DataFrame:

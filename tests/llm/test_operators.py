@@ -212,3 +212,14 @@ def test_few_insults_in_a_fluent_text_are_noticed(spark):
     kept = {r.doc_id: r.kept for r in ngram_quality.classify_quality(documents(spark, list(enumerate(texts)), "ru"), labels).collect()}
     assert not any(kept[i] for i in range(80, 120, 4))
     assert sum(kept[i] for i in range(80, 120) if i % 4) >= 27
+
+
+def test_short_texts_are_judged_too(spark):
+    rng = random.Random(6)
+    words = "the rain was over and birds sang in all of old trees by night".split()
+    good = [(i, " ".join(rng.choice(words) for _ in range(12 if i % 2 else 80))) for i in range(200)]
+    # Made-up junk of under 200 characters.
+    junk = [(i, " ".join("".join(rng.choice("qxzvk") for _ in range(7)) for _ in range(12))) for i in range(200, 210)]
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(160)], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id: r.kept for r in ngram_quality.classify_quality(documents(spark, [*good, *junk]), labels).collect()}
+    assert not any(kept[i] for i, _ in junk) and sum(kept[i] for i in range(160, 200)) >= 34
