@@ -5,8 +5,9 @@ A document is kept unless it fails a base rule (too few words, or too many words
 repeated five-word windows) or its Jensen-Shannon distance to the reference of its
 language is above a threshold.  The references are gathered from the whole corpus:
 every source counts the same, so one source that holds much of the rows does not set
-them.  Texts under ``min_words`` words, or with too few common words for a histogram,
-are too short to be judged by distance; documents in a language without a word list
+them.  All other words have a bin of their own beside the common ones, so a text that
+lacks its language's common words lies far from the reference.  Texts under ``MIN_WORDS``
+words are too short to be judged by distance; documents in a language without a word list
 have no reference.  Both are kept when the base rules keep them.
 """
 
@@ -29,9 +30,9 @@ COMMON_WORDS = {
 }
 N_COMMON = 20
 MIN_WORDS = 50
-MIN_COMMON_WORDS = 20
 MAX_CLASS_DISTANCE = 0.18
-MAX_WORD_DISTANCE = 0.6
+MAX_WORD_DISTANCE = 0.16
+WORD_SPREAD = 4.8  # chance in a short text's few words adds this to the squared distance, divided by their number
 
 WHITE = b" \t\n\r\x0b\x0c"
 SYMBOLS = b"#*$%&|<>"
@@ -86,11 +87,12 @@ def _profiler():
         text = text or b""
         words = text.split()
         lines = [line for line in text.split(b"\n") if line.strip()]
-        found = [0] * N_COMMON
+        found = [0] * (N_COMMON + 1)
         if common := places.get(lang):
             for word, n in Counter(text.lower().split()).items():
                 if (i := common.get(word.rstrip(b".,;:!?"))) is not None:
                     found[i] += n
+            found[N_COMMON] = len(words) - sum(found)
         by_byte = np.bincount(np.frombuffer(text, dtype=np.uint8), minlength=256)
         in_words = len(text.translate(None, WHITE)) - int(by_byte[0x80:0xC0].sum())
         return (len(words), in_words, int(by_byte[list(SYMBOLS)].sum()), len(lines) - len(set(lines)),
@@ -123,7 +125,7 @@ def language_references(profiled: DataFrame) -> DataFrame:
     over the sources.
     """
     typical = F.array(*[F.percentile_approx(F.col("shares")[i], 0.5) for i in range(len(CLASSES))])
-    totals = F.array(*[F.sum(F.col("common")[i]).cast("double") for i in range(N_COMMON)])
+    totals = F.array(*[F.sum(F.col("common")[i]).cast("double") for i in range(N_COMMON + 1)])
 
     def mean(column: str, n: int) -> Column:
         return F.array(*[F.avg(F.col(column)[i]) for i in range(n)])
@@ -134,7 +136,7 @@ def language_references(profiled: DataFrame) -> DataFrame:
                  .select("lang", _shares(F.col("classes")).alias("classes"),
                          _shares(F.col("common")).alias("common")))
     return by_source.groupBy("lang").agg(
-        mean("classes", len(CLASSES)).alias("ref_classes"), mean("common", N_COMMON).alias("ref_common"))
+        mean("classes", len(CLASSES)).alias("ref_classes"), mean("common", N_COMMON + 1).alias("ref_common"))
 
 
 def jensen_shannon(p: Column, q: Column) -> Column:
@@ -155,20 +157,19 @@ def judge_quality(docs: DataFrame, references: DataFrame | None = None, max_clas
     """
     profiled = stored(profiles(docs, **columns))
     references = references or language_references(profiled)
-    n_common = F.aggregate("common", F.lit(0).cast("long"), lambda a, x: a + x)
     long_enough = (F.col("n_words") >= MIN_WORDS) & F.col("ref_classes").isNotNull()
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    word_limit = F.sqrt(max_word_distance ** 2 + WORD_SPREAD / F.col("n_words"))
     # The references have a row for each word list above, so they always fit a broadcast.
     return (profiled.join(F.broadcast(references), "lang", "left")
             .withColumn("class_distance", F.when(
                 long_enough, jensen_shannon(_shares(F.col("classes")), F.col("ref_classes"))))
             .withColumn("word_distance", F.when(
-                long_enough & (n_common >= MIN_COMMON_WORDS),
-                jensen_shannon(_shares(F.col("common")), F.col("ref_common"))))
+                long_enough, jensen_shannon(_shares(F.col("common")), F.col("ref_common"))))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     failed.alias("base_failed"),
                     (~failed & (F.coalesce("class_distance", F.lit(0.0)) <= max_class_distance)
-                     & (F.coalesce("word_distance", F.lit(0.0)) <= max_word_distance)).alias("kept"),
+                     & (F.coalesce("word_distance", F.lit(0.0)) <= word_limit)).alias("kept"),
                     "class_distance", "word_distance"))
 
 

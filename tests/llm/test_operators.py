@@ -99,6 +99,18 @@ def test_quality_counts_equal_plain_counting(spark, texts):
         assert not (failed and got[i].kept)
 
 
+def test_long_texts_without_common_words_are_dropped(spark):
+    rng = random.Random(7)
+
+    def text(lang, common, n=150):
+        return " ".join(rng.choice(quality_rules.COMMON_WORDS[lang]) if rng.random() < common else
+                        "".join(rng.choice("etaoinshrd") for _ in range(6)) for _ in range(n))
+
+    texts = [*(text("en", 0.4) for _ in range(40)), text("de", 0.4), text("en", 0), text("en", 0, 60)]
+    kept = {r.doc_id: r.kept for r in quality_rules.judge_quality(documents(spark, list(enumerate(texts)))).collect()}
+    assert all(kept[i] for i in range(40)) and not any(kept[i] for i in (40, 41, 42))
+
+
 def test_contamination_equals_plain_search(spark):
     rng = random.Random(2)
     vocabulary = "red Blue green 7 été no-yes".split()
