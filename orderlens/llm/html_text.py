@@ -7,9 +7,10 @@ page order, and multiplied.  Paths whose fused ratio reaches a share of the page
 are content.  An element that holds a content path is taken whole, so short paragraphs and
 headings beside the long ones stay.
 
-Elements that are never main text, by tag or by the words of their class, id or role
+Elements that are never main text, by tag or by a name in their class, id or role
 (menus, page headers and footers, sidebars, notices, adverts, forms, scripts, styles,
-reader comments), are left out before the ratios are taken.
+reader comments), are left out before the ratios are taken.  One that wraps the page's
+article, or most of its text where no article is marked, is no such element and stays.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,42 +60,62 @@ def _never_text(tag: str, attributes: str, stack: list[str]) -> bool:
     if tag in ("html", "body", "article", "main"):
         return False
     return any(word in NEVER_WORDS for groups in ATTRIBUTE.findall(attributes)
-               for word in re.split(r"[^a-z]+", "".join(groups).lower()))
+               for word in "".join(groups).lower().split())
+
+
+@dataclass(eq=False)
+class Element:
+    """An open element that may be left out or that marks the content, and those of its kind around it."""
+    tag: str
+    barred: bool
+    around: tuple[Element, ...]
+    chars: int = 0
+
+
+def _left_out(elements: list[Element], n_chars: int) -> set[Element]:
+    """The barred elements, without those that only wrap the page's content."""
+    marked = [e for e in elements if e.tag in ("article", "main") and e.chars]
+    if marked:
+        wrappers = set(max(marked, key=lambda e: e.chars).around)
+    else:
+        wrappers = {e for e in elements if 2 * e.chars > n_chars and (e.tag == "form" or e.tag not in NEVER_TAGS)}
+    return {e for e in elements if e.barred} - wrappers
 
 
 def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
     """Tag path and text of each block in page order, without elements that are never main text."""
     stack: list[str] = []
-    blocks: list[tuple[tuple[str, ...], str]] = []
-    parts: list[str] = []
-    path: tuple[str, ...] = ()
-    barred = None  # depth of the outermost element left out
+    held: list[tuple[int, Element]] = []  # open elements of note and their depth
+    around: tuple[Element, ...] = ()
+    elements: list[Element] = []
+    # Each block's pieces of text, with the tags and the elements of note around them.
+    blocks: list[list[tuple[str, tuple[str, ...], tuple[Element, ...]]]] = [[]]
 
-    def close_block() -> None:
-        if text := " ".join(html.unescape("".join(parts)).split()):
-            blocks.append((path, text))
-        parts.clear()
+    def add(piece: str) -> None:
+        blocks[-1].append((piece, tuple(stack), around))
+        for element in around:
+            element.chars += len(piece.strip())
 
     def pop_to(depth: int) -> None:
-        nonlocal barred
+        nonlocal around
         del stack[depth:]
-        if barred is not None and depth <= barred:
-            barred = None
+        while held and held[-1][0] >= depth:
+            held.pop()
+            around = around[:-1]
 
-    position = 0
+    position = n_chars = 0
     for token in TOKEN.finditer(page):
         piece, position = page[position:token.start()], token.end()
-        if piece and barred is None:
-            if not parts:
-                path = tuple(stack)
-            parts.append(piece)
+        if piece:
+            add(piece)
+            n_chars += len(piece.strip())
         if not (tag := token["tag"]):
             continue
         tag = tag.lower()
         if tag in BLOCKS:
-            close_block()
+            blocks.append([])
         elif tag == "br":
-            parts.append(" ")
+            add(" ")
         if token["end"]:
             if tag in stack:
                 pop_to(len(stack) - 1 - stack[::-1].index(tag))
@@ -101,21 +123,28 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
         if tag in BLOCKS and "p" in stack:
             pop_to(stack.index("p"))
         if tag in ENDS:
-            ended, around = ENDS[tag]
+            ended, limits = ENDS[tag]
             for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth] in around:
+                if stack[depth] in limits:
                     break
                 if stack[depth] in ended:
                     pop_to(depth)
                     break
         if tag not in VOID and not token["attributes"].endswith("/"):
-            if barred is None and _never_text(tag, token["attributes"], stack):
-                barred = len(stack)
+            barred = _never_text(tag, token["attributes"], stack)
+            if barred or tag in ("article", "main"):
+                elements.append(Element(tag, barred, around))
+                held.append((len(stack), elements[-1]))
+                around += (elements[-1],)
             stack.append(tag)
-    if barred is None:
-        parts.append(page[position:])
-    close_block()
-    return blocks
+    add(page[position:])
+    left_out = _left_out(elements, n_chars + len(page[position:].strip()))
+    found = []
+    for block in blocks:
+        pieces = [(piece, path) for piece, path, around in block if left_out.isdisjoint(around)]
+        if text := " ".join(html.unescape("".join(piece for piece, _ in pieces)).split()):
+            found.append((pieces[0][1], text))
+    return found
 
 
 def content_paths(blocks: list[tuple[tuple[str, ...], str]]) -> set[tuple[str, ...]]:

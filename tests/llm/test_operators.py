@@ -176,6 +176,14 @@ def test_main_text_leaves_the_frame_out():
     assert html_text.main_text("plain < text") == html.unescape("plain &lt; text")
 
 
+def test_main_text_in_wrappers_named_like_frames_stays():
+    text = "Long text, with marks. And more, as it goes on."
+    for page in (f'<div class="content-sidebar-wrap"><p>{text}</div>', f'<div class="no-sidebar"><p>{text}</div>',
+                 f"<form><nav>Menu</nav><div><p>{text}</div></form>",
+                 f'<div class="sidebar"><nav>Menu</nav><article><p>{text}</article></div><div class="sidebar">Also</div>'):
+        assert html_text.main_text(page) == text
+
+
 def test_url_rules(spark):
     urls = ["http://a.Example.org/es/1", "http://example.org/en/12?x#y", "http://b.org/q", "http://b.org", None, "nothing",
             "https://shop.com/de/x", "https://my.net/de/3"] + [f"http://h{i}.com/{'de' if i % 2 else 'fr'}/{i}" for i in range(40)]
