@@ -158,6 +158,16 @@ def test_secrets_by_pattern_and_entropy():
     assert secret_scan.secret_spans("password=short token: abcdef") == ([(15, 28, "assign")], [(15, 28, "assign")])
 
 
+def test_secrets_beside_harmless_parts_are_found():
+    # All credentials here are made up for this test.
+    key, letters = "q7Rv/Zt2LmX9+wKc4BnY8dHs5GfJ1pUe3TaV6oDi", "qWzRtYxPkLmNbVcXhGfDsAjKeUoIiTyZ"
+    for text in (f"AKIA{'B7' * 8}/{key}", f"0123456789{key}", f"abcdefghijklm{key}"):
+        assert key[8:-8] not in secret_scan.mask(text) and len(secret_scan.mask(text)) < 35
+    assert len(secret_scan.mask(letters)) < 20
+    for text in ("abcdefghijklmnopqrstuvwxyz0123456789", "Donaudampfschifffahrtsgesellschaft", "plain/words-in-a-long-path/2024"):
+        assert secret_scan.mask(text) == text
+
+
 def test_shards_are_even_and_slots_gapless(spark, texts):
     rows = [(i, "same text" if i % 3 else f"text {i} " * (i % 40)) for i in range(3000)] + [(5, None), (5, None)]
     got = sharding.assign_shards(documents(spark, rows), shards=7).toPandas()
