@@ -55,7 +55,7 @@ class ChatTokenizer:
             ids += self.encoding.encode_ordinary(text[start:start + LONGEST])
         return ids
 
-    def format(self, turns: list[dict], learn_end: bool = False) -> tuple[str, list[int], list[bool]]:
+    def format(self, turns: list[dict], learn_end: bool = False) -> tuple[str, np.ndarray, np.ndarray]:
         """The text, the ids and the mask of one conversation."""
         pieces, segments = [], []
         for turn in turns:
@@ -68,7 +68,8 @@ class ChatTokenizer:
         change = np.zeros(int(ends[-1, -1]) + 1 if len(ends) else 1, dtype=np.int64)
         np.add.at(change, ends[learned, 2], 1)
         np.add.at(change, ends[learned, 4 if learn_end else 3], -1)
-        return "".join(pieces), [i for segment in segments for i in segment], (np.cumsum(change[:-1]) > 0).tolist()
+        ids = np.fromiter((i for segment in segments for i in segment), dtype=np.int32, count=len(change) - 1)
+        return "".join(pieces), ids, np.cumsum(change[:-1]) > 0
 
     def read(self, ids: list[int]) -> list[str]:
         """What stands between the marks, with its escapes taken back."""

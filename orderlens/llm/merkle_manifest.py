@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.tables import map_rows, stored
-from orderlens.operators.ranking import global_positions
+from orderlens.operators.ranking import rank_within_groups
 
 FANOUT = 2
 BLOCK_LEVELS = 12  # levels of a tree that lie within one block
@@ -93,15 +93,16 @@ def _exchange(blocks: DataFrame, span: int, fanout: int) -> DataFrame:
 def prove(leaves: DataFrame, order: str, fanout: int = FANOUT, block_levels: int = BLOCK_LEVELS) -> tuple[DataFrame, DataFrame]:
     """Blocks of leaves, and each block's upper proof.
 
-    ``leaves`` holds ``tree``, the column ``order``, ``leaf`` and any others.  The blocks hold
+    ``leaves`` is a stored table of ``tree``, the column ``order``, ``leaf`` and any others.  The blocks hold
     ``tree``, ``block``, ``height`` and ``leaves`` (all columns of each leaf).  The proofs hold ``tree``, ``block``,
     ``node`` (the root of the tree) and ``proof``.  Leaves of equal order go by their digest.
     """
-    placed = global_positions(leaves, ["tree", order, "leaf"])
-    # A row per tree.
-    trees = placed.groupBy("tree").agg(F.min("position").alias("first"), F.count("*").alias("n_leaves"))
+    # The row's own number tells equal rows apart, so that no two share a rank.
+    ranked = rank_within_groups(
+        leaves.withColumn("number", F.monotonically_increasing_id()).withColumn("key", F.struct(order, "leaf", "number")),
+        ["tree"], "key", "number", descending=False, rank="position", size="n_leaves")
     size = fanout ** block_levels
-    placed = placed.join(trees, "tree").withColumn("position", F.col("position") - F.col("first"))
+    placed = ranked.withColumn("position", F.col("position") - 1)
     rows = F.struct("position", *leaves.drop("tree").columns)
     # Trees of one block end where a single node is left.
     height = F.size(F.filter(F.array(*[F.lit(fanout ** level) for level in range(block_levels)]),
@@ -148,7 +149,8 @@ def add_proofs(leaves: DataFrame, group: str, order: str, fanout: int = FANOUT,
     # Stored, as sorting by ranges reads the rows twice and the digests cost the most.
     blocks, proofs = prove(stored(leaves.withColumn("tree", tree)), order, fanout, block_levels)
     proofs = stored(proofs)
-    groups = proofs.where(F.col("block") == 0).select(F.lit("").alias("tree"), F.col("tree").alias("name"), F.col("node").alias("leaf"))
+    groups = stored(proofs.where(F.col("block") == 0).select(
+        F.lit("").alias("tree"), F.col("tree").alias("name"), F.col("node").alias("leaf")))
     upper_blocks, upper_proofs = prove(groups, "name", fanout, block_levels)
     above = stored(_with_proofs(
         upper_blocks.join(upper_proofs.select("tree", "block", F.col("node").alias("root"), F.col("proof").alias("upper")), ["tree", "block"])
