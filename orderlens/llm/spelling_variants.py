@@ -2,14 +2,14 @@
 
 The trie is a table of edges, dealt out over the cluster by node.  A node is kept where
 words part or end; what lies between two nodes is the label of one edge, so long words
-take few steps.  Each word walks the trie as states (word, position, node, edits).  A turn
-joins all states with the edges of their nodes: the label is compared with the letters
-that come next in the word, and at most one letter may be inserted, deleted or replaced on
-the whole way.  A state with one edit that ends where a word ends has found a neighbour.
-
-Near its root a trie branches at every letter and any edit is possible.  There are thus two
-tries, of the words and of the words reversed, and a walk starts at the middle of its own
-word.  Whatever differs lies behind the middle in one of the two.
+take few steps.  Each word walks the trie as states (word, position, node), which begin with
+one edit: where another word parts from it, a letter is left out or replaced.  Each turn joins
+all states with the edges of their nodes, whose labels must agree with the next letters of
+the word.  A state that ends where a word ends has found a neighbour.
+
+Near its root a trie branches at every letter.  There are thus two tries, of the words and
+of the words reversed, and a walk starts behind the middle of its own word.  Whatever
+differs lies there in one of the two.
 """
 
 from __future__ import annotations
@@ -57,54 +57,66 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return docs.select(text_col).mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _node(depth: Column) -> Column:
-    """The trie node that the first ``depth`` letters of ``text`` lead to."""
-    return F.xxhash64("backward", F.substring("text", F.lit(1), depth))
+def _letters(start: Column | int, n: Column | int) -> Column:
+    """``n`` letters of ``text`` from place ``start`` on, counted from 0."""
+    return F.substring("text", F.lit(start) + 1, F.lit(n))
 
 
 def _middle(length: Column) -> Column:
     return F.floor((length - 1) / 2).cast("int")
 
 
-def trie_edges(words: DataFrame) -> DataFrame:
-    """``node``, ``label``, ``child`` and ``found`` (the word that ends at ``child``), without what lies before the middles.
+def trie_paths(words: DataFrame) -> DataFrame:
+    """The way of each word (``text``, ``backward``) through the trie, from its middle on.
 
-    ``words`` holds ``text`` and ``backward``.
+    ``path`` holds the depth of each node, the node and the letters that follow it; ``ends``
+    tells that a word ends there.
     """
     length = F.length("text")
-    # A neighbour may be one letter longer, so its middle may lie one before that of this word.
-    prefixes = (words.withColumn("depth", F.explode(F.sequence(_middle(length - 1), length)))
-                .select("text", "backward", "depth", _node(F.col("depth")).alias("node"),
-                        F.substring("text", F.col("depth") + 1, F.lit(1)).alias("letter"),
-                        F.col("depth").isin(_middle(length)).alias("start")))
-    # Words part where different letters follow; the empty letter stands for an end.
-    kept = (prefixes.groupBy("node").agg(F.min("letter").alias("least"), F.max("letter").alias("most"), F.max("start").alias("start"))
-            .where((F.col("least") != F.col("most")) | (F.col("least") == "") | F.col("start")).select("node"))
-    paths = (prefixes.select("text", "backward", "depth", "node").join(kept, "node")
-             .groupBy("text", "backward").agg(F.sort_array(F.collect_list(F.struct("depth", "node"))).alias("path")))
-    steps = paths.withColumn("place", F.explode(F.sequence(F.lit(1), F.size("path") - 1)))
-    here, then = F.element_at("path", F.col("place")), F.element_at("path", F.col("place") + 1)
-    ends = F.col("place") == F.size("path") - 1
-    return (steps.select(here["node"].alias("node"),
-                         F.substring("text", here["depth"] + 1, then["depth"] - here["depth"]).alias("label"),
-                         then["node"].alias("child"), F.when(ends, F.col("text")).alias("found"))
-            .groupBy("node", "label", "child").agg(F.max("found").alias("found")))
-
-
-def _walked(states: DataFrame, edges: DataFrame) -> DataFrame:
-    """All states one edge on, with the word that ends there."""
-    size = F.length("label")
-
-    def after(letters: Column) -> Column:
-        """The state in which ``letters`` of the word stand against the label."""
-        against = F.substring("text", F.col("position") + 1, letters)
-        edits = F.levenshtein("label", against, 1)
-        return F.when((edits >= 0) & (F.length(against) == letters), F.struct(
-            (F.col("position") + letters).alias("position"), (F.col("edits") + edits).alias("edits")))
-
-    follow = F.when(F.col("edits") == 1, F.array(after(size))).otherwise(F.array(after(size - 1), after(size), after(size + 1)))
-    return (states.join(edges, "node").withColumn("state", F.explode(follow)).where(F.col("state.edits") <= 1)
-            .select("text", "backward", F.col("child").alias("node"), "state.*", "found").distinct())
+    prefixes = (words.withColumn("depth", F.explode(F.sequence(_middle(length), length)))
+                .select("text", "backward", "depth", F.xxhash64("backward", _letters(0, F.col("depth"))).alias("node"),
+                        _letters(F.col("depth"), 1).alias("letter"), (F.col("depth") == _middle(length)).alias("starts")))
+    # Words part where different letters follow; after the last letter comes the empty one.
+    kept = (prefixes.groupBy("node").agg(F.collect_set("letter").alias("letters"), F.max("starts").alias("starts"))
+            .select("node", "starts", F.array_join("letters", "").alias("letters"), F.size("letters").alias("ways"),
+                    F.array_contains("letters", "").alias("ends"))
+            .where((F.col("ways") > 1) | F.col("ends") | F.col("starts")))
+    return (prefixes.select("text", "backward", "depth", "node").join(kept, "node").groupBy("text", "backward")
+            .agg(F.sort_array(F.collect_list(F.struct("depth", "node", "letters", "ends"))).alias("path")))
+
+
+def trie_edges(paths: DataFrame) -> DataFrame:
+    """``node``, ``letter`` and ``label`` of each edge, and its ``child`` with the letters that follow and the word that ends there."""
+    steps = paths.withColumn("place", F.explode(F.sequence(F.lit(2), F.size("path")))).where(F.col("place") <= F.size("path"))
+    here, then = F.element_at("path", F.col("place") - 1), F.element_at("path", F.col("place"))
+    return (steps.select(here["node"].alias("node"), _letters(here["depth"], 1).alias("letter"),
+                         _letters(here["depth"], then["depth"] - here["depth"]).alias("label"), then["node"].alias("child"),
+                         then["letters"].alias("letters"), F.when(then["ends"], _letters(0, then["depth"])).alias("found"))
+            .dropDuplicates(["node", "letter"]))
+
+
+def _arrived(moved: DataFrame) -> DataFrame:
+    """The states that can go on from their new node, and those that end where a word ends."""
+    rest = _letters(F.col("position"), 1)
+    return stored(moved.where(F.when(rest == "", F.col("found").isNotNull()).otherwise(F.contains("letters", rest)))
+                  .select("text", "backward", F.col("child").alias("node"), "position", F.when(rest == "", F.col("found")).alias("found")))
+
+
+def _with_one_edit(paths: DataFrame, edges: DataFrame) -> DataFrame:
+    """The states right after an edit: a letter left out, or a greater one in its place.
+
+    Where two words part, one of them has the greater letter or is the longer one, so each
+    pair is found from one side.
+    """
+    size, depth = F.length("label"), F.col("depth")
+    replaced = (F.col("letter") > F.col("own")) & (_letters(depth + 1, size - 1) == F.substring("label", F.lit(2), size - 1))
+    left_out = _letters(depth + 1, size) == F.col("label")
+    return _arrived(
+        paths.select("text", "backward", F.explode("path").alias("at")).select("text", "backward", "at.depth", "at.node")
+        .withColumn("own", _letters(depth, 1)).where(F.col("own") != "")
+        .join(edges, "node").where((F.col("letter") != F.col("own")) & (replaced | left_out))
+        .withColumn("position", F.explode(F.concat(F.when(replaced, F.array(depth + size)).otherwise(F.array()),
+                                                   F.when(left_out, F.array(depth + 1 + size)).otherwise(F.array())))))
 
 
 def neighbours(words: DataFrame) -> DataFrame:
@@ -112,21 +124,25 @@ def neighbours(words: DataFrame) -> DataFrame:
     both = words.select(F.explode(F.array(
         F.struct(F.col("word").alias("text"), F.lit(False).alias("backward")),
         F.struct(F.reverse("word").alias("text"), F.lit(True).alias("backward")))).alias("way")).select("way.*")
-    edges = stored(trie_edges(both))
-    middle = _middle(F.length("text"))
-    states = both.select("text", "backward", _node(middle).alias("node"), middle.alias("position"), F.lit(0).alias("edits"))
-    pairs = None
-    while pairs is None or not states.isEmpty():
-        walked = stored(_walked(states, edges))
-        left = F.length("text") - F.col("position")
-        # A last letter of the word may also be left over.
-        ended = walked.where(F.col("found").isNotNull() & (F.col("edits") + left == 1)).select("text", "backward", "found")
-        pairs = ended if pairs is None else pairs.unionByName(ended)
-        states = walked.where((left > 0) | (F.col("edits") == 0)).drop("found")
+    paths = stored(trie_paths(both))
+    edges = stored(trie_edges(paths))
+    # Without its last letter, a word may be another one on its own way.
+    before = F.element_at("path", -2)
+    pairs = paths.where((F.size("path") > 1) & before["ends"] & (before["depth"] == F.length("text") - 1)).select(
+        "text", "backward", _letters(0, before["depth"]).alias("found"))
+    states = _with_one_edit(paths, edges)
+    while not states.isEmpty():
+        pairs = pairs.unionByName(states.where(F.col("found").isNotNull()).select("text", "backward", "found"))
+        # What follows the edit has to be the same.
+        size = F.length("label")
+        waiting = states.where(F.col("found").isNull()).drop("found").withColumn("letter", _letters(F.col("position"), 1))
+        states = _arrived(waiting.join(edges, ["node", "letter"]).where(_letters(F.col("position"), size) == F.col("label"))
+                          .withColumn("position", F.col("position") + size))
     plain = [F.when(F.col("backward"), F.reverse(name)).otherwise(F.col(name)) for name in ("text", "found")]
     # Nodes are hashes, so the words are compared once more.
-    return (pairs.select(plain[0].alias("word"), plain[1].alias("near")).distinct()
-            .where(F.levenshtein("word", "near", 1) == 1))
+    found = pairs.select(plain[0].alias("word"), plain[1].alias("near")).where(F.levenshtein("word", "near", 1) == 1).distinct()
+    return found.select(F.explode(F.array(F.struct("word", "near"), F.struct(F.col("near").alias("word"), F.col("word").alias("near"))))
+                        .alias("pair")).select("pair.*")
 
 
 def _roots(forms: DataFrame) -> DataFrame:
