@@ -45,10 +45,6 @@ def weekday_name(d: str | Column) -> Column:
     return F.date_format(col(d), "EEE")
 
 
-def zero_if_null(c: str | Column) -> Column:
-    return F.coalesce(col(c), F.lit(0))
-
-
 def money_total(c: str | Column = "total_amount") -> Column:
     """Sum of a DECIMAL(10,2) money column, nulls counting 0, 0.00 on no rows."""
     return F.coalesce(F.sum(col(c)), F.lit(0)).cast(MONEY_SUM)
@@ -132,8 +128,3 @@ def round_ratio(num: str | Column, den: str | Column, places: int = 2, factor: i
     signed = F.when((a < 0) != (b < 0), -rounded).otherwise(rounded)
     out = signed.cast("double") / F.lit(float(10 ** places))
     return F.when(b != 0, out)
-
-
-def round_money(c: str | Column, places: int = 2) -> Column:
-    """Round a decimal half away from zero and return a DOUBLE."""
-    return F.round(col(c), places).cast("double")

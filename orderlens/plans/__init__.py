@@ -11,9 +11,3 @@ from importlib import resources
 def reference_sql(name: str) -> str:
     """The SQL statement describing report ``name``."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
-
-
-def described_reports() -> list[str]:
-    """Names of the reports that have a SQL statement."""
-    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
-                  if p.name.endswith(".sql"))

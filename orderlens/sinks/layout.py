@@ -12,7 +12,7 @@
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from orderlens.functions import month_of
 from orderlens.schema import ORDERS
 
 MONTH_COLUMN = "order_month"
+ROWS_PER_BUCKET = 4_000_000  # a task writes one bucket, about 150 MB of order lines
 
 
 def with_order_month(orders: DataFrame) -> DataFrame:
@@ -50,33 +51,36 @@ def write_orders_by_month(orders: DataFrame, path: str, mode: str = "overwrite")
      .parquet(path))
 
 
+def empty_partition(rows: DataFrame, path: str, column: str, value: _dt.date | None) -> None:
+    """Leave a file without rows in one partition of a stored table."""
+    folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value.isoformat()
+    (rows.limit(0).drop(column).coalesce(1).write.mode("overwrite")
+     .parquet(f"{path.rstrip('/')}/{column}={folder}"))
+
+
 def replace_months(rows: DataFrame, path: str,
-                   months: Sequence[_dt.date] | None = None) -> None:
+                   months: Iterable[_dt.date | None] | None = None) -> None:
     """Replace whole months of the layout and leave every other month as it is.
 
     ``rows`` holds order columns; each row's month decides its partition.
-    The months replaced are those present in ``rows`` plus ``months``, so a
-    month can also be emptied by listing it with no rows.
+    The months replaced are those present in ``rows`` plus ``months`` (None:
+    orders without a date), so a month can also be emptied by listing it with
+    no rows.  ``rows`` must not read from ``path`` itself.
     """
     staged = with_order_month(rows)
-    if months:
-        spark = rows.sparkSession
-        marks = spark.createDataFrame([(m.replace(day=1),) for m in months],
-                                      f"{MONTH_COLUMN} date")
-        # One placeholder row (null id) per listed month; readers drop it.
-        blanks = marks.select(*[F.lit(None).cast(f.dataType).alias(f.name)
-                                for f in ORDERS.fields], MONTH_COLUMN)
-        staged = staged.unionByName(blanks)
-    (_range_by_month(staged).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(MONTH_COLUMN).parquet(path))
+    present = {row[0] for row in staged.select(MONTH_COLUMN).distinct().collect()}
+    if present:
+        (_range_by_month(staged).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy(MONTH_COLUMN).parquet(path))
+    for month in {m and m.replace(day=1) for m in months or ()} - present:
+        empty_partition(staged, path, MONTH_COLUMN, month)
 
 
 def read_orders_by_month(spark: SparkSession, path: str) -> DataFrame:
     """Read the layout back with the order schema plus ``order_month``."""
     schema = T.StructType(ORDERS.fields + [T.StructField(MONTH_COLUMN, T.DateType())])
-    return (spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-            .filter(F.col("id").isNotNull()))
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def orders_in_months(spark: SparkSession, path: str, first: _dt.date, last: _dt.date) -> DataFrame:
@@ -85,6 +89,12 @@ def orders_in_months(spark: SparkSession, path: str, first: _dt.date, last: _dt.
         F.col(MONTH_COLUMN).between(F.lit(first.replace(day=1)), F.lit(last.replace(day=1))))
 
 
+def bucket_count(*tables: DataFrame) -> int:
+    """Buckets for tables that are joined with each other, so that the largest has at most
+    ``ROWS_PER_BUCKET`` rows to a bucket on average."""
+    return max(1, *[-(-table.count() // ROWS_PER_BUCKET) for table in tables])
+
+
 def write_clustered(df: DataFrame, table: str, key: str, sort_by: Sequence[str], buckets: int,
                     path: str | None = None, mode: str = "overwrite") -> None:
     """Save ``df`` as a table bucketed by ``key`` and sorted by ``sort_by`` within buckets.

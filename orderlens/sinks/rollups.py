@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from orderlens.functions import is_completed, money_total, month_of
 from orderlens.operators import top_per_group
 from orderlens.schema import COMPLETED, LINE_MONEY, LINE_MONEY_SUM
+from orderlens.session import checkpoint_dir
+from orderlens.sinks.layout import empty_partition
 
 TOP_K = 10
 
@@ -75,46 +77,29 @@ def top_products_by_month(order_items: DataFrame, orders: DataFrame,
         .select("month", "product_id", "revenue", "units", F.col("rank").cast("int"))
 
 
-def with_placeholders(rows: DataFrame, months: Iterable[_dt.date] | None,
-                      key: str = "month") -> DataFrame:
-    """Add one all-null row per month in ``months``.
-
-    Dynamic partition overwrite replaces only the partitions it writes, so a
-    refreshed month that no longer has any rows would keep its old files.
-    The placeholder makes every refreshed month's partition part of the
-    write; readers drop it (see :func:`drop_placeholders`).
-    """
-    if months is None:
-        return rows
-    spark = rows.sparkSession
-    wanted = sorted({m.replace(day=1) for m in months})
-    marks = spark.createDataFrame([(m,) for m in wanted], f"{key} date")
-    blanks = marks.select(*[F.col(key) if f.name == key else
-                            F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields])
-    return rows.unionByName(blanks)
-
-
-def drop_placeholders(stored: DataFrame, key: str = "month") -> DataFrame:
-    values = [F.col(c).isNotNull() for c in stored.columns if c != key]
-    present = values[0]
-    for v in values[1:]:
-        present = present | v
-    return stored.filter(present)
-
-
 def write_rollup(rollup: DataFrame, path: str, months: Iterable[_dt.date] | None = None) -> None:
     """Store a month-keyed rollup partitioned by month.
 
     Without ``months`` the whole stored rollup is replaced.  With them, only those months
     and the ones present in ``rollup`` are, and a month that lost all its rows is emptied.
     """
-    mode = "static" if months is None else "dynamic"
-    (with_placeholders(rollup, months).repartition("month").write.mode("overwrite")
-     .option("partitionOverwriteMode", mode)
+    if months is None:
+        _write(rollup, path, "static")
+        return
+    checkpoint_dir(rollup.sparkSession)
+    rollup = rollup.checkpoint()  # computed once: its months are listed before it is written
+    present = {row[0] for row in rollup.select("month").distinct().collect()}
+    if present:
+        _write(rollup, path, "dynamic")
+    for month in {m.replace(day=1) for m in months} - present:
+        empty_partition(rollup, path, "month", month)
+
+
+def _write(rollup: DataFrame, path: str, mode: str) -> None:
+    (rollup.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", mode)
      .partitionBy("month").parquet(path))
 
 
 def read_rollup(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a stored rollup with its schema (``month`` comes from the folder names)."""
-    stored = spark.read.schema(schema).parquet(path)
-    return drop_placeholders(stored.select(*[f.name for f in schema.fields]))
+    return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])

@@ -1,55 +1,36 @@
-"""Incremental totals and order-table merges over the order change feed.
+"""Totals and the stored order table, kept current from the order change feed.
 
 The feed is read as a file stream with its fixed schema.  Each order's
 current row is its latest event (greatest ``event_time``, then ``event_id``),
 so an update may arrive before its insert and a redelivered copy changes
 nothing.
 
-* ``order_changes`` keeps the latest event of every order in Spark's state
-  store (``applyInPandasWithState`` keyed by order id) and emits, for each
-  change, a retraction of the order's old contribution and an addition of
-  its new one.  Late events are applied whenever they arrive; no watermark
-  drops them.
-* Streaming aggregations of those deltas per customer or per order day are
-  kept by Spark's state store, exactly once with respect to the checkpoint.
-  In update mode each micro-batch yields the new absolute totals of the keys
-  it touched.
-* ``foreachBatch`` writes those rows under ``batch_id=<n>``; a replayed batch
-  rewrites the same folder with the same rows, so the stored table is
-  idempotent per batch.  Reading takes, per key, the row of the latest batch.
-
-Set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider
-for per-order state that does not fit in executor memory;
-:func:`start_options` does so when the session has not chosen a provider.
+Every micro-batch is an ordinary Spark job.  It picks the latest event per order,
+joins these with what earlier batches stored of the same orders, and keeps those that are newer.
+The order's old row is taken off the totals and its new one added, so a batch computes only the
+customers or days that it touches.  A batch writes to folders of its own, ``batch_id=<n>``, and reads
+those of earlier batches only: when a batch is run again after a failure, it writes the same rows.
 """
 
 from __future__ import annotations
 
 import logging
-import re
-from collections.abc import Iterator, Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from orderlens.functions import round_ratio
-from orderlens.schema import COMPLETED, MONEY_SUM, ORDER_FEED
+from orderlens.functions import day_of, is_completed, money_total, round_ratio
+from orderlens.plans.feed import ORDER_COLUMNS, latest_order_versions
+from orderlens.schema import MONEY_SUM, ORDER_FEED
 from orderlens.session import fresh_dir
+from orderlens.sinks import order_store
 from orderlens.sources import load_table, table_path
 
 log = logging.getLogger(__name__)
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-ORDER_COLUMNS = ["id", "customer_id", "order_date", "status", "total_amount"]
-
-_STATE_SCHEMA = ("event_time_us long, event_id long, customer_id long, day int, "
-                 "completed boolean, cents long")
-_DELTA_SCHEMA = "customer_id long, day int, d_orders long, d_cents long"
-_DELTA_COLUMNS = ["customer_id", "day", "d_orders", "d_cents"]
+CHANGES = ("id long, customer_id long, order_date timestamp_ntz, status string, total_amount decimal(10,2), "
+           "event_time timestamp_ntz, event_id long")
+CUSTOMER_KEY, DAY_KEY = "customer_id long", "date date"
 
 
 def read_feed_stream(spark: SparkSession, source: str,
@@ -70,167 +51,57 @@ def read_feed_stream(spark: SparkSession, source: str,
     return reader.parquet(source)
 
 
-def start_options(spark: SparkSession) -> None:
-    """Use the RocksDB state store unless the session already picked a provider."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        try:
-            spark.conf.set(key, ROCKSDB_PROVIDER)
-        except Exception:  # a provider fixed at startup stays as it is
-            log.info("keeping state store provider %s", current)
-
-
-def _track_order(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep an order's latest event; emit (-old, +new) contributions when it changes."""
-    frames = list(batches)
-    events = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    times = events["event_time"].to_numpy(dtype="datetime64[us]").astype("int64")
-    ids = events["event_id"].to_numpy()
-    i = 0 if len(events) == 1 else int(np.lexsort((ids, times))[-1])
-    new_key = (int(times[i]), int(ids[i]))
-    old = state.get if state.exists else None
-    if old is not None and (old[0], old[1]) >= new_key:
-        return
-    amount = events["total_amount"].iat[i]
-    cents = 0 if amount is None or pd.isna(amount) else int(round(amount * 100))
-    order_date = events["order_date"].iat[i]
-    day = None if order_date is None or pd.isna(order_date) else int(
-        np.datetime64(order_date, "D").astype("int64"))
-    customer = events["customer_id"].iat[i]
-    customer = None if customer is None or pd.isna(customer) else int(customer)
-    completed = events["status"].iat[i] == COMPLETED
-    rows = []
-    if old is not None and old[4]:
-        rows.append((old[2], old[3], -1, -int(old[5])))
-    if completed:
-        rows.append((customer, day, 1, cents))
-    state.update((new_key[0], new_key[1], customer, day, bool(completed), cents))
-    if rows:
-        # Python ints and None in object columns convert to Arrow exactly (no
-        # float round trip for large ids) and cost far less than nullable arrays.
-        yield pd.DataFrame(rows, columns=_DELTA_COLUMNS, dtype=object)
-
-
-def order_changes(events: DataFrame) -> DataFrame:
-    """Per changed order: retraction of its old completed contribution and its new one."""
-    return events.groupBy("order_id").applyInPandasWithState(
-        _track_order, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def _revenue(cents: str) -> F.Column:
-    return (F.col(cents).cast("decimal(20,0)") / F.lit(100)).cast(MONEY_SUM)
-
-
-def customer_totals(changes: DataFrame) -> DataFrame:
-    return (changes.filter(F.col("customer_id").isNotNull())
-            .groupBy("customer_id")
-            .agg(F.sum("d_orders").alias("completed_orders"), F.sum("d_cents").alias("cents")))
-
-
-def daily_totals(changes: DataFrame) -> DataFrame:
-    return (changes.filter(F.col("day").isNotNull())
-            .groupBy("day")
-            .agg(F.sum("d_orders").alias("total_orders"), F.sum("d_cents").alias("cents")))
-
-
-def latest_versions(events: DataFrame) -> DataFrame:
-    """Streaming current row per order (state holds one row per order)."""
-    return events.groupBy("order_id").agg(
-        F.max_by(F.struct("customer_id", "order_date", "status", "total_amount", "event_time",
-                          "event_id"), F.struct("event_time", "event_id")).alias("_v"))
-
-
-def batch_folder_sink(path: str, keys: Sequence[str] | None = None,
-                      compact_every: int | None = None):
-    """A ``foreachBatch`` writer: each micro-batch's rows go to ``path/batch_id=<n>``.
-
-    Writing the same batch again replaces its folder with the same rows.
-    With ``keys`` and ``compact_every``, every ``compact_every``-th batch also
-    folds the stored batches into a snapshot (:func:`compact_latest_rows`),
-    so reads stay proportional to the keys plus the batches since then.  A
-    replayed batch rebuilds the same snapshot.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
-        if keys and compact_every and (batch_id + 1) % compact_every == 0:
-            compact_latest_rows(batch.sparkSession, path, keys, batch_id)
-    return write
+def _earlier(spark: SparkSession, path: str, schema: str, batch_id: int | None = None) -> DataFrame:
+    """What the batches before ``batch_id`` (all, without one) stored under ``path``."""
+    rows = spark.read.schema(f"{schema}, batch_id long").parquet(path)
+    return rows if batch_id is None else rows.where(F.col("batch_id") < batch_id)
 
 
-_SNAPSHOTS = "_snapshots"
+def _latest(rows: DataFrame, key: str) -> DataFrame:
+    """Per key, the row of the latest batch."""
+    values = [c for c in rows.columns if c not in (key, "batch_id")]
+    return rows.groupBy(key).agg(F.max_by(F.struct(*values), "batch_id").alias("row")).select(key, "row.*")
 
 
-def _folder_ids(df: DataFrame, column: str) -> set[int]:
-    """Values of a ``column=<n>`` folder level among the files of ``df`` (a listing, no scan)."""
-    pattern = re.compile(rf"/{column}=(\d+)/")
-    return {int(m.group(1)) for f in df.inputFiles() if (m := pattern.search(f))}
+def _totals_schema(key: str) -> str:
+    return f"{key}, orders long, revenue {MONEY_SUM.simpleString()}"
 
 
-def _latest_snapshot(spark: SparkSession, path: str, at_most: int | None = None
-                     ) -> tuple[int | None, DataFrame | None]:
-    """The newest snapshot under ``path`` taken at or before batch ``at_most``."""
-    try:
-        snapshots = spark.read.parquet(f"{path.rstrip('/')}/{_SNAPSHOTS}")
-    except AnalysisException:
-        return None, None
-    ids = {i for i in _folder_ids(snapshots, "upto") if at_most is None or i <= at_most}
-    if not ids:
-        return None, None
-    upto = max(ids)
-    return upto, snapshots.filter(F.col("upto") == upto).drop("upto")
+def _totals_of(orders: DataFrame, key: Column, name: str) -> DataFrame:
+    """Completed orders and their revenue per key; rows without one are left out."""
+    return (orders.where(is_completed() & key.isNotNull()).groupBy(key.alias(name))
+            .agg(F.count("*").alias("orders"), money_total().alias("revenue")))
 
 
-def read_latest_rows(spark: SparkSession, path: str, keys: Sequence[str],
-                     upto: int | None = None) -> DataFrame:
-    """Per key, the row written by the latest micro-batch under ``path`` (up to batch ``upto``).
+def totals_sink(out_dir: str, key: str, key_of: Column):
+    """A ``foreachBatch`` writer that keeps totals per ``key`` (DDL) current under ``out_dir``."""
+    name = key.split()[0]
 
-    When a snapshot exists (see :func:`compact_latest_rows`), reading starts
-    from the newest one at or before ``upto`` and reads only younger batch
-    folders; the filter on ``batch_id`` prunes the older ones.
-    """
-    return _latest_rows(spark, path, keys, upto, upto)
-
-
-def _latest_rows(spark: SparkSession, path: str, keys: Sequence[str], upto: int | None,
-                 snapshot_at_most: int | None) -> DataFrame:
-    snap_upto, snapshot = _latest_snapshot(spark, path, snapshot_at_most)
-    rows = spark.read.parquet(path)
-    if snapshot is not None:
-        batch_type = rows.schema["batch_id"].dataType
-        rows = rows.filter(F.col("batch_id") > snap_upto).unionByName(
-            snapshot.withColumn("batch_id", F.lit(snap_upto).cast(batch_type)))
-    if upto is not None:
-        rows = rows.filter(F.col("batch_id") <= upto)
-    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
-    latest = rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-
-def compact_latest_rows(spark: SparkSession, path: str, keys: Sequence[str],
-                        upto: int | None = None) -> int:
-    """Write the latest row per key over batches up to ``upto`` as a snapshot.
-
-    Later reads start from the newest snapshot and read only younger batch
-    folders, so reading stays proportional to the keys plus recent changes.
-    Nothing is deleted; old batch folders can be expired by retention.  Run
-    it with the last committed batch id of the stream (or while it is
-    stopped); ``upto`` defaults to the newest batch folder.  The snapshot is
-    built from older snapshots and batches only and replaces any earlier
-    attempt at the same ``upto``, so rerunning after a failed run repairs it.
-    Returns ``upto``.
-    """
-    if upto is None:
-        upto = max(_folder_ids(spark.read.parquet(path), "batch_id"))
-    target = f"{path.rstrip('/')}/{_SNAPSHOTS}/upto={upto}"
-    latest = _latest_rows(spark, path, keys, upto, upto - 1)
-    latest.write.mode("overwrite").parquet(target)
-    return upto
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        latest = latest_order_versions(batch)
+        stored = _earlier(spark, f"{out_dir}/orders", CHANGES, batch_id)
+        known = _latest(stored.join(latest.select("id"), "id", "left_semi"), "id")
+        old = known.select("id", F.struct("event_time", "event_id").alias("old_event"))
+        newer = latest.join(old, "id", "left").where(
+            F.col("old_event").isNull() | (F.struct("event_time", "event_id") > F.col("old_event"))).drop("old_event")
+        newer.write.mode("overwrite").parquet(f"{out_dir}/orders/batch_id={batch_id}")
+
+        newer = spark.read.schema(CHANGES).parquet(f"{out_dir}/orders/batch_id={batch_id}")
+        replaced = known.join(newer.select("id"), "id", "left_semi")
+        less = _totals_of(replaced, key_of, name).select(name, (-F.col("orders")).alias("orders"), (-F.col("revenue")).alias("revenue"))
+        change = _totals_of(newer, key_of, name).unionByName(less)
+        before = _latest(_earlier(spark, f"{out_dir}/totals", _totals_schema(key), batch_id)
+                         .join(change.select(name), name, "left_semi"), name)
+        (change.unionByName(before).groupBy(name)
+         .agg(F.sum("orders").alias("orders"), F.sum("revenue").cast(MONEY_SUM).alias("revenue"))
+         .write.mode("overwrite").parquet(f"{out_dir}/totals/batch_id={batch_id}"))
+
+    return write
 
 
-def _run(query_writer, name: str, checkpoint: str, available_now: bool = True):
-    writer = query_writer.option("checkpointLocation", checkpoint).queryName(name)
+def _start(events: DataFrame, sink, name: str, checkpoint: str, available_now: bool):
+    writer = events.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()
     if available_now:
@@ -240,64 +111,60 @@ def _run(query_writer, name: str, checkpoint: str, available_now: bool = True):
     return query
 
 
+def _start_totals(spark: SparkSession, feed_source: str, out_dir: str, key: str, key_of: Column, name: str,
+                  available_now: bool, max_files_per_trigger: int | None):
+    # The first batch finds folders without rows.
+    for folder, schema in (("orders", CHANGES), ("totals", _totals_schema(key))):
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{out_dir}/{folder}/batch_id=-1")
+    return _start(read_feed_stream(spark, feed_source, max_files_per_trigger), totals_sink(out_dir, key, key_of),
+                  name, f"{out_dir}/_checkpoint", available_now)
+
+
 def start_customer_totals(spark: SparkSession, feed_source: str, out_dir: str,
-                          available_now: bool = True, max_files_per_trigger: int | None = None,
-                          compact_every: int | None = None):
+                          available_now: bool = True, max_files_per_trigger: int | None = None):
     """Keep ``out_dir/totals`` current with completed orders and revenue per customer."""
-    start_options(spark)
-    changes = order_changes(read_feed_stream(spark, feed_source, max_files_per_trigger))
-    writer = (customer_totals(changes).writeStream.outputMode("update")
-              .foreachBatch(batch_folder_sink(f"{out_dir}/totals", ["customer_id"],
-                                              compact_every)))
-    return _run(writer, "customer_totals", f"{out_dir}/_checkpoint", available_now)
+    return _start_totals(spark, feed_source, out_dir, CUSTOMER_KEY, F.col("customer_id"), "customer_totals",
+                         available_now, max_files_per_trigger)
 
 
 def read_customer_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    rows = read_latest_rows(spark, f"{out_dir}/totals", ["customer_id"])
-    return rows.filter(F.col("completed_orders") > 0).select(
-        "customer_id", F.col("completed_orders").cast("long"), _revenue("cents").alias("revenue"))
+    rows = _latest(_earlier(spark, f"{out_dir}/totals", _totals_schema(CUSTOMER_KEY)), "customer_id")
+    return rows.where(F.col("orders") > 0).select("customer_id", F.col("orders").alias("completed_orders"), "revenue")
 
 
 def start_daily_totals(spark: SparkSession, feed_source: str, out_dir: str,
-                       available_now: bool = True, max_files_per_trigger: int | None = None,
-                       compact_every: int | None = None):
-    """Keep ``out_dir/days`` current with completed orders and revenue per order day."""
-    start_options(spark)
-    changes = order_changes(read_feed_stream(spark, feed_source, max_files_per_trigger))
-    writer = (daily_totals(changes).writeStream.outputMode("update")
-              .foreachBatch(batch_folder_sink(f"{out_dir}/days", ["day"],
-                                              compact_every)))
-    return _run(writer, "daily_totals", f"{out_dir}/_checkpoint", available_now)
+                       available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Keep ``out_dir/totals`` current with completed orders and revenue per order day."""
+    return _start_totals(spark, feed_source, out_dir, DAY_KEY, day_of("order_date"), "daily_totals",
+                         available_now, max_files_per_trigger)
 
 
 def read_daily_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    rows = read_latest_rows(spark, f"{out_dir}/days", ["day"])
-    revenue = _revenue("cents")
-    return rows.filter(F.col("total_orders") > 0).select(
-        F.date_from_unix_date("day").alias("date"), F.col("total_orders").cast("long"),
-        revenue.alias("total_revenue"),
-        round_ratio(revenue, F.col("total_orders")).alias("average_order_value"))
-
-
-def start_order_merge(spark: SparkSession, feed_source: str, out_dir: str,
-                      available_now: bool = True, max_files_per_trigger: int | None = None,
-                      compact_every: int | None = None):
-    """Record the current row of every changed order under ``out_dir/changes``."""
-    start_options(spark)
-    events = read_feed_stream(spark, feed_source, max_files_per_trigger)
-    writer = (latest_versions(events).writeStream.outputMode("update")
-              .foreachBatch(batch_folder_sink(f"{out_dir}/changes", ["order_id"],
-                                              compact_every)))
-    return _run(writer, "order_merge", f"{out_dir}/_checkpoint", available_now)
-
-
-def read_merged_orders(spark: SparkSession, base: DataFrame, out_dir: str) -> DataFrame:
-    """The stored order table: ``base`` with every recorded change applied."""
-    latest = read_latest_rows(spark, f"{out_dir}/changes", ["order_id"]).select(
-        F.col("order_id").alias("id"), "_v.customer_id", "_v.order_date", "_v.status",
-        "_v.total_amount")
-    return base.select(*ORDER_COLUMNS).join(latest.select("id"), "id", "left_anti") \
-        .unionByName(latest)
+    rows = _latest(_earlier(spark, f"{out_dir}/totals", _totals_schema(DAY_KEY)), "date")
+    return rows.where(F.col("orders") > 0).select(
+        "date", F.col("orders").alias("total_orders"), F.col("revenue").alias("total_revenue"),
+        round_ratio("revenue", "orders").alias("average_order_value"))
+
+
+def start_order_merge(spark: SparkSession, feed_source: str, out_dir: str, orders: DataFrame | None = None,
+                      available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Merge the feed into the order table ``out_dir/orders``, which ``orders`` starts, if given."""
+    path = f"{out_dir}/orders"
+    if orders is not None:
+        order_store.create_store(orders, path)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        months = order_store.merge_changes(batch.sparkSession, path, latest_order_versions(batch),
+                                           f"{out_dir}/staged/batch_id={batch_id}")
+        log.info("order merge, batch %d: %d months replaced", batch_id, len(months))
+
+    return _start(read_feed_stream(spark, feed_source, max_files_per_trigger), merge, "order_merge",
+                  f"{out_dir}/_checkpoint", available_now)
+
+
+def read_merged_orders(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The stored order table with every change so far."""
+    return order_store.read_store(spark, f"{out_dir}/orders").select(*ORDER_COLUMNS)
 
 
 # Entry points over a store folder: replay the stored feed as a stream into a
@@ -317,5 +184,5 @@ def daily_totals_stream_report(spark: SparkSession, store_dir: str) -> DataFrame
 
 def upsert_orders_from_feed_report(spark: SparkSession, store_dir: str) -> DataFrame:
     out = fresh_dir(spark, "order-merge")
-    start_order_merge(spark, table_path(store_dir, "order_feed"), out)
-    return read_merged_orders(spark, load_table(spark, store_dir, "shop_orders"), out)
+    start_order_merge(spark, table_path(store_dir, "order_feed"), out, load_table(spark, store_dir, "shop_orders"))
+    return read_merged_orders(spark, out)

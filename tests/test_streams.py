@@ -1,7 +1,6 @@
 """Streaming jobs over the feed delivered as several files, across a stop and a restart."""
 
 import datetime as dt
-import functools
 import os
 from decimal import Decimal
 
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlens.plans import feed, reference_sql
 from orderlens.schema import ORDER_FEED
+from orderlens.sinks import layout, order_store
 from orderlens.sources import load_table
 from orderlens.streaming import feed_streams
 from tests.compare import assert_same_rows, duck_rows, spark_rows
@@ -51,22 +51,18 @@ def test_customer_totals_survive_restart(spark, sf001, arrival_days, scratch_dir
     assert_same_rows(spark_rows(feed_streams.read_customer_totals(spark, out)), want, cols)
 
 
-def test_daily_totals_survive_restart_with_compaction(spark, sf001, arrival_days, scratch_dir):
-    start = functools.partial(feed_streams.start_daily_totals, compact_every=2)
-    out = _run_in_two_parts(spark, sf001, arrival_days, scratch_dir, start)
-    assert os.listdir(os.path.join(out, "days", "_snapshots"))
+def test_daily_totals_survive_restart(spark, sf001, arrival_days, scratch_dir):
+    out = _run_in_two_parts(spark, sf001, arrival_days, scratch_dir, feed_streams.start_daily_totals)
     cols, want = duck_rows(sf001, reference_sql("daily_totals_stream"))
     assert_same_rows(spark_rows(feed_streams.read_daily_totals(spark, out)), want, cols)
 
 
 def test_order_merge_survives_restart_and_equals_batch(spark, sf001, arrival_days, scratch_dir):
-    start = functools.partial(feed_streams.start_order_merge, compact_every=3)
-    out = _run_in_two_parts(spark, sf001, arrival_days, scratch_dir, start)
-    assert os.listdir(os.path.join(out, "changes", "_snapshots"))
     orders = load_table(spark, sf001, "shop_orders")
-    merged = feed_streams.read_merged_orders(spark, orders, out)
+    order_store.create_store(orders, os.path.join(scratch_dir, "out", "orders"))
+    out = _run_in_two_parts(spark, sf001, arrival_days, scratch_dir, feed_streams.start_order_merge)
     batch = feed.upsert_orders(orders, load_table(spark, sf001, "order_feed"))
-    assert_same_rows(spark_rows(merged), spark_rows(batch))
+    assert_same_rows(spark_rows(feed_streams.read_merged_orders(spark, out)), spark_rows(batch))
 
 
 def test_upsert_is_idempotent(spark, sf001):
@@ -86,28 +82,6 @@ def test_refreshed_summary_equals_rebuild(spark, sf001):
     assert_same_rows(spark_rows(refreshed), spark_rows(rebuilt))
 
 
-def test_totals_read_through_a_snapshot(spark, sf001, arrival_days, scratch_dir):
-    source = os.path.join(scratch_dir, "feed")
-    out = os.path.join(scratch_dir, "out")
-    totals = os.path.join(out, "totals")
-    half = len(arrival_days) // 2
-    _drop_feed_files(spark, sf001, source, arrival_days[:half])
-    feed_streams.start_customer_totals(spark, f"{source}/*", out, max_files_per_trigger=3)
-    first = feed_streams.compact_latest_rows(spark, totals, ["customer_id"])
-    as_of_first = spark_rows(feed_streams.read_latest_rows(spark, totals, ["customer_id"]))
-    # Compacting the same batch again rewrites the same snapshot.
-    assert feed_streams.compact_latest_rows(spark, totals, ["customer_id"], first) == first
-    _drop_feed_files(spark, sf001, source, arrival_days[half:])
-    feed_streams.start_customer_totals(spark, f"{source}/*", out, max_files_per_trigger=3)
-    last = feed_streams.compact_latest_rows(spark, totals, ["customer_id"])
-    assert last > first
-    # A read as of the first snapshot ignores the newer one.
-    assert_same_rows(spark_rows(feed_streams.read_latest_rows(
-        spark, totals, ["customer_id"], first)), as_of_first)
-    cols, want = duck_rows(sf001, reference_sql("customer_totals_stream"))
-    assert_same_rows(spark_rows(feed_streams.read_customer_totals(spark, out)), want, cols)
-
-
 def test_late_stale_and_repeated_events(spark, scratch_dir):
     T = dt.datetime
 
@@ -142,20 +116,37 @@ def test_late_stale_and_repeated_events(spark, scratch_dir):
     assert totals == {(1, 1, Decimal("10.00")), (2, 2, Decimal("12.50"))}
 
 
-def test_rerunning_compaction_repairs_a_partial_snapshot(spark, sf001, scratch_dir):
-    source = os.path.join(scratch_dir, "feed")
+def test_a_batch_run_again_changes_nothing(spark, sf001, scratch_dir):
+    events = load_table(spark, sf001, "order_feed")
+    first, second = events.where("event_id % 2 = 0"), events
+    feed_streams.start_customer_totals(spark, os.path.join(sf001, "none*"), scratch_dir)
+    write = feed_streams.totals_sink(scratch_dir, feed_streams.CUSTOMER_KEY, F.col("customer_id"))
+    for number, batch in ((0, first), (1, second), (1, second), (2, first)):
+        write(batch, number)
+    cols, want = duck_rows(sf001, reference_sql("customer_totals_stream"))
+    assert_same_rows(spark_rows(feed_streams.read_customer_totals(spark, scratch_dir)), want, cols)
+
+
+def test_large_ids_stay_exact(spark, scratch_dir):
+    large, day = 2 ** 53 + 1, dt.datetime(2024, 5, 1)
+    rows = [(1, "insert", 1, large, day, "completed", Decimal("1.00"), day, day),
+            (2, "update", 1, None, day, "pending", None, day - dt.timedelta(days=1), day)]
+    spark.createDataFrame(rows, ORDER_FEED).write.parquet(os.path.join(scratch_dir, "feed", "arrived=1"))
     out = os.path.join(scratch_dir, "out")
-    totals = os.path.join(out, "totals")
-    load_table(spark, sf001, "order_feed").write.parquet(os.path.join(source, "arrived=all"))
-    feed_streams.start_customer_totals(spark, f"{source}/*", out)
-    upto = feed_streams.compact_latest_rows(spark, totals, ["customer_id"])
-    whole = spark_rows(feed_streams.read_customer_totals(spark, out))
-    # Made up for the test: a snapshot cut short, as a crash mid-write could leave it.
-    snapshot = os.path.join(totals, "_snapshots", f"upto={upto}")
-    partial = spark.read.parquet(snapshot).orderBy("customer_id").limit(5)
-    rows = partial.collect()
-    spark.createDataFrame(rows, spark.read.parquet(snapshot).schema) \
-        .write.mode("overwrite").parquet(snapshot)
-    assert len(spark_rows(feed_streams.read_customer_totals(spark, out))) < len(whole)
-    feed_streams.compact_latest_rows(spark, totals, ["customer_id"], upto)
-    assert_same_rows(spark_rows(feed_streams.read_customer_totals(spark, out)), whole)
+    feed_streams.start_customer_totals(spark, os.path.join(scratch_dir, "feed", "*"), out)
+    assert [tuple(r) for r in feed_streams.read_customer_totals(spark, out).collect()] == [(large, 1, Decimal("1.00"))]
+
+
+def test_a_broken_off_swap_is_finished_from_the_staged_months(spark, sf001, scratch_dir):
+    orders, events = load_table(spark, sf001, "shop_orders"), load_table(spark, sf001, "order_feed")
+    path, staging = os.path.join(scratch_dir, "orders"), os.path.join(scratch_dir, "staged")
+    order_store.create_store(orders, path)
+    changes = feed.latest_order_versions(events)
+    _, months = order_store.stage_changes(spark, path, changes, staging)
+    # Made up for the test: one month is gone, as if the job had died while replacing it.
+    layout.replace_months(orders.limit(0), path, [max(m for m in months if m)])
+    assert order_store.merge_changes(spark, path, changes, staging)
+    merged = order_store.read_store(spark, path).select(*feed.ORDER_COLUMNS)
+    assert_same_rows(spark_rows(merged), spark_rows(feed.upsert_orders(orders, events)))
+    # The same changes once more replace no month.
+    assert order_store.merge_changes(spark, path, changes, staging + "-again") == []
