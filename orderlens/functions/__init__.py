@@ -25,6 +25,11 @@ def is_completed(status: str | Column = "status", value: str = COMPLETED) -> Col
     return col(status) == F.lit(value)
 
 
+def run_day(day: _dt.date | None) -> _dt.date:
+    """``day``, or today: a report takes its date once, when it is called."""
+    return day or _dt.date.today()
+
+
 def day_of(ts: str | Column) -> Column:
     """Calendar date of a zone-less timestamp."""
     return F.to_date(col(ts))

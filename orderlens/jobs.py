@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlens.functions import run_day
 from orderlens.plans import cohorts, customers, feed, inventory, products, sales
 from orderlens.schema import COMPLETED
-from orderlens.session import fresh_dir
+from orderlens.session import checkpoint_dir, fresh_dir
 from orderlens.sinks import api, exports, layout, rollups
 from orderlens.sources import load_table, store_table_overview
 from orderlens.sources.partner_files import write_import
@@ -42,7 +43,7 @@ def _schema_of(df: DataFrame) -> T.StructType:
 
 
 def _export_json_and_read(spark: SparkSession, report: DataFrame, name: str,
-                          run_ts: _dt.datetime, base: str | None) -> DataFrame:
+                          run_ts: _dt.datetime | None, base: str | None) -> DataFrame:
     base = base or fresh_dir(spark, "exports")
     result = exports.export_json(report, base, name, run_ts)
     log.info("%s export: %d rows in %.2fs at %s", name, result.rows, result.seconds, result.path)
@@ -52,15 +53,15 @@ def _export_json_and_read(spark: SparkSession, report: DataFrame, name: str,
 # ---------------------------------------------------------------- exports
 
 def cohort_export_job(spark: SparkSession, store_dir: str,
-                      start: _dt.date = cohorts.COHORT_START, end: _dt.date = cohorts.COHORT_END,
-                      run_ts: _dt.datetime = RUN_TS, base: str | None = None) -> DataFrame:
+                      start: _dt.date = cohorts.COHORT_START, end: _dt.date | None = None,
+                      run_ts: _dt.datetime | None = None, base: str | None = None) -> DataFrame:
     """Cohort retention written as JSON lines under ``cohort_<run stamp>``."""
     report = cohorts.cohort_retention(load_table(spark, store_dir, "shop_orders"), start, end)
     return _export_json_and_read(spark, report, "cohort", run_ts, base)
 
 
-def rfm_export_job(spark: SparkSession, store_dir: str, as_of: _dt.date = customers.AS_OF,
-                   run_ts: _dt.datetime = RUN_TS, base: str | None = None) -> DataFrame:
+def rfm_export_job(spark: SparkSession, store_dir: str, as_of: _dt.date | None = None,
+                   run_ts: _dt.datetime | None = None, base: str | None = None) -> DataFrame:
     """RFM segments written as JSON lines under ``rfm_<run stamp>``."""
     report = customers.rfm_segments(load_table(spark, store_dir, "shop_customers"),
                                     load_table(spark, store_dir, "shop_orders"), as_of)
@@ -84,16 +85,30 @@ def export_report_csv_job(spark: SparkSession, store_dir: str, run_ts: _dt.datet
 
 
 def low_stock_alert_job(spark: SparkSession, store_dir: str,
-                        as_of: _dt.date = inventory.AS_OF, run_ts: _dt.datetime = RUN_TS,
+                        as_of: _dt.date | None = None, run_ts: _dt.datetime | None = None,
                         base: str | None = None) -> DataFrame:
     """Critical and Low stock rows exported as CSV under ``low_stock_<run stamp>``."""
-    alert = inventory.low_stock_alert(inventory.inventory_status_report(spark, store_dir, as_of))
+    alert = inventory.low_stock_alert(inventory.inventory_status_report(spark, store_dir, run_day(as_of)))
     base = base or fresh_dir(spark, "alerts")
     result = exports.export_csv(alert, base, "low_stock", run_ts)
     log.info("low stock alert: %d rows at %s", result.rows, result.path)
     return exports.read_csv_export(spark, result.path, _schema_of(alert))
 
 
+# The same jobs as they ran for the close of November 2024.
+
+def cohort_export_report(spark: SparkSession, store_dir: str) -> DataFrame:
+    return cohort_export_job(spark, store_dir, end=cohorts.COHORT_END, run_ts=RUN_TS)
+
+
+def rfm_export_report(spark: SparkSession, store_dir: str) -> DataFrame:
+    return rfm_export_job(spark, store_dir, customers.AS_OF, RUN_TS)
+
+
+def low_stock_alert_report(spark: SparkSession, store_dir: str) -> DataFrame:
+    return low_stock_alert_job(spark, store_dir, inventory.AS_OF, RUN_TS)
+
+
 def observed_row_count_job(spark: SparkSession, store_dir: str) -> DataFrame:
     """Write the enriched order lines and report the rows written, counted while writing."""
     report = products.order_lines_enriched_report(spark, store_dir)
@@ -151,6 +166,8 @@ def daily_sales_api_job(spark: SparkSession, store_dir: str, day: _dt.date | Non
     summary = sales.daily_sales_summary_report(spark, store_dir, day, day)
     payload = api.sales_payloads(summary, generated_at).select(
         "report_type", "date", "data", "generated_at")
+    checkpoint_dir(spark)
+    payload = payload.checkpoint()  # what is returned is what was sent
     endpoint, token = (None, None) if transport else _endpoint(spark)
     outcomes = api.require_delivered(
         api.deliver(payload, endpoint, token, attempts, wait_s, transport=transport))
@@ -193,15 +210,19 @@ def write_orders_by_month_job(spark: SparkSession, store_dir: str,
     return layout.read_orders_by_month(spark, path)
 
 
-def write_clustered_tables_job(spark: SparkSession, store_dir: str, buckets: int = 16) -> DataFrame:
+def write_clustered_tables_job(spark: SparkSession, store_dir: str, buckets: int | None = None) -> DataFrame:
     """Store orders and lines bucketed by order id (orders sorted by date, lines by order) and
-    join them without a shuffle; returns completed line revenue per order day."""
+    join them without a shuffle; returns completed line revenue per order day.
+
+    The number of buckets grows with the tables, unless ``buckets`` names it."""
+    orders, items = load_table(spark, store_dir, "shop_orders"), load_table(spark, store_dir, "shop_order_items")
+    buckets = buckets or layout.bucket_count(orders, items)
     suffix = uuid.uuid4().hex[:8]
     base = fresh_dir(spark, "clustered")
     orders_table, items_table = f"orders_by_id_{suffix}", f"order_items_by_order_{suffix}"
-    layout.write_clustered(load_table(spark, store_dir, "shop_orders"), orders_table, "id",
+    layout.write_clustered(orders, orders_table, "id",
                            ["order_date"], buckets, f"{base}/orders")
-    layout.write_clustered(load_table(spark, store_dir, "shop_order_items"), items_table,
+    layout.write_clustered(items, items_table,
                            "order_id", ["order_id"], buckets, f"{base}/order_items")
     o = spark.table(orders_table).filter(F.col("status") == COMPLETED)
     i = spark.table(items_table)

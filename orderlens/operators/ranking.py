@@ -160,3 +160,23 @@ def tied_favourites(totals: DataFrame, key: str, label: str, amount: str,
         F.max(amount).alias("top_amount"),
         (F.count(F.lit(1)) > 1).alias("tied"),
     )
+
+
+def percentiles_within_groups(df: DataFrame, group: Sequence[str], value: str, fractions: dict[str, float]) -> DataFrame:
+    """Exact percentiles of ``value`` per group, interpolated between neighbours; one column per name.
+
+    Of n sorted values counted from 0, percentile p lies at p * (n - 1).  The values are
+    ranked by :func:`rank_within_groups`, so a group of any size is spread over many tasks and only the
+    values beside each percentile are gathered.  Rows with a null value must be left out before.
+    """
+    numbered = df.select(*group, value).withColumn("_row", F.monotonically_increasing_id()) \
+        .withColumn("_key", F.struct(value, "_row"))
+    ranked = rank_within_groups(numbered, group, "_key", "_row", descending=False, rank="_rank", size="_size")
+    place = F.col("_rank") - 1
+    found = []
+    for name, fraction in fractions.items():
+        at = F.lit(float(fraction)) * (F.col("_size") - 1)
+        low = F.floor(at)
+        lower, upper = F.max(F.when(place == low, F.col(value))), F.max(F.when(place == low + 1, F.col(value)))
+        found.append((lower + F.coalesce((upper - lower) * F.max(at - low), F.lit(0))).alias(name))
+    return ranked.groupBy(*group).agg(*found)

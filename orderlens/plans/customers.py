@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import (day_of, is_completed, money_total, on_or_before_day, round_ratio,
-                                 since)
+                                 run_day, since)
 from orderlens.operators import equal_count_buckets, tied_favourites, top_per_group
 from orderlens.operators.sequence import previous_row
 from orderlens.schema import COMPLETED, MONEY_SUM
@@ -95,9 +95,10 @@ def high_value_customers(customers: DataFrame, orders: DataFrame,
             .select("customer_id", "name", "email", "order_count", "total_revenue"))
 
 
-def churn_risk(customers: DataFrame, orders: DataFrame, as_of: _dt.date = AS_OF,
+def churn_risk(customers: DataFrame, orders: DataFrame, as_of: _dt.date | None = None,
                idle_days: int = 90, completed_status: str = COMPLETED) -> DataFrame:
     """Buying accounts whose last completed order is more than ``idle_days`` before ``as_of``."""
+    as_of = run_day(as_of)
     per_customer = (_completed(orders, completed_status, F.col("customer_id").isNotNull(),
                                F.col("order_date").isNotNull(),
                                on_or_before_day("order_date", as_of))
@@ -144,13 +145,14 @@ FREQUENCY_STEPS = ((5, 20), (4, 11), (3, 6), (2, 3))
 SEGMENTS = (("Champions", 12), ("Loyal", 9), ("At Risk", 6))
 
 
-def rfm_segments(customers: DataFrame, orders: DataFrame, as_of: _dt.date = AS_OF,
+def rfm_segments(customers: DataFrame, orders: DataFrame, as_of: _dt.date | None = None,
                  completed_status: str = COMPLETED) -> DataFrame:
     """Recency, frequency and monetary scores of every buying account, with a segment.
 
     Monetary is the exact spend quintile over all scored accounts, ordered by
     spend then customer id, computed without a single-partition window.
     """
+    as_of = run_day(as_of)
     per_customer = (_completed(orders, completed_status, F.col("customer_id").isNotNull(),
                                F.col("order_date").isNotNull(),
                                on_or_before_day("order_date", as_of))

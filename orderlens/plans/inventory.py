@@ -16,7 +16,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.functions import day_of, is_completed, round_ratio, within_days
+from orderlens.functions import day_of, is_completed, round_ratio, run_day, within_days
 from orderlens.operators import global_positions
 from orderlens.schema import COMPLETED
 from orderlens.sources import load_table
@@ -34,7 +34,7 @@ def _ceil_div(a: Column, b: int) -> Column:
 
 
 def stock_cover(products: DataFrame, order_items: DataFrame, orders: DataFrame,
-                as_of: _dt.date = AS_OF, days: int = 90, cover_days: int = 45,
+                as_of: _dt.date | None = None, days: int = 90, cover_days: int = 45,
                 completed_status: str = COMPLETED) -> DataFrame:
     """Per product with stock or recent sales: rate, days to stock-out, status and reorder.
 
@@ -44,6 +44,7 @@ def stock_cover(products: DataFrame, order_items: DataFrame, orders: DataFrame,
     and units (``_stock``, ``_units``), the status priority (``_priority``)
     and the exact days of cover (``_exact_days``).
     """
+    as_of = run_day(as_of)
     first = as_of - _dt.timedelta(days=days - 1)
     window_orders = orders.filter(is_completed("status", completed_status)
                                   & within_days("order_date", first, as_of)) \
@@ -88,9 +89,10 @@ def stock_cover(products: DataFrame, order_items: DataFrame, orders: DataFrame,
 
 
 def inventory_status(products: DataFrame, order_items: DataFrame, orders: DataFrame,
-                     as_of: _dt.date = AS_OF, days: int = 90, cover_days: int = 45,
+                     as_of: _dt.date | None = None, days: int = 90, cover_days: int = 45,
                      completed_status: str = COMPLETED) -> DataFrame:
     """:func:`stock_cover` of every listed product with its business-priority position."""
+    as_of = run_day(as_of)
     listed = stock_cover(products, order_items, orders, as_of, days, cover_days,
                          completed_status)
     order = [F.col("_priority").asc(), F.col("_exact_days").asc_nulls_first(),
@@ -103,7 +105,7 @@ def inventory_status(products: DataFrame, order_items: DataFrame, orders: DataFr
 
 
 def category_inventory_cover(products: DataFrame, order_items: DataFrame, orders: DataFrame,
-                             as_of: _dt.date = AS_OF, days: int = 90, cover_days: int = 45,
+                             as_of: _dt.date | None = None, days: int = 90, cover_days: int = 45,
                              completed_status: str = COMPLETED) -> DataFrame:
     """Stock cover summed per category, for buyers who plan a whole category at once.
 
@@ -114,6 +116,7 @@ def category_inventory_cover(products: DataFrame, order_items: DataFrame, orders
     quantity.  Rates and days are rounded to 2 places half away from zero
     from exact totals.
     """
+    as_of = run_day(as_of)
     listed = stock_cover(products, order_items, orders, as_of, days, cover_days,
                          completed_status)
     per_category = listed.groupBy("category").agg(

@@ -15,8 +15,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions import (is_completed, month_of, on_or_before_day, round_ratio, since,
-                                 before)
+from orderlens.functions import (is_completed, month_of, on_or_before_day, round_ratio,
+                                 run_day, since, before)
 from orderlens.operators import rank_within_groups, top_per_group
 from orderlens.schema import COMPLETED, LINE_MONEY, LINE_MONEY_SUM
 from orderlens.sources import load_table
@@ -63,9 +63,10 @@ def _sum_money(c: Column) -> Column:
 
 
 def sales_per_product(order_items: DataFrame, orders: DataFrame, products: DataFrame,
-                      as_of: _dt.date = AS_OF, completed_status: str = COMPLETED) -> DataFrame:
+                      as_of: _dt.date | None = None, completed_status: str = COMPLETED) -> DataFrame:
     """Completed revenue and units per listed product up to ``as_of``, and revenue of the two
     full months before its month."""
+    as_of = run_day(as_of)
     this_month = as_of.replace(day=1)
     last_month = (this_month - _dt.timedelta(days=1)).replace(day=1)
     prev_month = (last_month - _dt.timedelta(days=1)).replace(day=1)
@@ -86,7 +87,7 @@ def sales_per_product(order_items: DataFrame, orders: DataFrame, products: DataF
 
 
 def product_performance(order_items: DataFrame, orders: DataFrame, products: DataFrame,
-                        as_of: _dt.date = AS_OF, top_fraction: float = 0.2,
+                        as_of: _dt.date | None = None, top_fraction: float = 0.2,
                         completed_status: str = COMPLETED) -> DataFrame:
     """Per product with completed sales up to ``as_of``: revenue, units, rank and share in its
     category, the two full months before ``as_of``'s month and their change, and a top flag.
@@ -96,6 +97,7 @@ def product_performance(order_items: DataFrame, orders: DataFrame, products: Dat
     ``(rank - 1) / (products - 1)`` is at most ``top_fraction``; a lone
     product counts 0.
     """
+    as_of = run_day(as_of)
     joined = sales_per_product(order_items, orders, products, as_of, completed_status)
     ranked = rank_within_groups(joined, ["category"], "total_revenue", "product_id",
                                 rank="revenue_rank", size="_n", total="_category_total")

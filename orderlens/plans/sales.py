@@ -14,8 +14,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions import (day_of, is_completed, money_total, month_of, round_ratio, since,
-                                 before, week_of, weekday_name, within_days)
+from orderlens.functions import (day_of, is_completed, money_total, month_of, round_ratio,
+                                 run_day, since, before, week_of, weekday_name, within_days)
 from orderlens.operators import date_spine, fill_gaps, top_per_group
 from orderlens.schema import COMPLETED, MONEY_SUM
 from orderlens.sources import load_table
@@ -70,9 +70,10 @@ def daily_totals(orders: DataFrame, first: _dt.date | None = None, last: _dt.dat
 
 
 def gap_filled_daily_revenue(orders: DataFrame, start: _dt.date = HISTORY_START,
-                             end: _dt.date = AS_OF,
+                             end: _dt.date | None = None,
                              completed_status: str = COMPLETED) -> DataFrame:
     """Completed order count and revenue for every day from ``start`` to ``end``, zero when empty."""
+    end = run_day(end)
     spark = orders.sparkSession
     daily = daily_totals(orders, start, end, completed_status)
     return fill_gaps(date_spine(spark, start, end), daily, "day",
@@ -141,7 +142,7 @@ def daily_sales_summary(orders: DataFrame, order_items: DataFrame, products: Dat
     )
 
 
-def sales_trend(orders: DataFrame, as_of: _dt.date = AS_OF, days: int = 90, window: int = 7,
+def sales_trend(orders: DataFrame, as_of: _dt.date | None = None, days: int = 90, window: int = 7,
                 threshold_pct: int = 30, completed_status: str = COMPLETED) -> DataFrame:
     """Gap-free daily sales for the last ``days`` days with trailing averages and a flag.
 
@@ -150,6 +151,7 @@ def sales_trend(orders: DataFrame, as_of: _dt.date = AS_OF, days: int = 90, wind
     average; the flag is raised when its absolute value exceeds
     ``threshold_pct`` percent.
     """
+    as_of = run_day(as_of)
     spark = orders.sparkSession
     first = as_of - _dt.timedelta(days=days - 1)
     daily = daily_totals(orders, first, as_of, completed_status, day="sales_date")
@@ -238,7 +240,7 @@ def store_wide_totals_report(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def gap_filled_daily_revenue_report(spark: SparkSession, store_dir: str) -> DataFrame:
-    return gap_filled_daily_revenue(load_table(spark, store_dir, "shop_orders"))
+    return gap_filled_daily_revenue(load_table(spark, store_dir, "shop_orders"), end=AS_OF)
 
 
 def weekly_sales_report_report(spark: SparkSession, store_dir: str) -> DataFrame:

@@ -14,14 +14,17 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlens.functions import is_completed, money_total, month_of
 from orderlens.operators import top_per_group
-from orderlens.schema import COMPLETED, LINE_MONEY, LINE_MONEY_SUM
+from orderlens.schema import COMPLETED, LINE_MONEY, LINE_MONEY_SUM, MONEY_SUM
 from orderlens.session import checkpoint_dir
 from orderlens.sinks.layout import empty_partition
 
 TOP_K = 10
+MONTHLY_SALES = T.StructType([T.StructField("month", T.DateType()), T.StructField("total_orders", T.LongType()),
+                              T.StructField("total_revenue", MONEY_SUM), T.StructField("distinct_customers", T.LongType())])
 
 
 def _completed_in_months(orders: DataFrame, months: Iterable[_dt.date] | None,

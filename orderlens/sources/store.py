@@ -70,9 +70,15 @@ def conform(df: DataFrame, schema: T.StructType, table: str = "table") -> DataFr
 
 
 def load_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one table of a store folder with its fixed schema."""
+    """Read one table with its fixed schema, from a store folder or a database.
+
+    A ``base_dir`` that starts with ``jdbc:`` is the URL of a database that holds the table.
+    """
     if name not in TABLES:
         raise KeyError(f"unknown table {name!r}; known: {sorted(TABLES)}")
+    if base_dir.startswith("jdbc:"):
+        from orderlens.sources.jdbc import read_jdbc_table  # that module needs this one
+        return read_jdbc_table(spark, name, base_dir)
     return conform(spark.read.parquet(table_path(base_dir, name)), TABLES[name], name)
 
 

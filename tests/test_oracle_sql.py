@@ -2,8 +2,9 @@
 
 import pytest
 
-from orderlens.plans import (cohorts, customers, feed, inventory, products, quality,
-                             reference_sql, sales)
+from orderlens import migration
+from orderlens.plans import (baskets, cohorts, customers, feed, fulfilment, inventory, products,
+                             quality, reconciliation, reference_sql, sales)
 from orderlens.streaming import feed_streams
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
@@ -42,6 +43,10 @@ REPORTS = {
     "monthly_product_revenue_pivot": products.monthly_product_revenue_pivot_report,
     "inventory_status": inventory.inventory_status_report,
     "category_inventory_cover": inventory.category_inventory_cover_report,
+    "frequently_bought_together": baskets.frequently_bought_together_report,
+    "order_fulfilment_times": fulfilment.order_fulfilment_times_report,
+    "revenue_reconciliation": reconciliation.revenue_reconciliation_job,
+    "migrate_store_schema": migration.migrate_store_schema_job,
     "audit_constraints": quality.audit_constraints_report,
     "duplicate_emails": quality.duplicate_emails_report,
     "orphan_order_items": quality.orphan_order_items_report,
@@ -76,7 +81,7 @@ def test_product_performance_distributed_rank_matches_sql(spark, sf001):
     from orderlens.sources import load_table
     df = products.product_performance(load_table(spark, sf001, "shop_order_items"),
                                       load_table(spark, sf001, "shop_orders"),
-                                      load_table(spark, sf001, "shop_products"))
+                                      load_table(spark, sf001, "shop_products"), products.AS_OF)
     cols, expected = duck_rows(sf001, reference_sql("product_performance"))
     assert_same_rows(spark_rows(df), expected, cols)
 
@@ -85,7 +90,7 @@ def test_inventory_distributed_numbering_matches_sql(spark, sf001):
     from orderlens.sources import load_table
     df = inventory.inventory_status(load_table(spark, sf001, "shop_products"),
                                     load_table(spark, sf001, "shop_order_items"),
-                                    load_table(spark, sf001, "shop_orders"))
+                                    load_table(spark, sf001, "shop_orders"), inventory.AS_OF)
     cols, expected = duck_rows(sf001, reference_sql("inventory_status"))
     assert_same_rows(spark_rows(df), expected, cols)
 

@@ -35,20 +35,27 @@ def test_json_export_keeps_nulls_numbers_and_earlier_runs(spark, sf001, scratch_
 
 
 def test_cohort_export_job_reads_back_the_report(spark, sf001, scratch_dir):
-    got = jobs.cohort_export_job(spark, sf001, base=scratch_dir)
+    got = jobs.cohort_export_job(spark, sf001, end=cohorts.COHORT_END, run_ts=RUN, base=scratch_dir)
     assert os.path.isdir(os.path.join(scratch_dir, "cohort_20241201_080000"))
     cols, want = duck_rows(sf001, reference_sql("cohort_retention"))
     assert_same_rows(spark_rows(got), want, cols)
 
 
 def test_csv_export_round_trip(spark, sf001, scratch_dir):
-    got = jobs.low_stock_alert_job(spark, sf001, base=scratch_dir)
+    got = jobs.low_stock_alert_job(spark, sf001, dt.date(2024, 11, 30), RUN, scratch_dir)
     header = open(glob.glob(f"{scratch_dir}/low_stock_20241201_080000/part-*")[0]).readline()
     assert header.strip().split(",")[0] == "product_id"
     cols, want = duck_rows(sf001, reference_sql("low_stock_alert"))
     assert_same_rows(spark_rows(got), want, cols)
 
 
+def test_csv_keeps_line_breaks_quotes_and_empty_text(spark, scratch_dir):
+    texts = ["two\nlines", "a\r\nb", 'say "hi", twice', "", None, " spaced ", "\\", '\\"', "\\N", "null", ",", "\n"]
+    rows = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "id int, name string").repartition(2)
+    result = exports.export_csv(rows, scratch_dir, "texts", RUN)
+    assert_same_rows(spark_rows(exports.read_csv_export(spark, result.path, rows.schema)), spark_rows(rows))
+
+
 def test_observed_count_needs_no_second_pass(spark, scratch_dir):
     df = spark.range(1234)
     counted, obs = exports.observed(df)
@@ -144,6 +151,8 @@ def test_replacing_one_month_leaves_the_others(spark, sf001, scratch_dir):
     assert layout.orders_in_months(spark, path, month, month).count() == 0
     assert_same_rows(spark_rows(layout.read_orders_by_month(spark, path).filter(other)),
                      spark_rows(stored.filter(other)))
+    # Any other reader of the files finds the orders and nothing else.
+    assert spark.read.parquet(path).count() == stored.filter(other).count()
 
 
 def test_rollup_refresh_equals_rebuild(spark, sf001, scratch_dir):

@@ -2,12 +2,13 @@
 
 import os
 import uuid
+from collections import Counter
 
 import pytest
 
 from orderlens.schema import ORDERS
 from orderlens.sources import SchemaMismatch, conform, load_store_tables, store_table_overview
-from orderlens.sources.jdbc import read_jdbc_table
+from orderlens.sources.jdbc import even_ranges, read_jdbc_table
 from orderlens.sources.lenient import read_lenient
 from tests.compare import assert_same_rows, spark_rows
 
@@ -64,5 +65,27 @@ def test_jdbc_reads_in_parallel_ranges(spark, sf0001):
     (orders.write.format("jdbc").option("url", url).option("dbtable", "shop_orders")
      .option("driver", driver).mode("overwrite").save())
     back = read_jdbc_table(spark, "shop_orders", url, "id", 3, {"driver": driver})
-    assert back.rdd.getNumPartitions() == 3
+    sizes = back.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert max(sizes) <= -(-orders.count() // 3)
     assert_same_rows(spark_rows(back), spark_rows(orders))
+    # The same table by its location, as every job names it.
+    spark.conf.set("spark.orderlens.jdbc.driver", driver)
+    try:
+        assert_same_rows(spark_rows(load_table(spark, url, "shop_orders")), spark_rows(orders))
+    finally:
+        spark.conf.unset("spark.orderlens.jdbc.driver")
+
+
+@pytest.mark.parametrize("ids", [range(1000), [2 ** i for i in range(60)], [5], [*range(300), *range(10 ** 12, 10 ** 12 + 700)]])
+def test_ranges_hold_even_shares_of_uneven_ids(ids):
+    ids = sorted(ids)
+
+    def counts(start, end, width):
+        found = Counter((i - start) // width for i in ids if start <= i < end)
+        assert len(found) <= 200
+        return found
+
+    bounds = even_ranges(counts, ids[0], ids[-1] + 1, 7)
+    held = [sum(a <= i < b for i in ids) for a, b in zip(bounds, bounds[1:])]
+    assert sum(held) == len(ids) and max(held) <= -(-len(ids) // 7)
+    assert len(held) <= 14
