@@ -1,17 +1,25 @@
 """Quality classifier: perplexity under an n-gram model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model over pairs of words.  It holds
-every word and every pair of all trusted documents, so its tables grow with the corpus and
-stay dealt out over the cluster.  Each document's words and pairs are counted first and
-then joined to these tables; the log-probability of a text is a sum over its joined rows.
+The model is an interpolated modified Kneser-Ney model over pairs of words.  It counts
+every word and every pair of all trusted documents, so it grows with the corpus and never
+lies in one place:
+
+1. Documents are packed into blocks: the different words of a block as hashes, and its texts as
+   places in that list.  Later steps read the blocks and not the texts.
+2. Each block sends, by hash range, its different pairs and how often its trusted texts hold
+   them.  A range adds up all blocks and answers each in the order that it asked.
+3. From these counts come those of single words: how many words each one follows, and
+   how often and how evenly others follow it.  They are added up by hash range in the same way.
+4. Each block then holds all that its documents need, and their log-probabilities are sums over it.
+
+What is sent are sorted hashes as differences, a few bytes for each different pair of a block.
 
 A trusted document is scored as if its own words had not been counted.  Otherwise it would
 find all its rare words in the model, and its perplexity would say nothing about new text.
 
-A document is kept when its perplexity is within the quantile that trusted documents of
-its language and length reach, and when it has no word or pair that marks rejected documents.  A few
-insults in a long fluent text hardly move its mean, so they are looked for by themselves:
-they stand in several documents labelled as bad or toxic and are rare in trusted text.
+A few insults in a long fluent text hardly move its perplexity.  So a document is also
+rejected for a word that marks rejected documents: one that stands in several documents labelled as
+bad or toxic and is rare in trusted text.  Each document's ``marked`` tells which of the two it was.
 """
 
 from __future__ import annotations
@@ -20,18 +28,25 @@ import uuid
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import zstandard
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.tables import ROWS_AT_ONCE, read_table, stored
-from orderlens.session import checkpoint_dir
 
 QUANTILE = 0.99
 LEAST_TRUSTED = 20  # trusted documents that a length needs for a threshold of its own
-MARKING_DOCS = 5  # rejected documents that a marking word or pair stands in, at least
+MARKING_DOCS = 5  # rejected documents that a marking word stands in, at least
 MARKING_RATIO = 10  # how much more common it is there than in trusted documents
 
+BLOCK_WORDS = 1 << 20
+RANGE_WORDS = 2 << 20  # words of the corpus whose pairs go to one hash range
+SPARE_BITS = 16  # a pair's hash has so many bits more than it takes to number all words
+TRUSTED, REJECTED = 1, 2
+
 EDGE = np.uint64(0x9E3779B97F4A7C15)  # stands before and after each text
 TURN = 21  # bits by which the first word of a pair is rotated
 SPACE, LETTER, SINGLE = 0, 1, 2
@@ -78,148 +93,288 @@ def word_hashes(texts: list[str | None], kinds: np.ndarray) -> tuple[np.ndarray,
     return np.insert(words, np.cumsum(sizes), EDGE), np.repeat(np.arange(len(texts)), sizes + 1)
 
 
-def _before(words: np.ndarray) -> np.ndarray:
-    return np.concatenate([[EDGE], words[:-1]])
+BLOCK = "block long, ids array<long>, langs array<string>, chars array<long>, sizes array<int>, words binary, places binary"
 
 
-def _counted(*columns: np.ndarray) -> list[np.ndarray]:
-    """The different rows of the columns, and how often each occurs."""
-    order = np.lexsort(columns)
-    columns = [column[order] for column in columns]
-    new = np.ones(len(order), dtype=bool)
-    new[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
-    starts = np.flatnonzero(new)
-    return [*(column[starts] for column in columns), np.diff(starts, append=len(order))]
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers, byte by byte of their size, compressed."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
 
 
-def count_pairs(texts: DataFrame) -> DataFrame:
-    """``before``, ``word`` and ``n`` over all whole texts of the one column."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = _kinds()
-        for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                words, _ = word_hashes(batch.column(0).slice(start, ROWS_AT_ONCE).to_pylist(), kinds)
-                before, word, n = _counted(_before(words), words)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(before.view(np.int64)), pa.array(word.view(np.int64)), pa.array(n)], ["before", "word", "n"])
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), dtype=np.uint8).reshape(size, -1)
+    return np.ascontiguousarray(planes.T).reshape(-1).view(kind)
+
+
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted hashes as differences."""
+    return _packed(np.diff(keys, prepend=np.uint64(0)))
 
-    return texts.mapInArrow(run, "before long, word long, n long").groupBy("before", "word").agg(F.sum("n").alias("n"))
 
+def _unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data, np.uint64), dtype=np.uint64)
 
-def document_grams(docs: DataFrame) -> DataFrame:
-    """``row``, ``gram`` and ``own``: how often each word and each pair occurs in each text."""
+
+def pack_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """Blocks of whole documents, from ``doc_id``, ``lang`` and ``text``.
+
+    ``sizes`` counts each document's words and the edge after it.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = _kinds()
+        kinds, number, held = _kinds(), TaskContext.get().partitionId() << 32, []
+
+        def packed() -> pa.RecordBatch:
+            words, places, counts = np.unique(np.concatenate([part[3] for part in held]), return_inverse=True, return_counts=True)
+            # Frequent words get small numbers, which compress well.
+            order = np.argsort(-counts, kind="stable")
+            rank = np.empty(len(order), dtype=np.uint32)
+            rank[order] = np.arange(len(order), dtype=np.uint32)
+            columns = [[value for part in held for value in part[i]] for i in range(3)]
+            return pa.RecordBatch.from_arrays(
+                [pa.array([number]), pa.array([columns[0]], pa.list_(pa.int64())), pa.array([columns[1]], pa.list_(pa.string())),
+                 pa.array([columns[2]], pa.list_(pa.int64())), pa.array([np.concatenate([part[4] for part in held])], pa.list_(pa.int32())),
+                 pa.array([_packed(words[order])]), pa.array([_packed(rank[places])])],
+                ["block", "ids", "langs", "chars", "sizes", "words", "places"])
+
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(start, ROWS_AT_ONCE)
-                words, owners = word_hashes(part.column(1).to_pylist(), kinds)
-                before = _before(words)
-                found = np.bincount(owners)[owners] > 1  # a text without words has its edge only
-                words, before, owners = words[found], before[found], owners[found]
-                pairs = (before << np.uint64(TURN) | before >> np.uint64(64 - TURN)) ^ words
-                for grams in (words, pairs):
-                    gram, owner, own = _counted(grams, owners)
-                    yield pa.RecordBatch.from_arrays(
-                        [part.column(0).take(pa.array(owner)), pa.array(gram.view(np.int64)), pa.array(own.astype(np.int32))],
-                        ["row", "gram", "own"])
-
-    return docs.mapInArrow(run, "row long, gram long, own int")
-
-
-def _discount(counts: DataFrame, column: str) -> Column:
-    """The three discounts of the modified form; half a count where too few are rare to estimate one."""
-    of_counts = {row[0]: row[1] for row in counts.where(F.col(column) <= 4).groupBy(column).count().collect()}
-    n1, n2, n3, n4 = (of_counts.get(n, 0) for n in (1, 2, 3, 4))
-    share = n1 / (n1 + 2 * n2) if n1 and n2 else 0.5
-    discounts = [k - (k + 1) * share * more / here if here and more else 0.5 * k
-                 for k, here, more in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
-    one, two, more = (min(max(d, 0.05), k - 0.05) for k, d in enumerate(discounts, 1))
-    return F.when(F.col(column) == 1, one).when(F.col(column) == 2, two).otherwise(more)
-
-
-def _written(frame: DataFrame) -> DataFrame:
-    """The same rows from compressed files in the shared checkpoint folder."""
-    path = f"{checkpoint_dir(frame.sparkSession)}/ngrams-{uuid.uuid4().hex}"
-    frame.write.parquet(path)
-    return frame.sparkSession.read.parquet(path)
-
-
-def language_model(pairs: DataFrame) -> tuple[DataFrame, float]:
-    """``gram``, ``seen``, ``gain`` and ``weight`` of each word and pair, and the probability of an unknown word.
-
-    A word's probability after another is that of an unknown word, times ``1 + gain`` of the
-    word, times ``exp(weight)`` of the word before, times ``1 + gain`` of the pair.  What the
-    model does not hold has gain and weight 0, so a text needs only the rows it finds.
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE // 5):
+                part = batch.slice(start, ROWS_AT_ONCE // 5)
+                ids, langs, texts = (column.to_pylist() for column in part.columns)
+                words, owners = word_hashes(texts, kinds)
+                held.append((ids, langs, [len(text or "") for text in texts], words,
+                             np.bincount(owners, minlength=len(texts)).astype(np.int32)))
+                if sum(len(piece[3]) for piece in held) >= block_words:
+                    yield packed()
+                    held, number = [], number + 1
+        if held:
+            yield packed()
+
+    return docs.mapInArrow(run, BLOCK)
+
+
+class Block:
+    """The words and pairs of one block's documents."""
+
+    def __init__(self, row: dict, bits: int):
+        self.hashes = _unpacked(row["words"], np.uint64)
+        self.words = _unpacked(row["places"], np.uint32).astype(np.int64)
+        sizes = np.array(row["sizes"], dtype=np.int64)
+        self.n_docs, self.sizes = len(sizes), sizes
+        self.docs = np.repeat(np.arange(len(sizes)), sizes)
+        edge = self.words[-1]  # each document ends in one
+        self.before = np.concatenate([[edge], self.words[:-1]])
+        self.said = sizes[self.docs] > 1  # a document without words has its edge only
+        v, w = self.hashes[self.before], self.hashes[self.words]
+        turned = v << np.uint64(21) | v >> np.uint64(43)
+        self.keys, self.first, self.pairs = np.unique(_mixed(turned ^ w) >> np.uint64(64 - bits), return_index=True, return_inverse=True)
+        labels = np.zeros(len(sizes), dtype=np.int8)
+        for label in row.get("labels") or []:
+            labels[label["place"]] = label["label"]
+        self.labels = labels
+
+    def in_docs(self, label: int) -> np.ndarray:
+        return (self.labels == label)[self.docs] & self.said
+
+    def once_per_doc(self, items: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The different (document, item) among the chosen words: their code, how often, and each word's place in them."""
+        codes, places, counts = np.unique(self.docs[chosen] * (int(items.max(initial=0)) + 1) + items[chosen],
+                                          return_inverse=True, return_counts=True)
+        return codes % (int(items.max(initial=0)) + 1), counts, places
+
+
+def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows as Python values, so that one block at a time is in memory."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
+def _by_range(block: int, keys: np.ndarray, values: np.ndarray, ranges: int, bits: int) -> pa.RecordBatch:
+    """What a block sends: its sorted ``keys`` and a row of ``values`` for each, cut by hash range."""
+    bounds = np.array([-(-(i << bits) // ranges) for i in range(1, ranges)], dtype=np.uint64)
+    cuts = np.searchsorted(keys, bounds)
+    rows = [(place, block, _packed_keys(part), _packed(np.ascontiguousarray(value).astype(np.int32).reshape(-1)))
+            for place, (part, value) in enumerate(zip(np.split(keys, cuts), np.split(values, cuts, axis=1))) if len(part)]
+    return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(
+        zip(*rows), [pa.int64(), pa.int64(), pa.binary(), pa.binary()])], ["range", "block", "keys", "values"])
+
+
+ASKED = "range long, block long, keys binary, values binary"
+
+
+def _totals(group: pd.DataFrame) -> pd.DataFrame:
+    """For each key that a block sent, the sums of all blocks' values, and whether this block is the first to have it.
+
+    ``spread`` tells once per range how many keys have 1, 2, 3 and 4 as their first sum, how many have any, and their total.
     """
-    # A word counts by the different words before it.
-    words = _written(pairs.groupBy("word").agg(F.sum("n").alias("seen"), F.count("*").alias("kinds")))
-    by_kinds = _discount(words, "kinds")
-    n_words, n_pairs, left = words.agg(F.count("*"), F.sum("kinds"), F.sum(by_kinds)).first()
-    if not n_words:
-        return words.select(F.col("word").alias("gram"), "seen", F.lit(0.0).alias("gain"), F.lit(0.0).alias("weight")), 1.0
-    unknown = left / n_pairs / (n_words + 1)
-    contexts = pairs.groupBy(F.col("before").alias("word")).agg(
-        F.sum("n").alias("total"), F.sum(_discount(pairs, "n")).alias("left"))
-    # Each word also stands before another one or the edge, so the inner join loses none.
-    words = _written(words.join(contexts, "word").select(
-        "word", "seen", "left", ((F.col("kinds") - by_kinds) / n_pairs / unknown).alias("gain"),
-        F.log(F.col("left") / F.col("total")).alias("weight")))
-    gain = (F.col("n") - _discount(pairs, "n")) / (F.col("left") * unknown * (1 + F.col("gain")))
-    joined = (pairs.join(words.select(F.col("word").alias("before"), "left"), "before")
-              .join(words.select("word", "gain"), "word"))
-    turned = F.shiftleft("before", TURN).bitwiseOR(F.shiftrightunsigned("before", 64 - TURN)).bitwiseXOR(F.col("word"))
-    return words.select(F.col("word").alias("gram"), "seen", "gain", "weight").union(
-        joined.select(turned.alias("gram"), F.col("n").alias("seen"), gain.alias("gain"), F.lit(0.0).alias("weight"))), unknown
-
-
-def with_marks(model: DataFrame, rejected: DataFrame, n_trusted: int, n_rejected: int) -> DataFrame:
-    """The model with ``marks``: whether a word or pair tells the rejected texts (``row``, ``text``) from trusted ones."""
-    found = document_grams(rejected).groupBy("gram").agg(F.count("*").alias("n_docs")).where(F.col("n_docs") >= MARKING_DOCS)
-    usual = MARKING_RATIO * (1 + F.coalesce("seen", F.lit(0))) * n_rejected
-    return _written(model.join(found, "gram", "full").withColumn(
-        "marks", F.coalesce(F.col("n_docs") * n_trusted > usual, F.lit(False))).drop("n_docs"))
-
-
-def perplexities(docs: DataFrame, trusted: DataFrame, model: DataFrame, unknown: float) -> DataFrame:
-    """``doc_id``, ``lang``, ``n_chars``, ``size``, ``trusted``, ``marked`` and ``perplexity`` (null without words) of whole texts."""
-    # Rows with equal id and text share a key: their sums and counts grow alike, and the mean stays.
-    row = F.xxhash64("doc_id", "text").alias("row")
-    others = 1 - F.col("own") / F.col("seen")  # share of the count that is not the text's own
-    sums = stored(document_grams(docs.select(row, "text")).join(model, "gram", "left").groupBy("row").agg(
-        # Each word is counted once by itself and once in a pair.
-        (F.sum("own") / 2).alias("n"),
-        F.coalesce(F.max("marks"), F.lit(False)).alias("marked"),
-        F.sum(F.col("own") * (F.log1p("gain") + F.col("weight"))).alias("by_all"),
-        F.sum(F.when(others > 0, F.col("own") * (F.log1p(F.col("gain") * others) + F.col("weight")))).alias("by_others")))
-    known = F.coalesce(F.when(F.col("trusted"), F.col("by_others")).otherwise(F.col("by_all")), F.lit(0.0))
-    return (docs.select(row, "doc_id", "lang", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"))
-            .join(sums, "row", "left")
-            .join(trusted.select("doc_id", F.lit(True).alias("trusted")), "doc_id", "left")
-            .select("doc_id", "lang", "n_chars", F.coalesce("trusted", F.lit(False)).alias("trusted"),
-                    F.coalesce("marked", F.lit(False)).alias("marked"),
-                    F.floor(F.log2("n")).cast("int").alias("size"),  # each holds texts up to twice as long as the one before
-                    F.exp(-known / F.col("n") - float(np.log(unknown))).alias("perplexity")))
+    keys = [_unpacked_keys(data) for data in group["keys"]]
+    values = np.concatenate([_unpacked(data, np.int32).reshape(-1, len(part)) for data, part in zip(group["values"], keys)], axis=1)
+    cuts, every = np.cumsum([len(part) for part in keys])[:-1], np.concatenate(keys)
+    order = np.argsort(every, kind="stable")
+    heads = np.concatenate([[True], every[order][1:] != every[order][:-1]])
+    sums = np.add.reduceat(values[:, order].astype(np.int64), np.flatnonzero(heads), axis=1)
+    back = np.empty(len(order), dtype=np.int64)
+    back[order] = np.cumsum(heads) - 1
+    first = np.zeros(len(order), dtype=bool)
+    first[order[heads]] = True
+    leading = sums[0]
+    spread = [*(int((leading == n).sum()) for n in (1, 2, 3, 4)), int((leading > 0).sum()), int(leading.sum())]
+    return pd.DataFrame({
+        "block": group["block"], "range": group["range"],
+        "sums": [_packed(np.ascontiguousarray(part).reshape(-1)) for part in np.split(sums[:, back], cuts, axis=1)],
+        "first": [_packed(part.view(np.uint8)) for part in np.split(first, cuts)],
+        "spread": [spread, *[None] * (len(group) - 1)]})
+
+
+def _answered(asked: DataFrame, name: str) -> tuple[DataFrame, list[int]]:
+    """The answers per block as the column ``name``, and the spread over all ranges."""
+    sums = stored(asked.groupBy("range").applyInPandas(_totals, "block long, range long, sums binary, first binary, spread array<long>"))
+    spread = sums.where(F.col("spread").isNotNull()).agg(*[F.sum(F.col("spread")[i]) for i in range(6)]).first()
+    return sums.groupBy("block").agg(F.collect_list(F.struct("range", "sums", "first")).alias(name)), [n or 0 for n in spread]
+
+
+def _read_answer(answers: list[dict], columns: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sums and first flags in the order of the block's keys."""
+    answers = sorted(answers, key=lambda answer: answer["range"])
+    return (np.concatenate([_unpacked(answer["sums"], np.int64).reshape(columns, -1) for answer in answers], axis=1),
+            np.concatenate([_unpacked(answer["first"], np.uint8) for answer in answers]).astype(bool))
+
+
+class Discounts:
+    """What is taken off a count of 1, 2 and 3 or more, from how many counts are 1, 2, 3 and 4."""
+
+    def __init__(self, spread: list[int]):
+        n1, n2, n3, n4, self.n, self.total = spread
+        share = n1 / (n1 + 2 * n2) if n1 and n2 else 0.5
+        found = [k - (k + 1) * share * more / here if here and more else 0.5 * k for k, here, more in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
+        self.values = np.array([0.0, *(min(max(d, 0.05), k - 0.05) for k, d in enumerate(found, 1))])
+        self.left = float(self.values[1:] @ [n1, n2, self.n - n1 - n2])
+
+    def off(self, counts: np.ndarray) -> np.ndarray:
+        counts = np.maximum(0, counts)
+        return counts - self.values[np.minimum(counts, 3)]
+
+
+WORD_COLUMNS = 6  # words before it, times followed, by followers seen once, twice, more often; rejected documents
+
+
+def _word_values(block: Block, totals: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The block's share of each word's counts; a pair counts in the first block that has it."""
+    owned = np.flatnonzero(first & (totals > 0))
+    v, w, n = block.before[block.first[owned]], block.words[block.first[owned]], totals[owned]
+    size = len(block.hashes)
+    rejected, _, _ = block.once_per_doc(block.words, block.in_docs(REJECTED))
+    return np.stack([np.bincount(w, minlength=size), np.bincount(v, weights=n, minlength=size).astype(np.int64),
+                     *(np.bincount(v[chosen], minlength=size) for chosen in (n == 1, n == 2, n >= 3)), np.bincount(rejected, minlength=size)])
+
+
+def log_probabilities(block: Block, totals: np.ndarray, words: np.ndarray, pairs: Discounts, single: Discounts) -> np.ndarray:
+    """Of each word of the block after the word before it; without what its own document counts, if that is trusted."""
+    kinds, followed, once, twice, more, _ = words
+    counts, times = totals[block.pairs], followed[block.before]
+    follows = kinds[block.words]
+    trusted = block.in_docs(TRUSTED)
+    if trusted.any():
+        _, own, places = block.once_per_doc(block.pairs, trusted)
+        # Pairs that no other document has do not speak for their second word.
+        alone = own[places] == counts[trusted]
+        _, heads = np.unique(places, return_index=True)
+        _, _, of_word = block.once_per_doc(block.words, trusted)
+        lost = np.bincount(of_word[heads], weights=alone[heads], minlength=int(of_word.max()) + 1).astype(np.int64)
+        _, own_before, before = block.once_per_doc(block.before, trusted)
+        counts[trusted] -= own[places]
+        times[trusted] -= own_before[before]
+        follows[trusted] -= lost[of_word]
+    unknown = single.left / max(1, single.total) / (single.n + 1) if single.n else 1.0
+    alone = single.off(follows) / max(1, single.total) + unknown
+    every = np.maximum(1, followed[block.before])
+    spared = (pairs.values[1] * once + pairs.values[2] * twice + pairs.values[3] * more)[block.before] / every
+    together = pairs.off(counts) / np.maximum(1, times) + spared * alone
+    return np.log(np.where(times > 0, together, alone))
+
+
+def perplexities(docs: DataFrame, labels: DataFrame, block_words: int = BLOCK_WORDS, range_words: int = RANGE_WORDS) -> DataFrame:
+    """``doc_id``, ``lang``, ``n_chars``, ``size``, ``trusted``, ``marked`` and ``perplexity`` (null without words) of whole texts.
+
+    ``labels`` holds ``doc_id`` and ``label``, one row each.
+    """
+    spark, name = docs.sparkSession, f"word_blocks_{uuid.uuid4().hex}"
+    packed = pack_blocks(docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("text").cast("string")), block_words)
+    # Answers are joined to the blocks again and again; as a bucketed table, these stay where they are.
+    packed.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block").sortBy("block").saveAsTable(name)
+    try:
+        return stored(_scored_blocks(spark.table(name), labels, range_words))
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def _scored_blocks(blocks: DataFrame, labels: DataFrame, range_words: int) -> DataFrame:
+    n_words = blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, n: a + n))).first()[0] or 0
+    ranges, bits = 1 + n_words // range_words, min(64, SPARE_BITS + n_words.bit_length())
+    # Labels grow with the corpus, so they are merged and not broadcast, whatever their size.
+    placed = blocks.select("block", F.posexplode("ids").alias("place", "doc_id")).join(labels.hint("merge"), "doc_id")
+    found = stored(placed.groupBy("block").agg(F.collect_list(F.struct("place", "label")).alias("labels")))
+    texts = blocks.join(found.hint("merge"), "block", "left")
+
+    def ask_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _one_by_one(batches):
+            block = Block(row, bits)
+            counts = np.bincount(block.pairs[block.in_docs(TRUSTED)], minlength=len(block.keys))
+            yield _by_range(row["block"], block.keys, counts[None, :], ranges, bits)
+
+    pair_answers, pair_spread = _answered(texts.mapInArrow(ask_pairs, ASKED), "pairs")
+    texts = texts.join(pair_answers.hint("merge"), "block")
+
+    def ask_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _one_by_one(batches):
+            block = Block(row, bits)
+            sums, first = _read_answer(row["pairs"], 1)
+            order = np.argsort(block.hashes)
+            yield _by_range(row["block"], block.hashes[order], _word_values(block, sums[0], first)[:, order], ranges, 64)
+
+    word_answers, word_spread = _answered(texts.mapInArrow(ask_words, ASKED), "singles")
+    pairs, single = Discounts(pair_spread), Discounts(word_spread)
+    n_trusted, n_rejected = (labels.where(F.col("label") == label).count() for label in (TRUSTED, REJECTED))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _one_by_one(batches):
+            block = Block(row, bits)
+            sums, order = _read_answer(row["singles"], WORD_COLUMNS)[0], np.argsort(block.hashes)
+            words = np.empty_like(sums)
+            words[:, order] = sums
+            logs = log_probabilities(block, _read_answer(row["pairs"], 1)[0][0], words, pairs, single)
+            # A word is followed by another or by an edge, so that is how often trusted texts hold it.
+            marks = (words[5] >= MARKING_DOCS) & (words[5] * n_trusted > MARKING_RATIO * (1 + words[1]) * n_rejected)
+            said = block.sizes > 1
+            mean = np.bincount(block.docs, weights=logs, minlength=block.n_docs) / block.sizes
+            marked = np.bincount(block.docs, weights=marks[block.words] & block.said, minlength=block.n_docs) > 0
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(row["ids"], pa.int64()), pa.array(row["langs"], pa.string()), pa.array(row["chars"], pa.int64()),
+                 pa.array(np.where(said, np.log2(np.maximum(1, block.sizes)), 0).astype(np.int32)), pa.array(block.labels == TRUSTED),
+                 pa.array(marked), pa.array(np.exp(-mean), mask=~said)],
+                ["doc_id", "lang", "n_chars", "size", "trusted", "marked", "perplexity"])
+
+    return texts.join(word_answers.hint("merge"), "block").mapInArrow(
+        score, "doc_id long, lang string, n_chars long, size int, trusted boolean, marked boolean, perplexity double")
 
 
 def classify_quality(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE) -> DataFrame:
-    """Perplexity, threshold and ``kept`` per document.
+    """Perplexity, threshold, ``marked`` and ``kept`` per document.
 
     Trusted are the labelled documents of good quality that are not toxic.  The perplexity
     of short texts varies more, so each length of a language has its own threshold.  Lengths
     with few trusted documents take the threshold of the language, and languages without
     any that of all.  Texts without words are kept, and without trusted documents there is
-    no threshold.
+    no threshold.  A document labelled twice counts as rejected if one label says so; an empty
+    table gives no rows.
     """
     good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
-    trusted = stored(labels.where(good).select("doc_id").distinct())
-    rejected = stored(labels.where((F.col("quality") == 0) | (F.col("toxic") == 1)).select("doc_id").distinct())
-    # Labels grow with the corpus, so they are merged and not broadcast, whatever their size.
-    texts = docs.select("doc_id", "text").join(trusted.hint("merge"), "doc_id", "left_semi")
-    model, unknown = language_model(_written(count_pairs(texts.select("text"))))
-    bad = docs.select("doc_id", "text").join(rejected.hint("merge"), "doc_id", "left_semi")
-    model = with_marks(model, bad.select(F.xxhash64("doc_id", "text").alias("row"), "text"), trusted.count(), rejected.count())
-    scored = stored(perplexities(docs, trusted.hint("merge"), model, unknown))
+    bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
+    label = F.when(bad, REJECTED).when(good, TRUSTED)
+    known = stored(labels.where(label.isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max(label).alias("label")))
+    scored = perplexities(docs, known)
     reached = scored.where(F.col("trusted") & F.col("perplexity").isNotNull())
     limit = F.percentile_approx("perplexity", quantile, 10_000)
     overall = reached.agg(limit).first()[0]
@@ -230,7 +385,7 @@ def classify_quality(docs: DataFrame, labels: DataFrame, quantile: float = QUANT
         limit.alias("of_size"), F.count("*").alias("n")).where(F.col("n") >= LEAST_TRUSTED).drop("n"))
     threshold = F.coalesce("of_size", "of_lang", F.lit(overall).cast("double"))
     return scored.join(by_size, ["lang", "size"], "left").join(by_lang, "lang", "left").select(
-        "doc_id", "lang", "n_chars", "perplexity", threshold.alias("threshold"),
+        "doc_id", "lang", "n_chars", "perplexity", threshold.alias("threshold"), "marked",
         (~F.col("marked") & F.coalesce(F.col("perplexity") <= threshold, F.lit(True))).alias("kept"))
 
 

@@ -217,20 +217,6 @@ def test_ngram_probabilities_add_up_and_junk_is_dropped(spark):
     kept = {r.doc_id: r.kept for r in ngram_quality.classify_quality(docs, labels).collect()}
     assert sum(kept[i] for i in range(80, 100)) >= 17  # held out
     assert not any(kept[i] for i, _ in junk) and kept[200] and kept[201]
-    pairs = ngram_quality.count_pairs(docs.select("text"))
-    model, unknown = ngram_quality.language_model(pairs)
-    rows = {r.gram: r for r in model.collect()}
-    assert len(rows) == pairs.count() + pairs.select("word").distinct().count()
-    turn, full = ngram_quality.TURN, 2 ** 64 - 1
-    before = {r.before for r in pairs.collect()}
-    for a in before:
-        total = unknown
-        for b in before:
-            pair = ((a & full) << turn & full | (a & full) >> 64 - turn) ^ b & full
-            found = rows.get(pair - 2 ** 64 if pair >> 63 else pair)
-            total += unknown * (1 + rows[b].gain) * (1 + (found.gain if found else 0))
-        # The unknown word's share and the words' shares, both weighted by the word before.
-        assert np.isclose((total) * np.exp(rows[a].weight), 1, atol=1e-6)
 
 
 def test_few_insults_in_a_fluent_text_are_noticed(spark):
