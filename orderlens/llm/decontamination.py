@@ -17,7 +17,7 @@ from collections import defaultdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.tables import map_rows, read_table, stored, without
+from orderlens.llm.tables import drop_rows, map_rows, read_table, stored
 
 WINDOW = 13
 SLICE_BYTES = 16 << 20
@@ -131,24 +131,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, **columns: str) -> Data
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without those that are contaminated."""
-    return without(docs, contamination(docs, benchmark).where("contaminated").select("doc_id"), "doc_id")
-
-
-def cut_spans(text: str | None, index: WindowIndex) -> str | None:
-    """The text without its hit words; what stands between other words stays as it is."""
-    data = (text or "").encode()
-    runs, _ = index.hits(words_of(data))
-    if not runs:
-        return text
-    plain, ends, position = data.translate(NORMALISE), [], 0
-    for word in plain.split():
-        position = plain.index(word, position)
-        ends.append((position, position := position + len(word)))
-    kept, last = [], 0
-    for start, end in runs:
-        kept.append(data[last:ends[start][0]])
-        last = ends[end - 1][1]
-    return b"".join([*kept, data[last:]]).decode()
+    return drop_rows(docs, lambda rows, key: contamination(rows, benchmark, id_col=key).where("contaminated"))
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:

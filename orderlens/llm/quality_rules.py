@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.tables import map_rows, read_table, stored, without
+from orderlens.llm.tables import drop_rows, map_rows, read_table, stored
 
 # The most frequent function words of each supported language, lower case.
 COMMON_WORDS = {
@@ -29,6 +29,7 @@ COMMON_WORDS = {
     "es": "de la que el en y a los se del las un por con no una su para es al".split(),
 }
 N_COMMON = 20
+LEAST_LANGUAGE = 1000
 MIN_WORDS = 50
 MAX_CLASS_DISTANCE = 0.18
 MAX_WORD_DISTANCE = 0.16
@@ -118,7 +119,10 @@ def _shares(counts: Column) -> Column:
 
 
 def language_references(profiled: DataFrame) -> DataFrame:
-    """One row per supported language: its typical histograms, over all documents.
+    """One row per language: its typical histograms, over all documents.
+
+    A language needs a document in ``LEAST_LANGUAGE``, so there are no more of them than that.  One without a
+    list of common words is judged by its characters alone.
 
     Character classes take each source's median document, so a minority of junk does
     not shift them; common words take each source's totals.  Both are then averaged
@@ -130,13 +134,15 @@ def language_references(profiled: DataFrame) -> DataFrame:
     def mean(column: str, n: int) -> Column:
         return F.array(*[F.avg(F.col(column)[i]) for i in range(n)])
 
-    by_source = (profiled.where(F.col("lang").isin(*COMMON_WORDS) & (F.col("n_words") >= MIN_WORDS))
+    long_texts = profiled.where(F.col("lang").isNotNull() & (F.col("n_words") >= MIN_WORDS))
+    by_source = (long_texts
                  .withColumn("shares", _shares(F.col("classes")))
-                 .groupBy("lang", "source").agg(typical.alias("classes"), totals.alias("common"))
-                 .select("lang", _shares(F.col("classes")).alias("classes"),
+                 .groupBy("lang", "source").agg(typical.alias("classes"), totals.alias("common"), F.count("*").alias("n"))
+                 .select("lang", "n", _shares(F.col("classes")).alias("classes"),
                          _shares(F.col("common")).alias("common")))
     return by_source.groupBy("lang").agg(
-        mean("classes", len(CLASSES)).alias("ref_classes"), mean("common", N_COMMON + 1).alias("ref_common"))
+        F.sum("n").alias("n"), mean("classes", len(CLASSES)).alias("ref_classes"),
+        mean("common", N_COMMON + 1).alias("ref_common")).where(F.col("n") * LEAST_LANGUAGE >= long_texts.count()).drop("n")
 
 
 def jensen_shannon(p: Column, q: Column) -> Column:
@@ -160,7 +166,7 @@ def judge_quality(docs: DataFrame, references: DataFrame | None = None, max_clas
     long_enough = (F.col("n_words") >= MIN_WORDS) & F.col("ref_classes").isNotNull()
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     word_limit = F.sqrt(max_word_distance ** 2 + WORD_SPREAD / F.col("n_words"))
-    # The references have a row for each word list above, so they always fit a broadcast.
+    # The references have at most ``LEAST_LANGUAGE`` rows, so they always fit a broadcast.
     return (profiled.join(F.broadcast(references), "lang", "left")
             .withColumn("class_distance", F.when(
                 long_enough, jensen_shannon(_shares(F.col("classes")), F.col("ref_classes"))))
@@ -175,7 +181,7 @@ def judge_quality(docs: DataFrame, references: DataFrame | None = None, max_clas
 
 def drop_low_quality(docs: DataFrame) -> DataFrame:
     """The documents that the quality rules keep."""
-    return without(docs, judge_quality(docs).where(~F.col("kept")).select("doc_id"), "doc_id")
+    return drop_rows(docs, lambda rows, key: judge_quality(rows, id_col=key).where(~F.col("kept")))
 
 
 def quality_rules_report(spark: SparkSession, folder: str) -> DataFrame:

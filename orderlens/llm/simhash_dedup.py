@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.tables import map_rows, read_table, stored, without
+from orderlens.llm.tables import drop_rows, map_rows, read_table, stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3  # what two segments with one wildcard bit can find
@@ -210,9 +210,8 @@ def near_duplicates(docs: DataFrame, **columns: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group: the one with the smallest id."""
-    found = near_duplicates(docs)
-    return without(docs, found.where(F.col("doc_id") != F.col("component_id")).select("doc_id"), "doc_id")
+    """One document of each group: the one with the smallest id, or any one if none has an id."""
+    return drop_rows(docs, lambda rows, key: near_duplicates(rows, id_col=key).where(F.col("doc_id") != F.col("component_id")))
 
 
 def near_duplicates_report(spark: SparkSession, folder: str) -> DataFrame:

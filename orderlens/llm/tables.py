@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -70,7 +72,26 @@ def rewrite_column(frame: DataFrame, column: str,
     return frame.mapInArrow(run, frame.schema)
 
 
-def without(docs: DataFrame, removed: DataFrame, id_col: str) -> DataFrame:
-    """The documents whose id is not among ``removed``; rows without an id stay."""
-    gone = removed.select(F.col(removed.columns[0]).alias(id_col)).distinct()
-    return docs.join(gone, id_col, "left_anti").select(*docs.columns)
+def with_row_key(docs: DataFrame, name: str = "row_key") -> DataFrame:
+    """The documents with a key of their own for each row, which sorts by ``doc_id``; rows without an id come last.
+
+    Rows read from Parquet are told apart by their file and place in it.  Others are stored first, as
+    a number given on the fly could change when a task is run again.
+    """
+    no_id = F.col("doc_id").isNull().alias("no_id")
+    try:
+        return docs.withColumn(name, F.struct(no_id, "doc_id", F.xxhash64("_metadata.file_path").alias("file"), "_metadata.row_index"))
+    except AnalysisException:
+        return stored(docs.withColumn(name, F.struct(no_id, "doc_id", F.monotonically_increasing_id().alias("number"))))
+
+
+def drop_rows(docs: DataFrame, rejected: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """The documents without the rejected ones; repeated rows and rows without an id are judged like all others.
+
+    ``rejected`` gets the documents and the name of their key column, and returns the keys to drop
+    as its first column.
+    """
+    key = f"row_key_{uuid.uuid4().hex}"
+    keyed = with_row_key(docs, key)
+    gone = rejected(keyed, key)
+    return keyed.join(gone.select(F.col(gone.columns[0]).alias(key)), key, "left_anti").select(*docs.columns)

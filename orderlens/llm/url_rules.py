@@ -3,8 +3,10 @@
 URLs that the curated list decides are the labelled examples.  FP-growth finds the token
 combinations (domains, path segments, query names) that come with one verdict; rules are
 pruned by support and confidence, and those that a shorter rule already implies are
-dropped.  All other URLs are judged by these rules through an inverted index from token to
-rule: a rule fits when all its tokens are found.
+dropped.  Tokens that stand in exactly the same URLs, such as the segments of a shared path, are
+one item for the miner, as each combination of them would say the same.
+All other URLs are judged by these rules through an inverted index from token to item to
+rule: a rule fits when the URL has a token of each of its items.
 """
 
 from __future__ import annotations
@@ -55,13 +57,26 @@ def url_tokens() -> Column:
     return F.array_distinct(F.concat(domains, segments, names))
 
 
+def token_items(labelled: DataFrame) -> DataFrame:
+    """``token`` and ``item``, the first of all tokens that stand in exactly the same URLs."""
+    url = F.struct(F.monotonically_increasing_id().alias("n"))
+    places = stored(labelled.select("tokens", url.alias("url"))).select(F.explode("tokens").alias("token"), F.xxhash64("url").alias("url"))
+    # Equal sets of URLs have equal sums of hashes, and no others do by chance.
+    seen = places.groupBy("token").agg(F.count("*").alias("n"), F.sum(F.col("url").cast("decimal(38,0)")).alias("urls"),
+                                       F.bit_xor("url").alias("mixed"))
+    items = seen.groupBy("n", "urls", "mixed").agg(F.min("token").alias("item"))
+    return seen.join(items, ["n", "urls", "mixed"]).select("token", "item")
+
+
+def with_items(urls: DataFrame, items: DataFrame) -> DataFrame:
+    """Each different ``tokens`` of ``urls`` with the ``items`` that it has."""
+    return (urls.select("tokens").distinct().select("tokens", F.explode("tokens").alias("token")).join(items, "token")
+            .groupBy("tokens").agg(F.collect_set("item").alias("items")))
+
+
 def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT,
                min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """Rules (``rule_id``, ``tokens``, ``learned``, ``confidence``) from ``tokens`` and ``label``.
-
-    Their number is bounded by the support: a URL has few tokens, so few combinations can
-    occur in that share of the URLs.
-    """
+    """Rules (``rule_id``, ``tokens``, ``learned``, ``confidence``) from ``tokens`` and ``label``."""
     baskets = stored(labelled.select(
         F.array_append("tokens", F.concat(F.lit(VERDICT), "label")).alias("items")))
     found = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(
@@ -93,12 +108,15 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = CURATED, **limits: floa
     urls = (pages.select("page_id", "url").withColumn("host", _lower(_first(1))).withColumn("path", _first(2))
             .withColumn("rule", curated_rule(rules)).withColumn("label", verdicts)
             .withColumn("tokens", url_tokens()))
-    learned = stored(mine_rules(urls.where(F.col("label").isNotNull()), **limits))
+    labelled = urls.where(F.col("label").isNotNull())
+    items = stored(token_items(labelled))
+    learned = stored(mine_rules(labelled.select("tokens", "label").join(with_items(labelled, items), "tokens")
+                                .select(F.col("items").alias("tokens"), "label"), **limits))
     index = learned.select("rule_id", "learned", "confidence", F.size("tokens").alias("needed"),
                            F.explode("tokens").alias("token"))
     # Many URLs have the same tokens; each combination is matched once.
     open_urls = urls.where(F.col("label").isNull())
-    fitting = (open_urls.select("tokens").distinct().select("tokens", F.explode("tokens").alias("token"))
+    fitting = (with_items(open_urls, items).select("tokens", F.explode("items").alias("token"))
                .join(index, "token").groupBy("tokens", "rule_id")
                .agg(F.count("*").alias("n"), F.first("needed").alias("needed"),
                     F.first("confidence").alias("confidence"), F.first("learned").alias("learned"))

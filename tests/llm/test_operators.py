@@ -1,9 +1,11 @@
 """Each corpus operator against a brute-force version or an exact round trip, on small and odd rows."""
 
 import html
+import itertools
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -239,3 +241,74 @@ def test_short_texts_are_judged_too(spark):
     labels = spark.createDataFrame([(i, 1, 0) for i in range(160)], "doc_id long, quality int, toxic int")
     kept = {r.doc_id: r.kept for r in ngram_quality.classify_quality(documents(spark, [*good, *junk]), labels).collect()}
     assert not any(kept[i] for i, _ in junk) and sum(kept[i] for i in range(160, 200)) >= 34
+
+
+FRAMES = "comment-list comments-area site-footer cookie-banner ad-slot sidebar-left related_posts".split()
+
+
+@pytest.mark.parametrize("name", FRAMES)
+def test_page_frames_with_compound_names_are_left_out(name):
+    said = "<p>Long text, with marks. And more of it, too.</p>" * 3
+    frame = f'<div class="{name}"><p>This is not, by far, a part. Of the text, I mean.</p></div>'
+    expected = " ".join(["Long text, with marks. And more of it, too."] * 3)
+    assert html_text.main_text(f'<body><div class="post">{said}</div>{frame}</body>') == expected
+    assert html_text.main_text(f"<body><article>{said}{frame}</article></body>") == expected
+
+
+def test_text_outside_a_marked_article_is_left_out():
+    said = "<p>Long text, with marks. And more of it, too.</p>"
+    assert html_text.main_text(f'<body><div class="x">{said}</div><article><div class="entry-header"><h1>Title</h1></div>{said}</article></body>') == (
+        "Title Long text, with marks. And more of it, too.")
+
+
+@pytest.mark.parametrize("piece", ["<b>a ", "<div>a ", "<nav>a ", "<ul><li>a ", "<p>a<b>"])
+def test_time_grows_with_the_length_of_a_page(piece):
+    started = time.process_time()
+    html_text.main_text(piece * 20_000)
+    assert time.process_time() - started < 5  # minutes, if each tag looked at all others
+
+
+def test_entropy_spans_stay_outside_base_spans():
+    rng = random.Random(9)
+    # Invented keys, thousands to a text.
+    line = lambda: "token=" + "".join(rng.choices("abcdefghijkmnpqrstuvwxyzABCDEFGH23456789", k=30)) + rng.choice([" ", "+/", "=="])
+    text = "".join(line() for _ in range(5000))
+    started = time.process_time()
+    base, spans = secret_scan.secret_spans(text)
+    assert time.process_time() - started < 5
+    added = [span for span in spans if span[2] == "entropy"]
+    covered = bytearray(len(text))
+    for a, b, _ in base:
+        covered[a:b] = b"\1" * (b - a)
+    assert len(base) > 1000 and not any(any(covered[a:b]) for a, b, _ in added)
+
+
+def test_urls_with_a_long_shared_path_are_mined_in_no_time(spark):
+    path = "/".join(f"s{n}" for n in range(20))
+    urls = [f"http://a.org/{path}/{i}" for i in range(40)] + [f"http://b{i % 3}.com/de/{i}" for i in range(400)]
+    urls += [f"http://c.net/{path}/x", "http://d.net/s7", "http://b1.net/other", None]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rows = {r.page_id: r for r in url_rules.judge_urls(pages).collect()}
+    assert len(rows) == len(urls)
+    assert rows[440].verdict == rows[441].verdict == "allow" and rows[440].rule is None
+
+
+def test_url_rules_equal_those_of_all_combinations(spark):
+    rng = random.Random(3)
+    urls = [sorted(rng.sample(["a", "b", "c", "d"], rng.choice([1, 2, 3])) + (["x", "y"] if rng.random() < 0.5 else [])) for _ in range(200)]
+    rows = [(tokens, "block" if "x" in tokens and rng.random() < 0.95 else "allow") for tokens in urls]
+    labelled = spark.createDataFrame(rows, "tokens array<string>, label string")
+    items = url_rules.token_items(labelled)
+    assert {r.token: r.item for r in items.collect()} == {**{t: t for t in "abcd"}, "x": "x", "y": "x"}
+    merged = labelled.join(url_rules.with_items(labelled, items), "tokens").select(F.col("items").alias("tokens"), "label")
+    found = {(tuple(r.tokens), r.learned): r.confidence for r in url_rules.mine_rules(merged, 0.05, 0.7).collect()}
+    expected = {}
+    for size in range(1, 6):
+        for tokens in itertools.combinations("abcdx", size):
+            held = [label for url, label in rows if set(tokens) <= set(url)]
+            for label in ("allow", "block"):
+                if held and held.count(label) >= 0.05 * len(rows) and held.count(label) >= 0.7 * len(held):
+                    expected[tokens, label] = held.count(label) / len(held)
+    kept = {rule: c for rule, c in expected.items() if not any(
+        set(other[0]) < set(rule[0]) and other[1] == rule[1] and expected[other] >= c for other in expected)}
+    assert found == pytest.approx(kept)
