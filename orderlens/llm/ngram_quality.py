@@ -39,12 +39,14 @@ from orderlens.llm.tables import ROWS_AT_ONCE, read_table, stored
 
 QUANTILE = 0.99
 LEAST_TRUSTED = 20  # trusted documents that a length needs for a threshold of its own
-MARKING_DOCS = 5  # rejected documents that a marking word stands in, at least
+MARKING_DOCS = 5  # rejected documents that a marking word stands in, at least,
+MARKING_SHARE = 0.01  # and their share of all rejected ones; copies spread a rare word a little
 MARKING_RATIO = 10  # how much more common it is there than in trusted documents
 
-BLOCK_WORDS = 1 << 20
+BLOCK_WORDS = 2 << 20
 RANGE_WORDS = 2 << 20  # words of the corpus whose pairs go to one hash range
-SPARE_BITS = 16  # a pair's hash has so many bits more than it takes to number all words
+LEAST_BITS = 40
+SPARE_BITS = 9  # a hash has so many bits more than it takes to number all words, so few in a thousand are shared
 TRUSTED, REJECTED = 1, 2
 
 EDGE = np.uint64(0x9E3779B97F4A7C15)  # stands before and after each text
@@ -207,6 +209,8 @@ ASKED = "range long, block long, keys binary, values binary"
 def _totals(group: pd.DataFrame) -> pd.DataFrame:
     """For each key that a block sent, the sums of all blocks' values, and whether this block is the first to have it.
 
+    Rare keys may share a hash, also within a block; they get the same sums.
+
     ``spread`` tells once per range how many keys have 1, 2, 3 and 4 as their first sum, how many have any, and their total.
     """
     keys = [_unpacked_keys(data) for data in group["keys"]]
@@ -218,8 +222,8 @@ def _totals(group: pd.DataFrame) -> pd.DataFrame:
     back = np.empty(len(order), dtype=np.int64)
     back[order] = np.cumsum(heads) - 1
     first = np.zeros(len(order), dtype=bool)
-    first[order[heads]] = True
     leading = sums[0]
+    first[order[heads]] = leading > 0  # who has a key first matters only if it counts
     spread = [*(int((leading == n).sum()) for n in (1, 2, 3, 4)), int((leading > 0).sum()), int(leading.sum())]
     return pd.DataFrame({
         "block": group["block"], "range": group["range"],
@@ -262,7 +266,7 @@ WORD_COLUMNS = 6  # words before it, times followed, by followers seen once, twi
 
 def _word_values(block: Block, totals: np.ndarray, first: np.ndarray) -> np.ndarray:
     """The block's share of each word's counts; a pair counts in the first block that has it."""
-    owned = np.flatnonzero(first & (totals > 0))
+    owned = np.flatnonzero(first)
     v, w, n = block.before[block.first[owned]], block.words[block.first[owned]], totals[owned]
     size = len(block.hashes)
     rejected, _, _ = block.once_per_doc(block.words, block.in_docs(REJECTED))
@@ -312,7 +316,7 @@ def perplexities(docs: DataFrame, labels: DataFrame, block_words: int = BLOCK_WO
 
 def _scored_blocks(blocks: DataFrame, labels: DataFrame, range_words: int) -> DataFrame:
     n_words = blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, n: a + n))).first()[0] or 0
-    ranges, bits = 1 + n_words // range_words, min(64, SPARE_BITS + n_words.bit_length())
+    ranges, bits = 1 + n_words // range_words, min(64, max(LEAST_BITS, SPARE_BITS + n_words.bit_length()))
     # Labels grow with the corpus, so they are merged and not broadcast, whatever their size.
     placed = blocks.select("block", F.posexplode("ids").alias("place", "doc_id")).join(labels.hint("merge"), "doc_id")
     found = stored(placed.groupBy("block").agg(F.collect_list(F.struct("place", "label")).alias("labels")))
@@ -332,7 +336,7 @@ def _scored_blocks(blocks: DataFrame, labels: DataFrame, range_words: int) -> Da
             block = Block(row, bits)
             sums, first = _read_answer(row["pairs"], 1)
             order = np.argsort(block.hashes)
-            yield _by_range(row["block"], block.hashes[order], _word_values(block, sums[0], first)[:, order], ranges, 64)
+            yield _by_range(row["block"], block.hashes[order] >> np.uint64(64 - bits), _word_values(block, sums[0], first)[:, order], ranges, bits)
 
     word_answers, word_spread = _answered(texts.mapInArrow(ask_words, ASKED), "singles")
     pairs, single = Discounts(pair_spread), Discounts(word_spread)
@@ -346,7 +350,7 @@ def _scored_blocks(blocks: DataFrame, labels: DataFrame, range_words: int) -> Da
             words[:, order] = sums
             logs = log_probabilities(block, _read_answer(row["pairs"], 1)[0][0], words, pairs, single)
             # A word is followed by another or by an edge, so that is how often trusted texts hold it.
-            marks = (words[5] >= MARKING_DOCS) & (words[5] * n_trusted > MARKING_RATIO * (1 + words[1]) * n_rejected)
+            marks = (words[5] >= max(MARKING_DOCS, MARKING_SHARE * n_rejected)) & (words[5] * n_trusted > MARKING_RATIO * (1 + words[1]) * n_rejected)
             said = block.sizes > 1
             mean = np.bincount(block.docs, weights=logs, minlength=block.n_docs) / block.sizes
             marked = np.bincount(block.docs, weights=marks[block.words] & block.said, minlength=block.n_docs) > 0
