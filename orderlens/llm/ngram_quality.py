@@ -43,7 +43,7 @@ MARKING_DOCS = 5  # rejected documents that a marking word stands in, at least,
 MARKING_SHARE = 0.01  # and their share of all rejected ones; copies spread a rare word a little
 MARKING_RATIO = 10  # how much more common it is there than in trusted documents
 
-BLOCK_WORDS = 2 << 20
+BLOCK_WORDS = 3 << 19
 RANGE_WORDS = 2 << 20  # words of the corpus whose pairs go to one hash range
 LEAST_BITS = 40
 SPARE_BITS = 9  # a hash has so many bits more than it takes to number all words, so few in a thousand are shared
@@ -110,13 +110,25 @@ def _unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.T).reshape(-1).view(kind)
 
 
+def _packed_bits(values: np.ndarray) -> bytes:
+    """Small numbers, bit by bit of their size, compressed; for what is sent between tasks."""
+    bits = np.unpackbits(np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize), axis=1, bitorder="little")
+    return len(values).to_bytes(4, "little") + zstandard.ZstdCompressor(level=1).compress(np.packbits(bits.T, axis=1).tobytes())
+
+
+def _unpacked_bits(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data[4:]), dtype=np.uint8).reshape(8 * np.dtype(kind).itemsize, -1)
+    bits = np.unpackbits(planes, axis=1, count=int.from_bytes(data[:4], "little"))
+    return np.packbits(bits.T, axis=1, bitorder="little").reshape(-1).view(kind)
+
+
 def _packed_keys(keys: np.ndarray) -> bytes:
     """Sorted hashes as differences."""
-    return _packed(np.diff(keys, prepend=np.uint64(0)))
+    return _packed_bits(np.diff(keys, prepend=np.uint64(0)))
 
 
 def _unpacked_keys(data: bytes) -> np.ndarray:
-    return np.cumsum(_unpacked(data, np.uint64), dtype=np.uint64)
+    return np.cumsum(_unpacked_bits(data, np.uint64), dtype=np.uint64)
 
 
 def pack_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -197,7 +209,7 @@ def _by_range(block: int, keys: np.ndarray, values: np.ndarray, ranges: int, bit
     """What a block sends: its sorted ``keys`` and a row of ``values`` for each, cut by hash range."""
     bounds = np.array([-(-(i << bits) // ranges) for i in range(1, ranges)], dtype=np.uint64)
     cuts = np.searchsorted(keys, bounds)
-    rows = [(place, block, _packed_keys(part), _packed(np.ascontiguousarray(value).astype(np.int32).reshape(-1)))
+    rows = [(place, block, _packed_keys(part), _packed_bits(value.astype(np.int32).reshape(-1)))
             for place, (part, value) in enumerate(zip(np.split(keys, cuts), np.split(values, cuts, axis=1))) if len(part)]
     return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(
         zip(*rows), [pa.int64(), pa.int64(), pa.binary(), pa.binary()])], ["range", "block", "keys", "values"])
@@ -214,7 +226,7 @@ def _totals(group: pd.DataFrame) -> pd.DataFrame:
     ``spread`` tells once per range how many keys have 1, 2, 3 and 4 as their first sum, how many have any, and their total.
     """
     keys = [_unpacked_keys(data) for data in group["keys"]]
-    values = np.concatenate([_unpacked(data, np.int32).reshape(-1, len(part)) for data, part in zip(group["values"], keys)], axis=1)
+    values = np.concatenate([_unpacked_bits(data, np.int32).reshape(-1, len(part)) for data, part in zip(group["values"], keys)], axis=1)
     cuts, every = np.cumsum([len(part) for part in keys])[:-1], np.concatenate(keys)
     order = np.argsort(every, kind="stable")
     heads = np.concatenate([[True], every[order][1:] != every[order][:-1]])
@@ -227,8 +239,8 @@ def _totals(group: pd.DataFrame) -> pd.DataFrame:
     spread = [*(int((leading == n).sum()) for n in (1, 2, 3, 4)), int((leading > 0).sum()), int(leading.sum())]
     return pd.DataFrame({
         "block": group["block"], "range": group["range"],
-        "sums": [_packed(np.ascontiguousarray(part).reshape(-1)) for part in np.split(sums[:, back], cuts, axis=1)],
-        "first": [_packed(part.view(np.uint8)) for part in np.split(first, cuts)],
+        "sums": [_packed_bits(part.reshape(-1)) for part in np.split(sums[:, back], cuts, axis=1)],
+        "first": [_packed_bits(part.view(np.uint8)) for part in np.split(first, cuts)],
         "spread": [spread, *[None] * (len(group) - 1)]})
 
 
@@ -242,8 +254,8 @@ def _answered(asked: DataFrame, name: str) -> tuple[DataFrame, list[int]]:
 def _read_answer(answers: list[dict], columns: int) -> tuple[np.ndarray, np.ndarray]:
     """Sums and first flags in the order of the block's keys."""
     answers = sorted(answers, key=lambda answer: answer["range"])
-    return (np.concatenate([_unpacked(answer["sums"], np.int64).reshape(columns, -1) for answer in answers], axis=1),
-            np.concatenate([_unpacked(answer["first"], np.uint8) for answer in answers]).astype(bool))
+    return (np.concatenate([_unpacked_bits(answer["sums"], np.int64).reshape(columns, -1) for answer in answers], axis=1),
+            np.concatenate([_unpacked_bits(answer["first"], np.uint8) for answer in answers]).astype(bool))
 
 
 class Discounts:
