@@ -134,7 +134,7 @@ def daily_sales_payloads_report(spark: SparkSession, store_dir: str,
     return api.sales_payloads(summary, generated_at)
 
 
-def _endpoint(spark: SparkSession) -> tuple[str, str | None]:
+def configured_endpoint(spark: SparkSession) -> tuple[str, str | None]:
     endpoint = spark.conf.get(ENDPOINT_CONF, None) or os.environ.get(ENDPOINT_ENV)
     if not endpoint:
         # No endpoint configured: deliver to an outbox folder for hand-off.
@@ -147,7 +147,7 @@ def _endpoint(spark: SparkSession) -> tuple[str, str | None]:
 def deliver_payloads_job(spark: SparkSession, store_dir: str, attempts: int = api.ATTEMPTS,
                          wait_s: float = api.WAIT_SECONDS) -> DataFrame:
     """Send every November daily document to the configured endpoint; one outcome per day."""
-    endpoint, token = _endpoint(spark)
+    endpoint, token = configured_endpoint(spark)
     outcomes = api.deliver(daily_sales_payloads_report(spark, store_dir), endpoint, token,
                            attempts, wait_s)
     return api.require_delivered(outcomes)
@@ -168,7 +168,7 @@ def daily_sales_api_job(spark: SparkSession, store_dir: str, day: _dt.date | Non
         "report_type", "date", "data", "generated_at")
     checkpoint_dir(spark)
     payload = payload.checkpoint()  # what is returned is what was sent
-    endpoint, token = (None, None) if transport else _endpoint(spark)
+    endpoint, token = (None, None) if transport else configured_endpoint(spark)
     outcomes = api.require_delivered(
         api.deliver(payload, endpoint, token, attempts, wait_s, transport=transport))
     log.info("daily sales %s delivered (%d document)", day, outcomes.count())

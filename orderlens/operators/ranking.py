@@ -90,6 +90,20 @@ def equal_count_buckets(df: DataFrame, order: Sequence[str | Column], buckets: i
     return ranked.withColumn(name, bucket_of("_pos", "_n", buckets)).drop("_pos", "_n")
 
 
+def equal_count_buckets_per_group(df: DataFrame, group: str, order: Sequence[str], buckets: int,
+                                  name: str = "bucket", num_partitions: int | None = None) -> DataFrame:
+    """Exact NTILE(``buckets``) in ``order`` within each value of ``group``.
+
+    For few groups of any size: rows are numbered over the whole table, and each group's first
+    number and size (one row per group) are joined back.  ``group`` must not be null.
+    """
+    ranked = global_positions(df, [group, *order], "_pos", "_n", num_partitions).drop("_n")
+    sizes = ranked.groupBy(group).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_size"))
+    return (ranked.join(sizes, group)
+            .withColumn(name, bucket_of(F.col("_pos") - F.col("_start"), "_size", buckets))
+            .drop("_pos", "_start", "_size"))
+
+
 def rank_within_groups(df: DataFrame, group: Sequence[str], value: str, tie: str,
                        descending: bool = True, rank: str = "rank", size: str = "group_size",
                        total: str | None = None, num_partitions: int | None = None) -> DataFrame:

@@ -145,6 +145,22 @@ FREQUENCY_STEPS = ((5, 20), (4, 11), (3, 6), (2, 3))
 SEGMENTS = (("Champions", 12), ("Loyal", 9), ("At Risk", 6))
 
 
+def rfm_score(recency_days: str, orders: str, spend_quintile: str) -> Column:
+    """Sum of the recency, frequency and monetary scores."""
+    return (_band(F.col(recency_days), RECENCY_STEPS, True)
+            + _band(F.col(orders), FREQUENCY_STEPS, False)
+            + F.col(spend_quintile)).cast("int")
+
+
+def segment_of(score: str) -> Column:
+    """Segment label of an RFM score."""
+    segment = None
+    for label, low in SEGMENTS:
+        cond = F.col(score) >= low
+        segment = F.when(cond, F.lit(label)) if segment is None else segment.when(cond, F.lit(label))
+    return segment.otherwise(F.lit("Lost"))
+
+
 def rfm_segments(customers: DataFrame, orders: DataFrame, as_of: _dt.date | None = None,
                  completed_status: str = COMPLETED) -> DataFrame:
     """Recency, frequency and monetary scores of every buying account, with a segment.
@@ -163,17 +179,10 @@ def rfm_segments(customers: DataFrame, orders: DataFrame, as_of: _dt.date | None
     scored = (per_customer.join(_accounts(customers), "customer_id")
               .withColumn("recency_days", F.datediff(F.lit(as_of), day_of("_last"))))
     scored = equal_count_buckets(scored, ["monetary_value", "customer_id"], 5, "_m")
-    score = (_band(F.col("recency_days"), RECENCY_STEPS, True)
-             + _band(F.col("frequency_count"), FREQUENCY_STEPS, False)
-             + F.col("_m")).cast("int")
-    segment = None
-    for label, low in SEGMENTS:
-        cond = F.col("rfm_score") >= low
-        segment = F.when(cond, F.lit(label)) if segment is None else segment.when(cond, F.lit(label))
-    return (scored.withColumn("rfm_score", score)
+    return (scored.withColumn("rfm_score", rfm_score("recency_days", "frequency_count", "_m"))
             .select("customer_id", F.col("name").alias("customer_name"), "email",
                     F.col("recency_days").cast("int"), "frequency_count", "monetary_value",
-                    "rfm_score", segment.otherwise(F.lit("Lost")).alias("segment")))
+                    "rfm_score", segment_of("rfm_score").alias("segment")))
 
 
 # ---------------------------------------------------------------- categories and sequences

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.plans import cohorts, customers, inventory, products, sales
+from orderlens.plans import cohorts, cube, customers, inventory, products, sales, segment_moves
 
 AS_OF = dt.date(2024, 6, 30)
 T = dt.datetime
@@ -216,3 +216,33 @@ def test_category_repeat_rate(shop):
            products.category_repeat_rate(items, orders, prod).collect()}
     # Office: customers 1, 2 and 3 return within 90 days, customer 5 buys once.
     assert got == {"Office": (4, 3, 75.0), "Home": (2, 0, 0.0), None: (1, 0, 0.0)}
+
+
+def test_sales_cube_subtotals(shop):
+    cust, prod, orders, items = shop
+    got = {(r["by_month"], r["by_country"], r["by_category"], r["month"], r["country"], r["category"]): tuple(r)[6:]
+           for r in cube.sales_cube(items, orders, prod, cust).collect()}
+    everything = (Decimal("1912.00"), 160, 11, 4)  # the guest's order counts, the guest is no buyer
+    assert got[False, False, False, None, None, None] == everything
+    assert got[False, True, False, None, None, None] == everything  # no country is known: one null value
+    assert got[False, False, True, None, None, "Home"] == (Decimal("1480.00"), 37, 3, 2)
+    assert got[False, False, True, None, None, "Office"] == (Decimal("426.00"), 117, 8, 4)
+    assert got[False, False, True, None, None, None] == (Decimal("6.00"), 6, 1, 1)
+    assert got[True, False, False, dt.date(2024, 5, 1), None, None] == (Decimal("1600.00"), 70, 2, 1)
+    assert cube.sales_cube(items.limit(0), orders, prod, cust).count() == 0
+
+
+def test_segment_moves_follow_the_segments_of_each_month_end(shop):
+    cust, _, orders, _ = shop
+    ends = [dt.date(2023, 12, 31), dt.date(2024, 1, 31), dt.date(2024, 2, 29), dt.date(2024, 3, 31)]
+    segments = [{r["customer_id"]: r["segment"] for r in customers.rfm_segments(cust, orders, end).collect()}
+                for end in ends]
+    expected = {}
+    for before, now, end in zip(segments, segments[1:], ends[1:]):
+        for customer, segment in now.items():
+            spent = sum(Decimal(o[4]) for o in ORDERS if o[1] == customer and o[3] == "completed"
+                        and (o[2].year, o[2].month) == (end.year, end.month))
+            count, total = expected.get((end.replace(day=1), before.get(customer), segment), (0, 0))
+            expected[end.replace(day=1), before.get(customer), segment] = count + 1, total + spent
+    moves = segment_moves.rfm_segment_moves(cust, orders, dt.date(2024, 1, 1), dt.date(2024, 3, 1))
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in moves.collect()} == expected

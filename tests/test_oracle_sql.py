@@ -2,9 +2,9 @@
 
 import pytest
 
-from orderlens import migration
-from orderlens.plans import (baskets, cohorts, customers, feed, fulfilment, inventory, products,
-                             quality, reconciliation, reference_sql, sales)
+from orderlens import corrections, migration
+from orderlens.plans import (baskets, cohorts, cube, customers, feed, fulfilment, inventory, products,
+                             quality, reconciliation, reference_sql, sales, segment_moves)
 from orderlens.streaming import feed_streams
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
@@ -46,6 +46,9 @@ REPORTS = {
     "frequently_bought_together": baskets.frequently_bought_together_report,
     "order_fulfilment_times": fulfilment.order_fulfilment_times_report,
     "revenue_reconciliation": reconciliation.revenue_reconciliation_job,
+    "sales_cube": cube.sales_cube_report,
+    "rfm_segment_moves": segment_moves.rfm_segment_moves_report,
+    "daily_sales_corrections": corrections.daily_sales_corrections_report,
     "migrate_store_schema": migration.migrate_store_schema_job,
     "audit_constraints": quality.audit_constraints_report,
     "duplicate_emails": quality.duplicate_emails_report,
