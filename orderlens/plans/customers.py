@@ -307,7 +307,12 @@ def purchase_patterns(customers: DataFrame, orders: DataFrame, order_items: Data
     increasing = (F.col("_fn") > 0) & (F.col("_ln") > 0) & \
         (F.col("_ls") * F.col("_fn") > F.col("_fs") * F.col("_ln"))
 
-    favourite = tied_favourites(customer_category_units(valid, order_items, products),
+    # Only the orders of qualifying customers meet the order lines.
+    repeat = (valid.groupBy("customer_id")
+              .agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.year("order_date") == year).alias("_in_year"))
+              .filter((F.col("_n") >= min_orders) & (F.col("_in_year") >= 1)))
+    theirs = valid.join(repeat, "customer_id", "left_semi")
+    favourite = tied_favourites(customer_category_units(theirs, order_items, products),
                                 "customer_id", "category", "units") \
         .select("customer_id", F.col("labels").alias("most_frequent_category"))
 

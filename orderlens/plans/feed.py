@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import is_completed, money_total
 from orderlens.operators.sequence import previous_row
-from orderlens.schema import COMPLETED
+from orderlens.schema import COMPLETED, MONEY_SUM
 from orderlens.sources import load_table
 
 ORDER_COLUMNS = ["id", "customer_id", "order_date", "status", "total_amount"]
@@ -93,21 +93,36 @@ def refresh_customer_summary(summary: DataFrame, orders: DataFrame, feed: DataFr
                              completed_status: str = COMPLETED) -> DataFrame:
     """Bring a stored customer summary up to date with a batch of feed events.
 
-    Only customers touched by the changes get a new row: the owners of the
-    changed orders before and after the change.  The merged order table is summed
-    per customer before it is restricted to them, so a customer with very many
-    orders is never shuffled order by order; every other summary row is kept as stored.  The result equals
+    ``summary`` is that of ``orders``, which do not hold the events yet.  The old version of each
+    changed order is taken off its customer's figures and the new one added.  Other orders are read
+    again only for customers who lost the order of their last date.  The result equals
     ``customer_summary(upsert_orders(orders, feed))``.
     """
     latest = latest_order_versions(feed)
-    changed_ids = latest.select("id")
-    before = orders.join(changed_ids, "id", "left_semi").select("customer_id")
-    after = latest.select("customer_id")
-    touched = before.unionByName(after).filter(F.col("customer_id").isNotNull()).distinct()
-    recomputed = customer_summary(upsert_orders(orders, feed), completed_status).join(
-        touched, "customer_id", "left_semi")
-    kept = summary.join(touched, "customer_id", "left_anti")
-    return kept.unionByName(recomputed.select(*summary.columns))
+    counted = is_completed("status", completed_status) & F.col("customer_id").isNotNull()
+    amount, date = F.coalesce("total_amount", F.lit(0)), F.col("order_date")
+    never = F.lit(None).cast("timestamp_ntz")
+    old = orders.join(latest.select("id"), "id", "left_semi").filter(counted).select(
+        "customer_id", F.lit(-1).alias("n"), (-amount).alias("amount"), never.alias("added"), date.alias("removed"))
+    new = latest.filter(counted).select(
+        "customer_id", F.lit(1).alias("n"), amount.alias("amount"), date.alias("added"), never.alias("removed"))
+    changes = old.unionByName(new).groupBy("customer_id").agg(
+        F.sum("n").alias("n"), F.sum("amount").alias("amount"), F.max("added").alias("added"),
+        F.max("removed").alias("removed"))
+    updated = summary.join(changes, "customer_id", "full").select(
+        "customer_id",
+        (F.coalesce("order_count", F.lit(0)) + F.coalesce("n", F.lit(0))).cast("long").alias("order_count"),
+        (F.coalesce("total_revenue", F.lit(0)) + F.coalesce("amount", F.lit(0))).cast(MONEY_SUM).alias("total_revenue"),
+        F.greatest("last_order_date", "added").alias("last_order_date"),
+        F.coalesce((F.col("removed") == F.col("last_order_date"))
+                   & (F.col("added").isNull() | (F.col("added") < F.col("last_order_date"))), F.lit(False))
+        .alias("lost_last")).filter("order_count > 0")
+    lost = updated.filter("lost_last").select("customer_id")
+    found = (upsert_orders(orders, feed).filter(counted).join(lost, "customer_id", "left_semi")
+             .groupBy("customer_id").agg(F.max("order_date").alias("found")))
+    return updated.join(found, "customer_id", "left").select(
+        "customer_id", "order_count", "total_revenue",
+        F.when(F.col("lost_last"), F.col("found")).otherwise(F.col("last_order_date")).alias("last_order_date"))
 
 
 # Entry points over a store folder.

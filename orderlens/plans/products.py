@@ -146,10 +146,11 @@ def monthly_category_revenue(order_items: DataFrame, orders: DataFrame, products
         .select(F.col("id").alias("order_id"), month_of("order_date").alias("month"))
     # Lines of one order share the order's month, so (order, category) rows are
     # formed first; the month totals then count each order once per category.
+    # Headers are joined last, so that grouping reuses the partitioning by order.
     per_order = (order_items.select("order_id", "product_id", "quantity",
                                     line_revenue_col().alias("rev"))
-                 .join(headers, "order_id")
                  .join(products.select(F.col("id").alias("product_id"), "category"), "product_id")
+                 .join(headers, "order_id")
                  .groupBy("month", "category", "order_id")
                  .agg(F.sum("rev").alias("rev"), F.sum("quantity").alias("units")))
     return per_order.groupBy("month", "category").agg(

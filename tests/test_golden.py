@@ -246,3 +246,29 @@ def test_segment_moves_follow_the_segments_of_each_month_end(shop):
             expected[end.replace(day=1), before.get(customer), segment] = count + 1, total + spent
     moves = segment_moves.rfm_segment_moves(cust, orders, dt.date(2024, 1, 1), dt.date(2024, 3, 1))
     assert {tuple(r)[:3]: tuple(r)[3:] for r in moves.collect()} == expected
+
+
+def test_customers_by_last_order_and_favourite(shop):
+    cust, prod, orders, items = shop
+    churned = customers.churn_risk(cust, orders, AS_OF).collect()  # the second customer is idle for 90 days only
+    assert [tuple(r)[3:] for r in churned] == [(dt.date(2023, 3, 1), 487, 1, Decimal("10.00"))]
+    favourites = customers.favourite_category_per_customer(orders, items, prod).collect()
+    assert {r[0]: tuple(r)[1:] for r in favourites} == {
+        1: ("Office", 72, False), 2: ("Office", 9, False), 3: ("Home, Office", 35, True), 5: ("Office", 1, False)}
+    spans = {r[0]: tuple(r)[1:] for r in customers.customer_first_last_order(orders).collect()}
+    assert spans[1] == (T(2023, 12, 20, 9), T(2024, 6, 30, 15, 30), 193) and spans[5][2] == 0 and set(spans) == {1, 2, 3, 5}
+
+
+def test_category_week_and_month_totals(shop):
+    _, prod, orders, items = shop
+    D = Decimal
+    assert {r[0]: tuple(r)[1:] for r in products.category_revenue_totals(items, orders, prod).collect()} == {
+        "Home": (D("1480.00"), 37, 1), "Office": (D("426.00"), 117, 3), None: (D("6.00"), 6, 1)}
+    weeks = {r[0]: tuple(r)[1:] for r in sales.weekly_sales_report(orders).collect()}
+    assert weeks[dt.date(2024, 5, 20)] == (1, D("1450.00"), 1450.0)  # a Monday
+    assert weeks[dt.date(2024, 6, 24)] == (2, D("156.00"), 78.0)  # both on the Sunday
+    by_month = {r["product_id"]: tuple(r)[1:] for r in products.monthly_product_revenue_pivot(items, orders, 2024).collect()}
+    assert by_month[2] == tuple(D(n) for n in (20, 0, 0, 30, 150, 0, 0, 0, 0, 0, 0, 0))
+    assert sum(by_month[1]) == 116  # the order of 2023 is left out
+    months = {tuple(r)[:2]: tuple(r)[2:] for r in products.monthly_category_revenue(items, orders, prod).collect()}
+    assert months[dt.date(2024, 5, 1), "Office"] == (D("200.00"), 35, 2)
