@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from orderlens.operators import (date_spine, equal_count_buckets, global_positions,
+from orderlens.operators import (date_spine, equal_count_buckets, equal_count_buckets_per_group, global_positions,
                                  rank_within_groups, tied_favourites)
 from orderlens.operators.sequence import previous_row
 from tests.compare import assert_same_rows, spark_rows
@@ -112,3 +112,13 @@ def test_date_spine(spark):
     assert days == [dt.date(2024, 2, 27), dt.date(2024, 2, 28), dt.date(2024, 2, 29),
                     dt.date(2024, 3, 1), dt.date(2024, 3, 2)]
     assert date_spine(spark, dt.date(2024, 3, 2), dt.date(2024, 3, 1)).count() == 0
+
+
+def test_buckets_per_group_equal_ntile(spark):
+    rows = [(g, (n * 7919) % 13, n) for g, size in (("a", 23), ("b", 3), ("c", 1), ("d", 50)) for n in range(size)]
+    df = spark.createDataFrame(rows, "g string, v int, id int")
+    got = equal_count_buckets_per_group(df, "g", ["v", "id"], 5, "bucket", num_partitions=4)
+    ntile = F.ntile(5).over(Window.partitionBy("g").orderBy("v", "id"))
+    assert got.filter(F.col("bucket").isNull()).count() == 0
+    assert {tuple(r) for r in got.select("g", "id", "bucket").collect()} == \
+        {tuple(r) for r in df.select("g", "id", ntile).collect()}
