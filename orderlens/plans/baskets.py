@@ -2,39 +2,59 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions import is_completed
-from orderlens.operators import top_per_group
+from orderlens.operators import deal_out, top_per_group
 from orderlens.schema import COMPLETED
 from orderlens.session import checkpoint_dir
 from orderlens.sources import load_table
 
 COMPANIONS = 5
 PART_PRODUCTS = 500  # products of one basket that a task pairs with all others of it
+SHARES = 8  # tasks that count the companions of one product
 
 
 def baskets(order_items: DataFrame, orders: DataFrame, products: DataFrame, completed_status: str = COMPLETED) -> DataFrame:
     """``order_id`` and ``product_id``, once for each product that a completed order holds."""
-    lines = order_items.where(F.col("quantity") > 0).select("order_id", "product_id")
-    return (lines.join(products.select(F.col("id").alias("product_id")), "product_id", "left_semi")
-            .join(orders.where(is_completed("status", completed_status)).select(F.col("id").alias("order_id")), "order_id", "left_semi")
+    n_lines = order_items.count()
+    lines = (order_items.where(F.col("quantity") > 0).select("order_id", "product_id")
+             .join(products.select(F.col("id").alias("product_id")), "product_id", "left_semi"))
+    completed = orders.where(is_completed("status", completed_status)).select(F.col("id").alias("order_id"))
+    return (deal_out(lines, n_lines, "order_id").join(deal_out(completed, n_lines, "order_id"), "order_id")
             .select("order_id", "product_id").distinct())
 
 
-def pair_counts(held: DataFrame) -> DataFrame:
-    """``a`` < ``b`` and ``orders_together`` for each pair of products that some basket holds.
+def whole_baskets(held: DataFrame) -> DataFrame:
+    """``order_id`` and its products as ``basket``, stored, from a row per order and product."""
+    checkpoint_dir(held.sparkSession)
+    return held.groupBy("order_id").agg(F.collect_list("product_id").alias("basket")).checkpoint()
+
+
+def companion_counts(whole: DataFrame) -> DataFrame:
+    """``a``, ``b`` and ``orders_together`` for each two products of some basket, both ways round.
+
+    Rows with the same ``a`` and ``share`` lie in one task; a product's companions are dealt over ``SHARES`` of these.
 
     A basket's pairs grow with the square of its size, so a large one is cut into parts: each part's
     products meet all others of the basket in a task of their own.
     """
-    size = F.count("*").over(Window.partitionBy("order_id"))
-    sized = held.withColumn("parts", F.ceil(size / PART_PRODUCTS).cast("int"))
-    left = sized.select("order_id", F.pmod(F.hash("product_id"), "parts").alias("part"), F.col("product_id").alias("a"))
-    right = sized.select("order_id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("product_id").alias("b"))
-    return (left.join(right, ["order_id", "part"]).where(F.col("a") < F.col("b"))
-            .groupBy("a", "b").agg(F.count("*").alias("orders_together")))
+    size = F.size("basket").cast("long")
+    n_pairs, n_large = whole.agg(F.sum(size * size), F.sum(F.when(size > PART_PRODUCTS, size * size))).first()
+    starts = F.sequence(F.lit(1), F.size("basket"), F.lit(PART_PRODUCTS))
+    large = deal_out(whole.where(size > PART_PRODUCTS).select("order_id", "basket", F.explode(starts).alias("start")),
+                     n_large or 0, "order_id", "start")
+    parts = (whole.where(size <= PART_PRODUCTS).select("basket", F.col("basket").alias("part"))
+             .union(large.select("basket", F.slice("basket", F.col("start"), PART_PRODUCTS))))
+    pairs = (parts.select("basket", F.explode("part").alias("a")).select("a", F.explode("basket").alias("b"))
+             .where(F.col("a") != F.col("b")).withColumn("share", F.pmod(F.hash("b"), F.lit(SHARES))))
+    return deal_out(pairs, n_pairs or 0, "a", "share").groupBy("a", "share", "b").agg(F.count("*").alias("orders_together"))
+
+
+def pair_counts(held: DataFrame) -> DataFrame:
+    """``a`` < ``b`` and ``orders_together`` for each pair of products that some basket holds."""
+    return companion_counts(whole_baskets(held)).where(F.col("a") < F.col("b")).drop("share")
 
 
 def frequently_bought_together(order_items: DataFrame, orders: DataFrame, products: DataFrame,
@@ -44,15 +64,13 @@ def frequently_bought_together(order_items: DataFrame, orders: DataFrame, produc
     Lift compares how often two products meet with how often they would by chance; equally frequent
     companions go by id.
     """
-    checkpoint_dir(orders.sparkSession)
-    held = baskets(order_items, orders, products, completed_status).checkpoint()
-    holding = held.groupBy("product_id").agg(F.count("*").alias("n"))
-    n_baskets = held.agg(F.count_distinct("order_id")).first()[0]
-    pairs = pair_counts(held)
-    both = pairs.select(F.explode(F.array(F.struct(F.col("a").alias("product_id"), F.col("b").alias("companion_id")),
-                                          F.struct(F.col("b").alias("product_id"), F.col("a").alias("companion_id")))).alias("pair"),
-                        "orders_together").select("pair.*", "orders_together")
-    best = top_per_group(both, ["product_id"], [F.col("orders_together").desc(), F.col("companion_id").asc()], companions)
+    whole = whole_baskets(baskets(order_items, orders, products, completed_status))
+    n_baskets = whole.count()
+    holding = whole.select(F.explode("basket").alias("product_id")).groupBy("product_id").agg(F.count("*").alias("n"))
+    pairs = companion_counts(whole).withColumnsRenamed({"a": "product_id", "b": "companion_id"})
+    order = [F.col("orders_together").desc(), F.col("companion_id").asc()]
+    leading = top_per_group(pairs, ["product_id", "share"], order, companions).drop("rank")
+    best = top_per_group(deal_out(leading, products.count() * SHARES * companions, "product_id"), ["product_id"], order, companions)
     by_chance = F.col("n").cast("double") * F.col("companion_n")
     return (best.join(holding, "product_id")
             .join(holding.select(F.col("product_id").alias("companion_id"), F.col("n").alias("companion_n")), "companion_id")
