@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import (is_completed, month_of, on_or_before_day, round_ratio,
                                  run_day, since, before)
-from orderlens.operators import rank_within_groups, top_per_group
+from orderlens.operators import deal_out, rank_within_groups, top_per_group
 from orderlens.schema import COMPLETED, LINE_MONEY, LINE_MONEY_SUM
 from orderlens.sources import load_table
 
@@ -173,23 +173,24 @@ def category_repeat_rate(order_items: DataFrame, orders: DataFrame, products: Da
     Lines are reduced to one row per (customer, category, order); only each
     group's two earliest orders are kept, with a partial top-k before the
     shuffle, so a customer with a large share of all orders sends at most two
-    rows per map task.
+    rows per map task.  Tasks that join lines to orders hold a bounded number of lines.
     """
     headers = _completed_headers(orders, completed_status, F.col("customer_id").isNotNull(),
                                  F.col("order_date").isNotNull()) \
         .select(F.col("id").alias("order_id"), "customer_id", "order_date")
-    bought = (order_items.select("order_id", "product_id")
-              .join(products.select(F.col("id").alias("product_id"), "category"), "product_id")
-              .join(headers, "order_id")
+    n_lines = order_items.count()
+    lines = (order_items.select("order_id", "product_id")
+             .join(products.select(F.col("id").alias("product_id"), "category"), "product_id")
+             .select("order_id", "category"))
+    bought = (deal_out(lines, n_lines, "order_id").join(deal_out(headers, n_lines, "order_id"), "order_id")
               .select("customer_id", "category", "order_id", "order_date")
               .distinct())
     # (order_date, order_id) is unique within a group, so rank numbers the rows.
-    two = top_per_group(bought, ["customer_id", "category"],
-                        [F.col("order_date").asc(), F.col("order_id").asc()], 2, "_r")
-    buyers = two.groupBy("customer_id", "category").agg(
-        F.min(F.when(F.col("_r") == 1, F.to_date("order_date"))).alias("_first"),
-        F.min(F.when(F.col("_r") == 2, F.to_date("order_date"))).alias("_second"))
-    repeat = F.coalesce(F.datediff("_second", "_first") <= within_days, F.lit(False))
+    earliest = [F.col("order_date").asc(), F.col("order_id").asc()]
+    two = top_per_group(bought, ["customer_id", "category"], earliest, 2, "_r")
+    following = F.lead("order_date").over(Window.partitionBy("customer_id", "category").orderBy(*earliest))
+    buyers = two.withColumn("_second", following).where(F.col("_r") == 1)
+    repeat = F.coalesce(F.datediff(F.to_date("_second"), F.to_date("order_date")) <= within_days, F.lit(False))
     per_category = buyers.groupBy("category").agg(
         F.count(F.lit(1)).alias("buyers"),
         F.count(F.when(repeat, F.lit(1))).alias("repeat_buyers"))

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.plans import baskets
+from orderlens.plans import baskets, products
 
 LINES, TASK_ROWS = 20_000, 500
 
@@ -22,3 +22,9 @@ def test_basket_lines_are_dealt_out_by_number(store):
     held = baskets.baskets(*store)
     sizes = [row["count"] for row in held.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == LINES and max(sizes) < 2 * TASK_ROWS
+
+
+def test_repeat_rate_joins_lines_in_bounded_tasks(store):
+    rates = products.category_repeat_rate(*store)
+    assert f", {LINES // TASK_ROWS}), REPARTITION_BY_NUM" in rates._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(row) for row in rates.collect()] == [("Toys", 1000, 1000, 100.0)]
