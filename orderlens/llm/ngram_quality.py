@@ -35,7 +35,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.tables import ROWS_AT_ONCE, read_table, stored
+from orderlens.llm.tables import ROWS_AT_ONCE, read_table, short_lived_shuffles, stored
 
 QUANTILE = 0.99
 LEAST_TRUSTED = 20  # trusted documents that a length needs for a threshold of its own
@@ -45,6 +45,7 @@ MARKING_RATIO = 10  # how much more common it is there than in trusted documents
 
 BLOCK_WORDS = 3 << 19
 RANGE_WORDS = 2 << 20  # words of the corpus whose pairs go to one hash range
+WORD_BITS = 48  # of a word's hash in a block; enough for 2 ** 39 different words with as few shared hashes as below
 LEAST_BITS = 40
 SPARE_BITS = 9  # a hash has so many bits more than it takes to number all words, so few in a thousand are shared
 TRUSTED, REJECTED = 1, 2
@@ -123,7 +124,7 @@ def _unpacked_bits(data: bytes, kind: type) -> np.ndarray:
 
 
 def _packed_keys(keys: np.ndarray) -> bytes:
-    """Sorted hashes as differences."""
+    """Hashes as differences, which are small where they are sorted."""
     return _packed_bits(np.diff(keys, prepend=np.uint64(0)))
 
 
@@ -140,8 +141,9 @@ def pack_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
         kinds, number, held = _kinds(), TaskContext.get().partitionId() << 32, []
 
         def packed() -> pa.RecordBatch:
-            words, places, counts = np.unique(np.concatenate([part[3] for part in held]), return_inverse=True, return_counts=True)
-            # Frequent words get small numbers, which compress well.
+            words, places, counts = np.unique(np.concatenate([part[3] for part in held]) >> np.uint64(64 - WORD_BITS),
+                                              return_inverse=True, return_counts=True)
+            # Frequent words get small numbers, which compress well; equally frequent ones stay sorted, so their differences are small.
             order = np.argsort(-counts, kind="stable")
             rank = np.empty(len(order), dtype=np.uint32)
             rank[order] = np.arange(len(order), dtype=np.uint32)
@@ -149,7 +151,7 @@ def pack_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
             return pa.RecordBatch.from_arrays(
                 [pa.array([number]), pa.array([columns[0]], pa.list_(pa.int64())), pa.array([columns[1]], pa.list_(pa.string())),
                  pa.array([columns[2]], pa.list_(pa.int64())), pa.array([np.concatenate([part[4] for part in held])], pa.list_(pa.int32())),
-                 pa.array([_packed(words[order])]), pa.array([_packed(rank[places])])],
+                 pa.array([_packed_keys(words[order])]), pa.array([_packed(rank[places])])],
                 ["block", "ids", "langs", "chars", "sizes", "words", "places"])
 
         for batch in batches:
@@ -172,7 +174,7 @@ class Block:
     """The words and pairs of one block's documents."""
 
     def __init__(self, row: dict, bits: int):
-        self.hashes = _unpacked(row["words"], np.uint64)
+        self.hashes = _unpacked_keys(row["words"]) << np.uint64(64 - WORD_BITS)
         self.words = _unpacked(row["places"], np.uint32).astype(np.int64)
         sizes = np.array(row["sizes"], dtype=np.int64)
         self.n_docs, self.sizes = len(sizes), sizes
@@ -321,7 +323,8 @@ def perplexities(docs: DataFrame, labels: DataFrame, block_words: int = BLOCK_WO
     # Answers are joined to the blocks again and again; as a bucketed table, these stay where they are.
     packed.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block").sortBy("block").saveAsTable(name)
     try:
-        return stored(_scored_blocks(spark.table(name), labels, range_words))
+        with short_lived_shuffles(spark):
+            return stored(_scored_blocks(spark.table(name), labels, range_words))
     finally:
         spark.sql(f"DROP TABLE {name}")
 

@@ -2,7 +2,9 @@
 
 import math
 import random
+import time
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 
@@ -66,3 +68,19 @@ def test_tables_without_rows_labels_or_trusted_texts(spark):
     assert ngram_quality.classify_quality(docs.limit(0), labels).isEmpty()
     for known in (labels, labels.limit(0)):
         assert {(r.doc_id, r.kept) for r in ngram_quality.classify_quality(docs, known).collect()} == {(1, True), (None, True)}
+
+
+def test_shuffle_files_of_the_steps_are_gone_at_the_end(spark):
+    def files():
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+        return {file for folder in folders for file in Path(folder.getPath()).rglob("shuffle_*.data")}
+
+    docs = spark.createDataFrame([(i, f"word{i} of the text", "en") for i in range(40)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(20)], "doc_id long, label int")
+    before = files()
+    scored = ngram_quality.perplexities(docs, labels, 50, 40)
+    deadline = time.monotonic() + 20  # Spark removes them in the background
+    while files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not files() - before
+    assert scored.count() == 40
