@@ -39,7 +39,7 @@ ANCHOR = 16
 PLACES = LENGTH - ANCHOR + 1  # places of an anchor in a string, and strings around an anchor
 AROUND = LENGTH + PLACES - 1
 BLOCK_BYTES = 2 << 20
-RANGE_BYTES = 4 << 20  # text whose anchors go to one hash range, on average
+RANGE_BYTES = 16 << 20  # text whose anchors go to one hash range, on average
 PIECE = 1 << 16  # bytes hashed at a time; fits the processor's cache
 LAST = np.iinfo(np.int64).max
 
@@ -127,7 +127,12 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _ranged(hashes: np.ndarray, ranges: int) -> np.ndarray:
-    """Hash range in the upper 32 bits, and 32 other bits of the hash."""
+    """Hash range in the upper 32 bits, and 32 other bits of the hash.
+
+    Anchors have the smallest hashes around, so these are mixed again: ranges by the plain hash would put most
+    anchors into the first few.
+    """
+    hashes = _mixed(hashes)
     place = ((hashes >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
     return (place << np.uint64(32)) | (hashes & np.uint64(0xFFFFFFFF))
 

@@ -52,6 +52,12 @@ def test_suffix_dedup_equals_brute_force(spark, texts):
         assert {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in rows.collect()} == expected
 
 
+def test_suffix_dedup_deals_anchors_evenly_over_hash_ranges():
+    text = np.random.default_rng(5).integers(0, 256, 1 << 20, dtype=np.uint8)
+    sizes = np.bincount(suffix_dedup._ranged(suffix_dedup.anchors(text)[1], 50) >> np.uint64(32), minlength=50)
+    assert sizes.min() > 0.8 * sizes.mean() and sizes.max() < 1.2 * sizes.mean()
+
+
 def test_near_duplicates_equal_brute_force(spark, texts):
     def bits(text):
         words = re.findall(r"[^ \t-\r]+", "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or ""))
